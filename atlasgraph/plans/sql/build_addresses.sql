@@ -1,0 +1,2 @@
+-- uses: address_tiers
+SELECT * FROM addresses

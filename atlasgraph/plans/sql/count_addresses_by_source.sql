@@ -1,0 +1,2 @@
+-- uses: address_tiers
+SELECT source, count(*) AS n FROM addresses GROUP BY source

@@ -1,0 +1,2 @@
+-- uses: address_tiers
+SELECT * FROM cyprus_token_tier UNION ALL SELECT * FROM cyprus_substring_tier UNION ALL SELECT * FROM cyprus_fallback_tier

@@ -1,0 +1,2 @@
+-- uses: address_tiers
+SELECT * FROM icij_substring_tier UNION ALL SELECT * FROM icij_token_tier UNION ALL SELECT * FROM icij_fallback_tier

@@ -1,0 +1,2 @@
+-- uses: address_tiers
+SELECT * FROM oo_token_tier UNION ALL SELECT * FROM oo_first_word_tier UNION ALL SELECT * FROM oo_fallback_tier
