@@ -15,10 +15,19 @@ def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
+def _header(text: str) -> list[str]:
+    lines = []
+    for line in text.lstrip().splitlines():
+        if not line.startswith("--"):
+            break
+        lines.append(line)
+    return lines
+
+
 def _uses(text: str) -> list[str]:
-    first = text.lstrip().splitlines()[0] if text.strip() else ""
-    if first.startswith("-- uses:"):
-        return [n.strip() for n in first[len("-- uses:"):].split(",") if n.strip()]
+    for line in _header(text):
+        if line.startswith("-- uses:"):
+            return [n.strip() for n in line[len("-- uses:"):].split(",") if n.strip()]
     return []
 
 
@@ -57,6 +66,6 @@ def available() -> list[str]:
         if name.endswith(".sql"):
             stem = name[:-4]
             text = entry.read_text()
-            if not text.lstrip().startswith("-- shared"):
+            if "-- shared" not in _header(text):
                 out.append(stem)
     return sorted(out)

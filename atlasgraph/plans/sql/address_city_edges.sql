@@ -1,0 +1,2 @@
+-- uses: relation_edges
+SELECT * FROM address_city_edges

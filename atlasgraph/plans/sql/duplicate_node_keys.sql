@@ -1,0 +1,4 @@
+-- uses: relation_edges
+SELECT source, source_node_id, count(*) AS n FROM node_lookup
+WHERE source IS NOT NULL AND source_node_id IS NOT NULL
+GROUP BY source, source_node_id HAVING count(*) > 1
