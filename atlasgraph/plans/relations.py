@@ -98,16 +98,13 @@ def _end(lookup: DataFrame, tag: str) -> DataFrame:
                          F.col("node_type").alias(f"{tag}_type"))
 
 
-def icij_edges(feeds: Feeds, addresses: DataFrame, check: bool = True) -> DataFrame:
-    """One edge per leaked relationship row, ends mapped through the lookup
-    by (leak, feed id); unknown ends keep their feed id with NULL id and type.
+def map_leak_relationships(rels: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Map leaked relationship rows to edges through a checked lookup.
 
-    Fails, naming the keys, when the lookup repeats a (source, feed id).
+    Both ends are left joins on (leak, feed id), so every row gives one edge
+    and an unknown end keeps its feed id with NULL id and type. ``rels`` may
+    be a streaming DataFrame (the lookup is then the static side).
     """
-    lookup = node_lookup(feeds.nodes, addresses)
-    if check:
-        require_unique(lookup, ["source", "source_node_id"], "node lookup")
-    rels = feeds.icij_relationships.select("node_id_start", "node_id_end", "rel_type", "sourceid")
     s, t = _end(lookup, "s"), _end(lookup, "t")
     joined = (rels
               .join(s, (rels["sourceid"] == s["s_source"]) & (rels["node_id_start"] == s["s_feed_id"]),
@@ -119,6 +116,24 @@ def icij_edges(feeds: Feeds, addresses: DataFrame, check: bool = True) -> DataFr
                       F.col("s_type"), F.col("t_type"))
 
 
+def checked_lookup(feeds: Feeds, addresses: DataFrame) -> DataFrame:
+    """The leaked feed's lookup, after failing on repeated keys."""
+    lookup = node_lookup(feeds.nodes, addresses)
+    require_unique(lookup, ["source", "source_node_id"], "node lookup")
+    return lookup
+
+
+def icij_edges(feeds: Feeds, addresses: DataFrame, check: bool = True) -> DataFrame:
+    """One edge per leaked relationship row, ends mapped through the lookup
+    by (leak, feed id); unknown ends keep their feed id with NULL id and type.
+
+    Fails, naming the keys, when the lookup repeats a (source, feed id).
+    """
+    lookup = checked_lookup(feeds, addresses) if check else node_lookup(feeds.nodes, addresses)
+    rels = feeds.icij_relationships.select("node_id_start", "node_id_end", "rel_type", "sourceid")
+    return map_leak_relationships(rels, lookup)
+
+
 def address_city_edges(feeds: Feeds, addresses: DataFrame) -> DataFrame:
     """Address to its city, for addresses whose city exists."""
     cities = feeds.small("cities").select(F.col("city_id").alias("_city"))
@@ -261,21 +276,40 @@ def _not(cond: Column) -> Column:
     return ~F.coalesce(cond, F.lit(False))
 
 
+def _keep(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
 def relation_rows(feeds: Feeds, addresses: DataFrame, opts: RelationOptions = EXACT,
-                  check: bool = True) -> DataFrame:
-    """Every edge in load order with the load's deletes applied, before ids."""
-    e = icij_edges(feeds, addresses, check=check)
-    e = e.where(_not(F.col("rel_type") == "city")).unionByName(address_city_edges(feeds, addresses))
-    e = e.where(_not(F.col("rel_type") == "country")).unionByName(address_country_edges(feeds, addresses))
-    e = e.unionByName(jurisdiction_edges(feeds, "entity")).unionByName(jurisdiction_edges(feeds, "other"))
+                  check: bool = True, stage=_keep) -> DataFrame:
+    """Every edge in load order with the load's deletes applied, before ids.
+
+    Each edge set passes through ``stage(df, name)`` (by default unchanged),
+    so a resumable load can store and reuse finished sets. The load's
+    deletes become filters on the sets inserted before them.
+    """
+    icij = stage(icij_edges(feeds, addresses, check=check), "icij_edges")
+    city = stage(address_city_edges(feeds, addresses), "address_city_edges")
+    country = stage(address_country_edges(feeds, addresses), "address_country_edges")
+    ent = stage(jurisdiction_edges(feeds, "entity"), "entity_jurisdiction_edges")
+    oth = stage(jurisdiction_edges(feeds, "other"), "other_jurisdiction_edges")
+    e = icij.where(_not(F.col("rel_type") == "city")).unionByName(city)
+    e = e.where(_not(F.col("rel_type") == "country")).unionByName(country)
+    e = e.unionByName(ent).unionByName(oth)
     drop = F.col("source") == REGISTER_SOURCE
     if opts.keep_geo_edges:
         drop = drop & _not(F.col("rel_type").isin("city", "country") & (F.col("rel_source_type") == "address"))
     e = e.where(_not(drop))
-    for more in (oo_ownership_edges(feeds), oo_address_edges(feeds, addresses, opts),
-                 oo_jurisdiction_edges(feeds), cyprus_officer_edges(feeds, opts),
-                 cyprus_address_edges(feeds, addresses, opts), cyprus_jurisdiction_edges(feeds, opts)):
-        e = e.unionByName(more)
+    later = [
+        ("oo_ownership_edges", lambda: oo_ownership_edges(feeds)),
+        ("oo_address_edges", lambda: oo_address_edges(feeds, addresses, opts)),
+        ("oo_jurisdiction_edges", lambda: oo_jurisdiction_edges(feeds)),
+        ("cyprus_officer_edges", lambda: cyprus_officer_edges(feeds, opts)),
+        ("cyprus_address_edges", lambda: cyprus_address_edges(feeds, addresses, opts)),
+        ("cyprus_jurisdiction_edges", lambda: cyprus_jurisdiction_edges(feeds, opts)),
+    ]
+    for name, make in later:
+        e = e.unionByName(stage(make(), name))
     return e.select(*EDGE_COLUMNS)
 
 
@@ -284,6 +318,13 @@ def label_violations(edges: DataFrame) -> DataFrame:
     return length_violations(edges, RELATION_LABEL_LIMITS, LENGTH_REASONS)
 
 
+def check_labels(edges: DataFrame) -> None:
+    """Raise ``LoadCheckError`` when any label is too long to store."""
+    bad = label_violations(edges).limit(5).collect()
+    if bad:
+        raise LoadCheckError(f"relation labels too long: {[r.asDict() for r in bad]}")
+
+
 def build_relations(feeds: Feeds, addresses: DataFrame, opts: RelationOptions = EXACT) -> DataFrame:
     """The relation table: checked edges numbered by ``rel_id``.
 
