@@ -138,21 +138,27 @@ def blocking_key(name, k: int) -> Column:
     return F.substr(literal_prefix(name), F.lit(1), F.lit(k))
 
 
-def text_grams(text, k: int) -> Column:
-    """Every distinct substring of ``text`` of 0 to ``k`` characters.
+def text_grams(text, lengths) -> Column:
+    """Every distinct substring of ``text`` whose length is in ``lengths``
+    (0 stands for the empty string, which every text holds).
 
-    A name whose blocking key has at most ``k`` characters can only occur in
-    a text that holds that key, so joining keys to these grams finds every
+    A name whose blocking key has one of these lengths can only occur in a
+    text that holds that key, so joining keys to these grams finds every
     candidate pair exactly.
     """
     s = _c(text)
     n = F.length(s)
-    grams = F.flatten(F.transform(
-        F.sequence(F.lit(1), n),
-        lambda i: F.transform(F.sequence(F.lit(1), F.lit(k)), lambda ln: F.substr(s, i, ln)),
-    ))
-    return F.when(n > 0, F.array_distinct(F.concat(F.array(F.lit("")), grams))).otherwise(
-        F.array(F.lit("")))
+    parts = []
+    for ln in sorted(set(lengths)):
+        if ln == 0:
+            parts.append(F.array(F.lit("")))
+        else:
+            grams = F.transform(F.sequence(F.lit(1), n - F.lit(ln - 1)),
+                                lambda i, ln=ln: F.substr(s, i, F.lit(ln)))
+            parts.append(F.when(n >= ln, grams).otherwise(F.array().cast("array<string>")))
+    if not parts:
+        return F.array().cast("array<string>")
+    return F.array_distinct(parts[0] if len(parts) == 1 else F.concat(*parts))
 
 
 def contains_name(text, name, pattern) -> Column:

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atlasgraph.functions.text import blocking_key, contains_name, like_pattern, text_grams
-from atlasgraph.sources.tables import BROADCAST_MAX_ROWS, bounded_broadcast
+from atlasgraph.operators.stages import materialize
+from atlasgraph.sources.tables import BROADCAST_MAX_ROWS
 
 # Length of the blocking key. Names shorter than this are keyed on the whole
 # name, which the text grams (lengths 0..k) still hold.
@@ -31,9 +32,26 @@ def _all_not_null(cols: Iterable[str]) -> Column:
     return cond
 
 
+# A key whose texts x names product is at most this is matched directly
+# (a keyed join with the containment test as residual); larger keys, and
+# unkeyed joins beyond it, go through the blocked path.
+PAIR_LIMIT = 2_000_000
+
+
+def _check_columns(texts: DataFrame, names: DataFrame, on) -> list[str]:
+    nkeys = [b for _, b in on]
+    clash = [c for c in names.columns if c in texts.columns and c not in nkeys]
+    for a, b in on:
+        if b in texts.columns and a != b:
+            clash.append(b)
+    if clash:
+        raise ValueError(f"name columns also on the text side: {clash}")
+    return [c for c in names.columns if c not in texts.columns]
+
+
 def contains_join(texts: DataFrame, names: DataFrame, text_col: str, name_col: str,
                   on: Sequence[tuple[str, str]] = (), k: int = BLOCK_CHARS,
-                  broadcast_names: bool | None = None) -> DataFrame:
+                  pair_limit: int = PAIR_LIMIT, broadcast_names: bool | None = None) -> DataFrame:
     """Every pair of a text row and a name row whose text contains the name.
 
     Containment follows SQL ``text LIKE '%' || name || '%'``: case-sensitive,
@@ -46,32 +64,73 @@ def contains_join(texts: DataFrame, names: DataFrame, text_col: str, name_col: s
     The result has the text columns followed by the name columns that the
     text side does not already have (equal key columns appear once).
 
-    ``broadcast_names``: None broadcasts the name keys after checking their
-    size; False leaves the join to a shuffle (for name sides that grow with
-    the data).
+    Keys whose texts x names product is at most ``pair_limit`` are joined
+    directly; hot keys (or, with no key, a product above the limit) are
+    blocked on name prefixes, so one key holding a third of all rows costs
+    work in proportion to its real candidates. ``broadcast_names``: None
+    broadcasts name sides after checking their size; False never does (for
+    name sides that grow with the data).
     """
+    extra = _check_columns(texts, names, on)
     tkeys = [a for a, _ in on]
     nkeys = [b for _, b in on]
-    clash = [c for c in names.columns if c in texts.columns and c not in nkeys]
-    for a, b in on:
-        if b in texts.columns and a != b:
-            clash.append(b)
-    if clash:
-        raise ValueError(f"name columns also on the text side: {clash}")
-    kcols = [f"_k{i}" for i in range(len(on))]
-
     t = texts.where(F.col(text_col).isNotNull() & _all_not_null(tkeys))
-    t = t.withColumn("_th", F.xxhash64(text_col, *tkeys))
     n = names.where(F.col(name_col).isNotNull() & _all_not_null(nkeys))
-    n = n.withColumn("_nh", F.xxhash64(*names.columns))
+    n_rows = n.count() if broadcast_names is None else None
+    small_names = broadcast_names if broadcast_names is not None else n_rows <= BROADCAST_MAX_ROWS
+
+    if not on:
+        if t.count() * (n_rows if n_rows is not None else n.count()) <= pair_limit:
+            return _direct(t, n, text_col, name_col, on, extra, small_names).select(*texts.columns, *extra)
+        return _blocked(t, n, text_col, name_col, on, k, extra, small_names).select(*texts.columns, *extra)
+
+    kcols = [f"_k{i}" for i in range(len(on))]
+    per_text = t.groupBy(*[F.col(a).alias(c) for a, c in zip(tkeys, kcols)]).agg(F.count(F.lit(1)).alias("_tn"))
+    per_name = n.groupBy(*[F.col(b).alias(c) for b, c in zip(nkeys, kcols)]).agg(F.count(F.lit(1)).alias("_nn"))
+    hot = (per_text.join(per_name, kcols).where(F.col("_tn") * F.col("_nn") > pair_limit)
+           .select(*kcols))
+    hot = materialize(hot, "hot_keys")
+    n_hot = hot.count()
+    if n_hot == 0:
+        return _direct(t, n, text_col, name_col, on, extra, small_names).select(*texts.columns, *extra)
+    hot_side = F.broadcast(hot) if n_hot <= BROADCAST_MAX_ROWS else hot
+
+    def split(df, cols, how):
+        cond = None
+        for c, kc in zip(cols, kcols):
+            eq = df[c] == hot_side[kc]
+            cond = eq if cond is None else cond & eq
+        return df.join(hot_side, cond, how)
+
+    cold = _direct(split(t, tkeys, "left_anti"), split(n, nkeys, "left_anti"),
+                   text_col, name_col, on, extra, small_names)
+    warm = _blocked(split(t, tkeys, "left_semi"), split(n, nkeys, "left_semi"),
+                    text_col, name_col, on, k, extra, small_names)
+    return cold.select(*texts.columns, *extra).unionByName(warm.select(*texts.columns, *extra))
+
+
+def _direct(t: DataFrame, n: DataFrame, text_col, name_col, on, extra, small_names) -> DataFrame:
+    """Keyed join (or, with no key, a nested loop against a small side) with
+    the containment test as the join condition."""
+    side = F.broadcast(n) if small_names else n
+    cond = contains_name(t[text_col], side[name_col], like_pattern(side[name_col]))
+    for a, b in on:
+        cond = (t[a] == side[b]) & cond
+    return t.join(side, cond).select(*[t[c] for c in t.columns], *[side[c] for c in extra])
 
+
+def _blocked(t: DataFrame, n: DataFrame, text_col, name_col, on, k, extra, small_names) -> DataFrame:
+    """Join name prefixes to text substrings, then confirm each candidate."""
+    tkeys = [a for a, _ in on]
+    nkeys = [b for _, b in on]
+    kcols = [f"_k{i}" for i in range(len(on))]
+    t = t.withColumn("_th", F.xxhash64(text_col, *tkeys))
+    n = n.withColumn("_nh", F.xxhash64(*n.columns)).withColumn("_g", blocking_key(name_col, k))
+    lengths = [r[0] for r in n.select(F.length("_g")).distinct().collect()]
     grams = t.select(*[F.col(a).alias(kc) for a, kc in zip(tkeys, kcols)], "_th",
-                     F.explode(text_grams(text_col, k)).alias("_g"))
-    name_keys = n.select(*[F.col(b).alias(kc) for b, kc in zip(nkeys, kcols)],
-                         blocking_key(name_col, k).alias("_g"), "_nh").distinct()
-    if broadcast_names is None:
-        name_keys = bounded_broadcast(name_keys, BROADCAST_MAX_ROWS)
-    elif broadcast_names:
+                     F.explode(text_grams(text_col, lengths)).alias("_g"))
+    name_keys = n.select(*[F.col(b).alias(kc) for b, kc in zip(nkeys, kcols)], "_g", "_nh").distinct()
+    if small_names:
         name_keys = F.broadcast(name_keys)
     candidates = grams.join(name_keys, [*kcols, "_g"]).select(*kcols, "_th", "_nh").distinct()
 
@@ -79,18 +138,15 @@ def contains_join(texts: DataFrame, names: DataFrame, text_col: str, name_col: s
     for a, kc in zip(tkeys, kcols):
         cond = cond & (t[a] == candidates[kc])
     paired = t.join(candidates, cond).select(t["*"], candidates["_nh"])
-
-    extra = [c for c in names.columns if c not in texts.columns]
-    name_side = n.select("_nh", *[F.col(b).alias(f"_n_{b}") for b in nkeys if b in texts.columns],
-                         *extra)
-    if broadcast_names is None:
-        name_side = bounded_broadcast(name_side, BROADCAST_MAX_ROWS)
+    name_side = n.select("_nh", *[F.col(b).alias(f"_n_{b}") for b in nkeys if b in t.columns], *extra)
+    if small_names:
+        name_side = F.broadcast(name_side)
     out = paired.join(name_side, "_nh")
     match = contains_name(F.col(text_col), F.col(name_col), like_pattern(F.col(name_col)))
     for a, b in on:
-        other = F.col(f"_n_{b}") if b in texts.columns else F.col(b)
+        other = F.col(f"_n_{b}") if b in t.columns else F.col(b)
         match = match & (F.col(a) == other)
-    return out.where(match).select(*texts.columns, *extra)
+    return out.where(match)
 
 
 def contains_join_naive(texts: DataFrame, names: DataFrame, text_col: str, name_col: str,
@@ -100,12 +156,8 @@ def contains_join_naive(texts: DataFrame, names: DataFrame, text_col: str, name_
     Only for checking ``contains_join`` on small inputs: its cost is the
     product of the two sides.
     """
-    cond = contains_name(texts[text_col], names[name_col], like_pattern(names[name_col]))
-    for a, b in on:
-        cond = cond & (texts[a] == names[b])
-    extra = [c for c in names.columns if c not in texts.columns]
-    return texts.join(names, cond).select(*[texts[c] for c in texts.columns],
-                                          *[names[c] for c in extra])
+    extra = _check_columns(texts, names, on)
+    return _direct(texts, names, text_col, name_col, on, extra, False).select(*texts.columns, *extra)
 
 
 def best_match(df: DataFrame, by: Sequence[str], order: Sequence[Column],
