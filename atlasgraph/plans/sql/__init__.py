@@ -8,6 +8,7 @@ The builds are tested against these statements on small inputs.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -54,8 +55,9 @@ def reference_sql(name: str) -> str:
     main = _strip_comments(text).strip()
     if not ctes:
         return main
-    if main.upper().startswith("WITH "):
-        return "WITH " + ",\n".join(ctes) + ",\n" + main[5:]
+    opened = re.match(r"(?i)^WITH\s+", main)
+    if opened:
+        return "WITH " + ",\n".join(ctes) + ",\n" + main[opened.end():]
     return "WITH " + ",\n".join(ctes) + "\n" + main
 
 

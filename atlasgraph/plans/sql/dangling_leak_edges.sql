@@ -1,0 +1,7 @@
+-- uses: relation_edges
+SELECT source, rel_type,
+       CASE WHEN rel_source_id IS NULL AND rel_target_id IS NULL THEN 'both'
+            WHEN rel_source_id IS NULL THEN 'start' ELSE 'end' END AS missing,
+       count(*) AS n
+FROM icij_edges WHERE rel_source_id IS NULL OR rel_target_id IS NULL
+GROUP BY ALL

@@ -1,0 +1,4 @@
+-- uses: relation_edges
+SELECT source, rel_type, rel_source_type, rel_target_type, count(*) AS n,
+       count(*) FILTER (WHERE rel_source_id IS NULL OR rel_target_id IS NULL) AS n_dangling
+FROM relations GROUP BY ALL

@@ -1,0 +1,6 @@
+-- uses: address_tiers
+SELECT r.statementid, count(*) AS n_addresses,
+       EXISTS (SELECT 1 FROM icij_nodes_addresses i WHERE i.node_id = r.statementid) AS shared_with_leak
+FROM openownership_addresses r
+WHERE NOT EXISTS (SELECT 1 FROM addresses a WHERE a.source = 'openownership' AND a.source_address_id = r.statementid)
+GROUP BY r.statementid

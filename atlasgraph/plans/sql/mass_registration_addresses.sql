@@ -1,0 +1,10 @@
+-- uses: relation_edges
+WITH per AS (
+  SELECT rel_target_id AS address_id, count(DISTINCT rel_source_id) AS n_nodes FROM relations
+  WHERE rel_target_type = 'address' AND rel_source_id IS NOT NULL AND rel_target_id IS NOT NULL
+  GROUP BY rel_target_id
+),
+top AS (
+  SELECT * FROM per WHERE n_nodes >= (SELECT min(n_nodes) FROM (SELECT n_nodes FROM per ORDER BY n_nodes DESC LIMIT 100))
+)
+SELECT a.source, a.source_address_id, a.address, t.n_nodes FROM top t JOIN addresses a ON a.address_id = t.address_id

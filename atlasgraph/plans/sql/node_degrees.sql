@@ -1,0 +1,11 @@
+-- uses: relation_edges
+WITH
+complete AS (
+  SELECT * FROM relations WHERE rel_source_id IS NOT NULL AND rel_target_id IS NOT NULL
+    AND rel_source_type IS NOT NULL AND rel_target_type IS NOT NULL
+),
+outs AS (SELECT rel_source_type AS t, rel_source_id AS i, count(*) AS d FROM complete GROUP BY ALL),
+ins AS (SELECT rel_target_type AS t, rel_target_id AS i, count(*) AS d FROM complete GROUP BY ALL)
+SELECT coalesce(o.t, n.t) AS endpoint_type, coalesce(o.i, n.i) AS endpoint_id,
+       coalesce(o.d, 0) AS out_degree, coalesce(n.d, 0) AS in_degree
+FROM outs o FULL OUTER JOIN ins n ON o.t = n.t AND o.i = n.i

@@ -1,0 +1,4 @@
+-- uses: relation_edges
+SELECT rel_target_id AS country_id, source, count(DISTINCT rel_source_id) AS n_nodes
+FROM relations WHERE rel_type = 'jurisdiction' AND rel_source_id IS NOT NULL AND rel_target_id IS NOT NULL
+GROUP BY ALL

@@ -1,0 +1,4 @@
+-- uses: address_tiers
+SELECT source, count(*) AS n, count(city_id) AS n_city, count(country_id) AS n_country,
+       count(city_id)::DOUBLE / count(*) AS share_city
+FROM addresses GROUP BY source

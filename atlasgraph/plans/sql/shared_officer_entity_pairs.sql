@@ -1,0 +1,15 @@
+-- uses: relation_edges
+WITH links AS (
+  SELECT DISTINCT officer, entity FROM (
+    SELECT rel_source_id AS officer, rel_target_id AS entity FROM relations
+    WHERE rel_source_type = 'officer' AND rel_target_type = 'entity'
+      AND rel_source_id IS NOT NULL AND rel_target_id IS NOT NULL
+    UNION ALL
+    SELECT rel_target_id, rel_source_id FROM relations
+    WHERE rel_source_type = 'entity' AND rel_target_type = 'officer'
+      AND rel_source_id IS NOT NULL AND rel_target_id IS NOT NULL
+  )
+)
+SELECT a.entity AS entity_a, b.entity AS entity_b, count(DISTINCT a.officer) AS n_officers
+FROM links a JOIN links b ON a.officer = b.officer AND a.entity < b.entity
+GROUP BY ALL

@@ -1,0 +1,13 @@
+-- uses: relation_edges
+WITH ea AS (
+  SELECT DISTINCT rel_source_id AS entity_id, rel_target_id AS address_id FROM relations
+  WHERE rel_source_type = 'entity' AND rel_target_type = 'address'
+    AND rel_source_id IS NOT NULL AND rel_target_id IS NOT NULL
+),
+ac AS (
+  SELECT DISTINCT rel_source_id AS address_id, rel_target_id AS city_id FROM relations
+  WHERE rel_source_type = 'address' AND rel_target_type = 'city'
+    AND rel_source_id IS NOT NULL AND rel_target_id IS NOT NULL
+),
+per AS (SELECT ac.city_id, count(DISTINCT ea.entity_id) AS n_entities FROM ea JOIN ac USING (address_id) GROUP BY ac.city_id)
+SELECT * FROM per WHERE n_entities >= (SELECT min(n_entities) FROM (SELECT n_entities FROM per ORDER BY n_entities DESC LIMIT 50))

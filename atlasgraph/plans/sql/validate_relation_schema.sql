@@ -1,0 +1,7 @@
+-- uses: relation_edges
+SELECT *, CASE WHEN length(rel_type) > 50 THEN 'rel_type_too_long'
+               WHEN length(source) > 60 THEN 'source_too_long'
+               WHEN length(rel_source_type) > 50 THEN 'source_type_too_long'
+               ELSE 'target_type_too_long' END AS reason
+FROM relation_rows
+WHERE length(rel_type) > 50 OR length(source) > 60 OR length(rel_source_type) > 50 OR length(rel_target_type) > 50
