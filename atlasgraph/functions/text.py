@@ -138,6 +138,14 @@ def blocking_key(name, k: int) -> Column:
     return F.substr(literal_prefix(name), F.lit(1), F.lit(k))
 
 
+def _gram_at(s: Column, ln: int):
+    # One-argument function: transform() passes the element index to
+    # two-argument functions.
+    def gram(i: Column) -> Column:
+        return F.substr(s, i, F.lit(ln))
+    return gram
+
+
 def text_grams(text, lengths) -> Column:
     """Every distinct substring of ``text`` whose length is in ``lengths``
     (0 stands for the empty string, which every text holds).
@@ -153,8 +161,7 @@ def text_grams(text, lengths) -> Column:
         if ln == 0:
             parts.append(F.array(F.lit("")))
         else:
-            grams = F.transform(F.sequence(F.lit(1), n - F.lit(ln - 1)),
-                                lambda i, ln=ln: F.substr(s, i, F.lit(ln)))
+            grams = F.transform(F.sequence(F.lit(1), n - F.lit(ln - 1)), _gram_at(s, ln))
             parts.append(F.when(n >= ln, grams).otherwise(F.array().cast("array<string>")))
     if not parts:
         return F.array().cast("array<string>")
