@@ -2,7 +2,7 @@
 
 A ``row_number`` window with no partition key moves every row to a single
 task. Here rows are range-partitioned on the ordering columns, numbered
-within each range, and each range's count becomes an offset: the driver
+within each range, and each range's count becomes an offset: the Spark driver
 only ever sees one small row per range.
 """
 

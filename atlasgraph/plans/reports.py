@@ -132,7 +132,7 @@ def node_degrees(edges: DataFrame) -> DataFrame:
 def _top_with_ties(df: DataFrame, value: str, k: int) -> DataFrame:
     """Rows whose ``value`` is at least the k-th largest (ties included).
 
-    Only the k largest values reach the driver.
+    Only the k largest values reach the Spark driver.
     """
     top = df.select(value).orderBy(F.col(value).desc()).limit(k).collect()
     if not top:
