@@ -16,7 +16,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atlasgraph.functions.text import blocking_key, contains_name, like_pattern, text_grams
+from atlasgraph.functions.text import blocking_key, has_wildcard, like_pattern, text_grams
 from atlasgraph.operators.stages import materialize
 from atlasgraph.sources.tables import BROADCAST_MAX_ROWS
 
@@ -32,10 +32,10 @@ def _all_not_null(cols: Iterable[str]) -> Column:
     return cond
 
 
-# A key whose texts x names product is at most this is matched directly
-# (a keyed join with the containment test as residual); larger keys, and
-# unkeyed joins beyond it, go through the blocked path.
-PAIR_LIMIT = 2_000_000
+# A text is matched directly against the names sharing its key when there
+# are at most this many (its cost is one substring test per name); keys with
+# more names, and unkeyed joins against more names, go through the blocked path.
+NAME_LIMIT = 512
 
 
 def _check_columns(texts: DataFrame, names: DataFrame, on) -> list[str]:
@@ -51,7 +51,7 @@ def _check_columns(texts: DataFrame, names: DataFrame, on) -> list[str]:
 
 def contains_join(texts: DataFrame, names: DataFrame, text_col: str, name_col: str,
                   on: Sequence[tuple[str, str]] = (), k: int = BLOCK_CHARS,
-                  pair_limit: int = PAIR_LIMIT, broadcast_names: bool | None = None) -> DataFrame:
+                  name_limit: int = NAME_LIMIT, broadcast_names: bool | None = None) -> DataFrame:
     """Every pair of a text row and a name row whose text contains the name.
 
     Containment follows SQL ``text LIKE '%' || name || '%'``: case-sensitive,
@@ -64,69 +64,91 @@ def contains_join(texts: DataFrame, names: DataFrame, text_col: str, name_col: s
     The result has the text columns followed by the name columns that the
     text side does not already have (equal key columns appear once).
 
-    Keys whose texts x names product is at most ``pair_limit`` are joined
-    directly; hot keys (or, with no key, a product above the limit) are
-    blocked on name prefixes, so one key holding a third of all rows costs
-    work in proportion to its real candidates. ``broadcast_names``: None
-    broadcasts name sides after checking their size; False never does (for
-    name sides that grow with the data).
+    Texts whose key has at most ``name_limit`` names are tested directly
+    against each of them; keys with more names (or, with no key, more names
+    in all) are blocked on name prefixes, so the work follows the real
+    candidates however many names or texts one key holds.
+    ``broadcast_names``: None broadcasts the name side after checking its
+    size; True asserts it is small; False never broadcasts it (for name sides
+    that grow with the data).
     """
     extra = _check_columns(texts, names, on)
     tkeys = [a for a, _ in on]
     nkeys = [b for _, b in on]
     t = texts.where(F.col(text_col).isNotNull() & _all_not_null(tkeys))
-    n = names.where(F.col(name_col).isNotNull() & _all_not_null(nkeys))
-    n_rows = n.count() if broadcast_names is None else None
-    small_names = broadcast_names if broadcast_names is not None else n_rows <= BROADCAST_MAX_ROWS
+    n = (names.where(F.col(name_col).isNotNull() & _all_not_null(nkeys))
+         .withColumn("_wild", has_wildcard(F.col(name_col)))
+         .withColumn("_pat", F.when(F.col("_wild"), like_pattern(F.col(name_col)))))
+    small = broadcast_names
+    if small is None:
+        small = n.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+    key_len = F.length(blocking_key(name_col, k))
+    out_cols = [*texts.columns, *extra]
 
     if not on:
-        if t.count() * (n_rows if n_rows is not None else n.count()) <= pair_limit:
-            return _direct(t, n, text_col, name_col, on, extra, small_names).select(*texts.columns, *extra)
-        return _blocked(t, n, text_col, name_col, on, k, extra, small_names).select(*texts.columns, *extra)
+        stats = n.agg(F.count(F.lit(1)).alias("c"), F.collect_set(key_len).alias("lens")).first()
+        if stats["c"] <= name_limit:
+            return _direct(t, n, text_col, name_col, on, extra, small).select(*out_cols)
+        return _blocked(t, n, text_col, name_col, on, k, extra, small, stats["lens"]).select(*out_cols)
 
     kcols = [f"_k{i}" for i in range(len(on))]
-    per_text = t.groupBy(*[F.col(a).alias(c) for a, c in zip(tkeys, kcols)]).agg(F.count(F.lit(1)).alias("_tn"))
-    per_name = n.groupBy(*[F.col(b).alias(c) for b, c in zip(nkeys, kcols)]).agg(F.count(F.lit(1)).alias("_nn"))
-    hot = (per_text.join(per_name, kcols).where(F.col("_tn") * F.col("_nn") > pair_limit)
-           .select(*kcols))
-    hot = materialize(hot, "hot_keys")
-    n_hot = hot.count()
-    if n_hot == 0:
-        return _direct(t, n, text_col, name_col, on, extra, small_names).select(*texts.columns, *extra)
-    hot_side = F.broadcast(hot) if n_hot <= BROADCAST_MAX_ROWS else hot
+    per_key = (n.groupBy(*[F.col(b).alias(c) for b, c in zip(nkeys, kcols)])
+               .agg(F.count(F.lit(1)).alias("_nn"), F.collect_set(key_len).alias("_lens"))
+               .where(F.col("_nn") > name_limit))
+    if small:
+        # At most (names / name_limit) keys can be hot, so the list is small.
+        rows = per_key.collect()
+        if not rows:
+            return _direct(t, n, text_col, name_col, on, extra, small).select(*out_cols)
+        lengths = sorted({ln for r in rows for ln in r["_lens"]})
+        hot = F.broadcast(t.sparkSession.createDataFrame(
+            [tuple(r[c] for c in kcols) for r in rows], per_key.select(*kcols).schema))
+    else:
+        hot = materialize(per_key, "hot_keys")
+        lengths = sorted(r[0] for r in hot.select(F.explode("_lens")).distinct().collect())
+        if not lengths:
+            return _direct(t, n, text_col, name_col, on, extra, small).select(*out_cols)
+        hot = hot.select(*kcols)
 
     def split(df, cols, how):
         cond = None
         for c, kc in zip(cols, kcols):
-            eq = df[c] == hot_side[kc]
+            eq = df[c] == hot[kc]
             cond = eq if cond is None else cond & eq
-        return df.join(hot_side, cond, how)
+        return df.join(hot, cond, how)
 
     cold = _direct(split(t, tkeys, "left_anti"), split(n, nkeys, "left_anti"),
-                   text_col, name_col, on, extra, small_names)
+                   text_col, name_col, on, extra, small)
     warm = _blocked(split(t, tkeys, "left_semi"), split(n, nkeys, "left_semi"),
-                    text_col, name_col, on, k, extra, small_names)
-    return cold.select(*texts.columns, *extra).unionByName(warm.select(*texts.columns, *extra))
+                    text_col, name_col, on, k, extra, small, lengths)
+    return cold.select(*out_cols).unionByName(warm.select(*out_cols))
+
+
+def _matches(text, name, wild, pattern):
+    """Containment by LIKE rules with the name's wildcard flag and pattern
+    computed once per name rather than once per pair."""
+    return F.when(wild, F.call_function("like", text, pattern)).otherwise(text.contains(name))
 
 
 def _direct(t: DataFrame, n: DataFrame, text_col, name_col, on, extra, small_names) -> DataFrame:
     """Keyed join (or, with no key, a nested loop against a small side) with
     the containment test as the join condition."""
     side = F.broadcast(n) if small_names else n
-    cond = contains_name(t[text_col], side[name_col], like_pattern(side[name_col]))
+    cond = _matches(t[text_col], side[name_col], side["_wild"], side["_pat"])
     for a, b in on:
         cond = (t[a] == side[b]) & cond
     return t.join(side, cond).select(*[t[c] for c in t.columns], *[side[c] for c in extra])
 
 
-def _blocked(t: DataFrame, n: DataFrame, text_col, name_col, on, k, extra, small_names) -> DataFrame:
+def _blocked(t: DataFrame, n: DataFrame, text_col, name_col, on, k, extra, small_names,
+             lengths) -> DataFrame:
     """Join name prefixes to text substrings, then confirm each candidate."""
     tkeys = [a for a, _ in on]
     nkeys = [b for _, b in on]
     kcols = [f"_k{i}" for i in range(len(on))]
     t = t.withColumn("_th", F.xxhash64(text_col, *tkeys))
-    n = n.withColumn("_nh", F.xxhash64(*n.columns)).withColumn("_g", blocking_key(name_col, k))
-    lengths = [r[0] for r in n.select(F.length("_g")).distinct().collect()]
+    n = n.withColumn("_nh", F.xxhash64(*[c for c in n.columns if c not in ("_wild", "_pat")])) \
+        .withColumn("_g", blocking_key(name_col, k))
     grams = t.select(*[F.col(a).alias(kc) for a, kc in zip(tkeys, kcols)], "_th",
                      F.explode(text_grams(text_col, lengths)).alias("_g"))
     name_keys = n.select(*[F.col(b).alias(kc) for b, kc in zip(nkeys, kcols)], "_g", "_nh").distinct()
@@ -138,11 +160,12 @@ def _blocked(t: DataFrame, n: DataFrame, text_col, name_col, on, k, extra, small
     for a, kc in zip(tkeys, kcols):
         cond = cond & (t[a] == candidates[kc])
     paired = t.join(candidates, cond).select(t["*"], candidates["_nh"])
-    name_side = n.select("_nh", *[F.col(b).alias(f"_n_{b}") for b in nkeys if b in t.columns], *extra)
+    name_side = n.select("_nh", "_wild", "_pat",
+                         *[F.col(b).alias(f"_n_{b}") for b in nkeys if b in t.columns], *extra)
     if small_names:
         name_side = F.broadcast(name_side)
     out = paired.join(name_side, "_nh")
-    match = contains_name(F.col(text_col), F.col(name_col), like_pattern(F.col(name_col)))
+    match = _matches(F.col(text_col), F.col(name_col), F.col("_wild"), F.col("_pat"))
     for a, b in on:
         other = F.col(f"_n_{b}") if b in t.columns else F.col(b)
         match = match & (F.col(a) == other)
@@ -157,7 +180,9 @@ def contains_join_naive(texts: DataFrame, names: DataFrame, text_col: str, name_
     product of the two sides.
     """
     extra = _check_columns(texts, names, on)
-    return _direct(texts, names, text_col, name_col, on, extra, False).select(*texts.columns, *extra)
+    n = names.withColumn("_wild", has_wildcard(F.col(name_col))).withColumn(
+        "_pat", like_pattern(F.col(name_col)))
+    return _direct(texts, n, text_col, name_col, on, extra, False).select(*texts.columns, *extra)
 
 
 def best_match(df: DataFrame, by: Sequence[str], order: Sequence[Column],

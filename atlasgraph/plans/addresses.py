@@ -133,7 +133,8 @@ def icij_substring(feeds: Feeds, opts: AddressOptions = EXACT) -> DataFrame:
     """Leaked addresses containing a gazetteer name of the country their
     three-letter code names; best city per node id."""
     pairs = contains_join(_leak_raw(feeds), _gazetteer(feeds), "address", "alt_city_name",
-                          on=[("country_codes", "country_code3")])
+                          on=[("country_codes", "country_code3")],
+                          broadcast_names=feeds.is_small("cities_alt_names"))
     return _leak_best(pairs, feeds, opts)
 
 
@@ -186,7 +187,8 @@ def oo_token_substring(feeds: Feeds, loaded: DataFrame, opts: AddressOptions = E
     parts = pending.select("statementid", "address", "country",
                            F.explode(address_parts("address", opts.plain_split)).alias("part"))
     pairs = contains_join(parts, _gazetteer(feeds), "part", "alt_city_name",
-                          on=[("country", "country_code")])
+                          on=[("country", "country_code")],
+                          broadcast_names=feeds.is_small("cities_alt_names"))
     return _register_best(pairs, feeds)
 
 
@@ -262,7 +264,8 @@ def cyprus_substring(feeds: Feeds, loaded: DataFrame, opts: AddressOptions = EXA
     """Registry addresses not yet loaded whose territory contains a gazetteer
     name of any country."""
     pending = exclude_loaded(_registry_raw(feeds), loaded, "address_seq_no", F.lit(REGISTRY_SOURCE))
-    pairs = contains_join(pending, _gazetteer(feeds), "territory", "alt_city_name")
+    pairs = contains_join(pending, _gazetteer(feeds), "territory", "alt_city_name",
+                          broadcast_names=feeds.is_small("cities_alt_names"))
     return _registry_best(pairs, feeds, opts)
 
 

@@ -150,15 +150,16 @@ def address_country_edges(feeds: Feeds, addresses: DataFrame) -> DataFrame:
                       F.col("source_address_id"), F.col("_country"), "address", "country")
 
 
-def jurisdiction_matches(rows: DataFrame, countries: DataFrame) -> DataFrame:
+def jurisdiction_matches(rows: DataFrame, countries: DataFrame,
+                         small_countries: bool | None = None) -> DataFrame:
     """Distinct (node_id, node_kind, sourceid, country_id): every country a
     jurisdiction row names, by three-letter code inside ``jurisdiction`` or
     by name inside ``jurisdiction_description`` (case-sensitive)."""
     base = rows.select("node_id", "node_kind", "sourceid", "jurisdiction", "jurisdiction_description")
     by_code = contains_join(base, countries.select("country_id", "country_code3"),
-                            "jurisdiction", "country_code3")
+                            "jurisdiction", "country_code3", broadcast_names=small_countries)
     by_name = contains_join(base, countries.select("country_id", "country_name"),
-                            "jurisdiction_description", "country_name")
+                            "jurisdiction_description", "country_name", broadcast_names=small_countries)
     keys = ["node_id", "node_kind", "sourceid", "country_id"]
     return by_code.select(*keys).unionByName(by_name.select(*keys)).distinct()
 
@@ -167,7 +168,7 @@ def jurisdiction_edges(feeds: Feeds, kind: str) -> DataFrame:
     """Leaked nodes of ``kind`` (``entity`` or ``other``) to each country
     their jurisdiction names; repeated input rows give one edge."""
     rows = feeds.icij_nodes_jurisdictions.where(F.col("node_kind") == kind)
-    matches = jurisdiction_matches(rows, feeds.small("countries"))
+    matches = jurisdiction_matches(rows, feeds.small("countries"), feeds.is_small("countries"))
     nodes = feeds.nodes.where(F.col("node_type") == kind).select(
         F.col("source").alias("_src"), F.col("source_node_id").alias("_feed"),
         F.col("node_id").alias("_node"), F.col("node_type").alias("_type"))

@@ -89,6 +89,10 @@ class Feeds:
             self._counts[name] = self.table(name).count()
         return self._counts[name]
 
+    def is_small(self, name: str) -> bool:
+        """True when the table's checked row count allows broadcasting it."""
+        return self.row_count(name) <= self.broadcast_max_rows
+
     def small(self, name: str) -> DataFrame:
         """The table, hinted for broadcast when its checked size allows it."""
         df = self.table(name)

@@ -34,14 +34,14 @@ def test_blocked_equals_naive(sides, pair_limit, keyed):
     texts, names = sides
     on = [("tkey", "nkey")] if keyed else []
     want = _rows(contains_join_naive(texts, names, "text", "name", on))
-    got = _rows(contains_join(texts, names, "text", "name", on, pair_limit=pair_limit))
+    got = _rows(contains_join(texts, names, "text", "name", on, name_limit=pair_limit))
     assert got == want
     assert len(want) > 10
 
 
 def test_like_rules(sides):
     texts, names = sides
-    pairs = {(r["tid"], r["nid"]) for r in contains_join(texts, names, "text", "name", pair_limit=0).collect()}
+    pairs = {(r["tid"], r["nid"]) for r in contains_join(texts, names, "text", "name", name_limit=0).collect()}
     assert (2, 12) in pairs and (9, 12) not in pairs      # '_' is one character
     assert (9, 21) in pairs and (2, 21) in pairs and (3, 21) not in pairs  # '%holm' needs 'holm'
     assert (8, 20) in pairs and (10, 20) not in pairs     # 'k\\s' means a literal 'ks'
