@@ -241,3 +241,24 @@ def lookup_country(df: DataFrame, countries: DataFrame, left_col: str, country_c
     k = countries.select(F.col(country_col).alias("_ck"), "country_id", "country_code",
                          "country_code3", "country_name")
     return df.join(k, df[left_col] == k["_ck"], how).drop("_ck")
+
+
+def attach_rows(df: DataFrame, rows: DataFrame, max_rows: int = 1000) -> DataFrame:
+    """Every row of ``df`` paired with every row of the small ``rows`` (for
+    instance the one home-country row), without a join.
+
+    The few rows are read once and added as literal columns; no ``df`` row
+    results when ``rows`` is empty. More than ``max_rows`` rows is refused.
+    """
+    found = rows.limit(max_rows + 1).collect()
+    if len(found) > max_rows:
+        raise ValueError(f"attach_rows expects at most {max_rows} rows")
+    fields = rows.schema.fields
+    if not found:
+        return df.where(F.lit(False)).select(
+            *df.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    out = None
+    for row in found:
+        one = df.select(*df.columns, *[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in fields])
+        out = one if out is None else out.unionByName(one)
+    return out

@@ -34,6 +34,7 @@ from atlasgraph.functions.text import address_parts, compose_address, first_word
 from atlasgraph.operators.ids import assign_ids
 from atlasgraph.operators.matching import (
     best_match,
+    attach_rows,
     city_order,
     contains_join,
     enrich_geo,
@@ -273,9 +274,9 @@ def cyprus_fallback(feeds: Feeds, loaded: DataFrame, opts: AddressOptions = EXAC
     """Registry addresses left, placed in the home country with no city;
     none at all when the home country is missing."""
     pending = exclude_loaded(_registry_raw(feeds), loaded, "address_seq_no", F.lit(REGISTRY_SOURCE))
-    home = feeds.small("countries").where(F.col("country_code") == REGISTRY_COUNTRY)
-    placed = pending.withColumn("_home", F.lit(REGISTRY_COUNTRY)).join(
-        home, F.col("_home") == home["country_code"])
+    home = feeds.countries.where(F.col("country_code") == REGISTRY_COUNTRY).select(
+        "country_id", "country_code", "country_code3", "country_name")
+    placed = attach_rows(pending, home)
     return _unresolved(placed, _registry_address(opts), F.lit(REGISTRY_SOURCE),
                        F.col("address_seq_no"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from atlasgraph.functions.text import OWNER_CONTROL, normalize_rel_type, ownership_label
 from atlasgraph.operators.checks import LoadCheckError, length_violations, require_unique
 from atlasgraph.operators.ids import assign_ids
-from atlasgraph.operators.matching import contains_join
+from atlasgraph.operators.matching import attach_rows, contains_join
 from atlasgraph.operators.stages import materialize
 from atlasgraph.schemas import (
     EDGE_COLUMNS,
@@ -263,11 +263,8 @@ def cyprus_jurisdiction_edges(feeds: Feeds, opts: RelationOptions = EXACT) -> Da
     """Registry company to the home country (no rows if it is missing)."""
     recs = _registry_records(feeds, "organisation")
     e = _typed_nodes(feeds, "entity", "e", opts)
-    home = feeds.small("countries").where(F.col("country_code") == REGISTRY_COUNTRY).select(
-        "country_id", F.col("country_code").alias("_home"))
-    j = (recs.join(e, recs["registration_no"] == e["e_feed"])
-         .withColumn("_cc", F.lit(REGISTRY_COUNTRY))
-         .join(home, F.col("_cc") == home["_home"]))
+    home = feeds.countries.where(F.col("country_code") == REGISTRY_COUNTRY).select("country_id")
+    j = attach_rows(recs.join(e, recs["registration_no"] == e["e_feed"]), home)
     return edge_frame(j, F.col("e_node"), F.col("country_id"), "jurisdiction", REGISTRY_SOURCE,
                       F.col("registration_no"), F.col("country_id"), "entity", "country")
 

@@ -152,3 +152,10 @@ def test_long_label_stops_the_load(spark):
     assert [r["reason"] for r in bad] == ["rel_type_too_long"]
     with pytest.raises(LoadCheckError):
         R.build_relations(f2, addresses)
+
+
+def test_missing_home_country_gives_no_registry_fallback(spark):
+    f = W.feeds(spark)
+    f2 = f.with_table("countries", f.countries.where("country_code <> 'CY'"))
+    assert A.cyprus_fallback(f2, A.cyprus_token(f2).select("source", "source_address_id")).count() == 0
+    assert R.cyprus_jurisdiction_edges(f2).count() == 0
