@@ -1,0 +1,2 @@
+-- uses: address_tiers_intended
+SELECT * FROM addresses

@@ -1,0 +1,2 @@
+-- uses: address_tiers_scoped
+SELECT * FROM addresses

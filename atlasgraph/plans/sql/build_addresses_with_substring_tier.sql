@@ -1,0 +1,2 @@
+-- uses: address_tiers_with_substring
+SELECT * FROM addresses

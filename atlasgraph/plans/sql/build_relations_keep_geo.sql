@@ -1,0 +1,26 @@
+-- uses: relation_edges
+-- As build_relations, but the register's delete spares its address-to-city and
+-- address-to-country edges.
+WITH keep_geo_rows AS (
+  SELECT * FROM (
+    SELECT * FROM (
+      SELECT * FROM icij_edges WHERE rel_type IS DISTINCT FROM 'city'
+      UNION ALL SELECT * FROM address_city_edges
+    ) WHERE rel_type IS DISTINCT FROM 'country'
+    UNION ALL SELECT * FROM address_country_edges
+    UNION ALL SELECT * FROM entity_jurisdiction_edges
+    UNION ALL SELECT * FROM other_jurisdiction_edges
+  ) WHERE NOT coalesce(source = 'openownership'
+                       AND NOT coalesce(rel_type IN ('city', 'country') AND rel_source_type = 'address', false),
+                       false)
+  UNION ALL SELECT * FROM oo_ownership_edges
+  UNION ALL SELECT * FROM oo_address_edges
+  UNION ALL SELECT * FROM oo_jurisdiction_edges
+  UNION ALL SELECT * FROM cyprus_officer_edges
+  UNION ALL SELECT * FROM cyprus_address_edges
+  UNION ALL SELECT * FROM cyprus_jurisdiction_edges
+)
+SELECT row_number() OVER (ORDER BY rel_source_id NULLS FIRST, rel_target_id NULLS FIRST,
+         rel_type NULLS FIRST, source NULLS FIRST, source_rel_source_id NULLS FIRST,
+         source_rel_target_id NULLS FIRST, rel_source_type NULLS FIRST, rel_target_type NULLS FIRST) AS rel_id, *
+FROM keep_geo_rows

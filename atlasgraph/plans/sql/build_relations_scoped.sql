@@ -1,0 +1,60 @@
+-- uses: relation_edges
+-- As build_relations, but register and registry edges look up nodes and
+-- addresses only within their own feed.
+WITH oo_address_scoped AS (
+  SELECT n.node_id AS rel_source_id, a.address_id AS rel_target_id, 'address' AS rel_type,
+         'openownership' AS source, n.source_node_id AS source_rel_source_id,
+         a.source_address_id AS source_rel_target_id, n.node_type AS rel_source_type,
+         'address' AS rel_target_type
+  FROM oo_nodes n JOIN addresses a ON n.source_node_id = a.source_address_id AND a.source = 'openownership'
+),
+cy_nodes AS (SELECT * FROM nodes WHERE source = 'cyprus'),
+cy_officer_scoped AS (
+  SELECT en.node_id AS rel_source_id, pr.node_id AS rel_target_id, 'owner/control' AS rel_type,
+         'cyprus' AS source, r.registration_no AS source_rel_source_id, r.person_id AS source_rel_target_id,
+         en.node_type AS rel_source_type, pr.node_type AS rel_target_type
+  FROM cyprus_registry r
+  JOIN cy_nodes en ON en.source_node_id = r.registration_no AND en.node_type = 'entity'
+  JOIN cy_nodes pr ON pr.source_node_id = r.person_id AND pr.node_type = 'officer'
+  WHERE r.record_type = 'official'
+),
+cy_address_scoped AS (
+  SELECT en.node_id AS rel_source_id, a.address_id AS rel_target_id, 'address' AS rel_type,
+         'cyprus' AS source, r.registration_no AS source_rel_source_id,
+         r.address_seq_no AS source_rel_target_id, en.node_type AS rel_source_type,
+         'address' AS rel_target_type
+  FROM cyprus_registry r
+  JOIN cy_nodes en ON en.source_node_id = r.registration_no AND en.node_type = 'entity'
+  JOIN addresses a ON a.source_address_id = r.address_seq_no AND a.source = 'cyprus'
+  WHERE r.record_type = 'organisation'
+),
+cy_jurisdiction_scoped AS (
+  SELECT en.node_id AS rel_source_id, k.country_id AS rel_target_id, 'jurisdiction' AS rel_type,
+         'cyprus' AS source, r.registration_no AS source_rel_source_id, k.country_id AS source_rel_target_id,
+         en.node_type AS rel_source_type, 'country' AS rel_target_type
+  FROM cyprus_registry r
+  JOIN cy_nodes en ON en.source_node_id = r.registration_no AND en.node_type = 'entity'
+  JOIN countries k ON k.country_code = 'CY'
+  WHERE r.record_type = 'organisation'
+),
+scoped_rows AS (
+  SELECT * FROM (
+    SELECT * FROM (
+      SELECT * FROM icij_edges WHERE rel_type IS DISTINCT FROM 'city'
+      UNION ALL SELECT * FROM address_city_edges
+    ) WHERE rel_type IS DISTINCT FROM 'country'
+    UNION ALL SELECT * FROM address_country_edges
+    UNION ALL SELECT * FROM entity_jurisdiction_edges
+    UNION ALL SELECT * FROM other_jurisdiction_edges
+  ) WHERE source IS DISTINCT FROM 'openownership'
+  UNION ALL SELECT * FROM oo_ownership_edges
+  UNION ALL SELECT * FROM oo_address_scoped
+  UNION ALL SELECT * FROM oo_jurisdiction_edges
+  UNION ALL SELECT * FROM cy_officer_scoped
+  UNION ALL SELECT * FROM cy_address_scoped
+  UNION ALL SELECT * FROM cy_jurisdiction_scoped
+)
+SELECT row_number() OVER (ORDER BY rel_source_id NULLS FIRST, rel_target_id NULLS FIRST,
+         rel_type NULLS FIRST, source NULLS FIRST, source_rel_source_id NULLS FIRST,
+         source_rel_target_id NULLS FIRST, rel_source_type NULLS FIRST, rel_target_type NULLS FIRST) AS rel_id, *
+FROM scoped_rows
