@@ -124,6 +124,10 @@ def build_addresses_with_substring_tier(spark, location):
     return _addresses(_feeds(spark, location), A.WITH_SUBSTRING_TIER)
 
 
+def tier_breakdown(spark, location):
+    return A.tier_breakdown(_feeds(spark, location))
+
+
 def count_addresses_by_source(spark, location):
     return A.count_by_source(build_addresses(spark, location))
 

@@ -347,6 +347,29 @@ def build_addresses(feeds: Feeds, opts: AddressOptions = EXACT,
     return assign_ids(resolve_all(feeds, opts, stage), "address_id", order=TIER_COLUMNS)
 
 
+def tier_names(opts: AddressOptions = EXACT) -> list[str]:
+    """Names of the tiers ``resolve_all`` runs, in order."""
+    register = ["oo_token"] + (["oo_token_substring"] if opts.register_substring_tier else []) \
+        + ["oo_first_word", "oo_fallback"]
+    return ["icij_substring", "icij_token", "icij_fallback", *register,
+            "cyprus_token", "cyprus_substring", "cyprus_fallback"]
+
+
+def tier_breakdown(feeds: Feeds, opts: AddressOptions = EXACT,
+                   stage: Stage = materialize) -> DataFrame:
+    """Rows per tier and source of one build, with how many got a city and a
+    country: which tier resolves what share of each feed."""
+    leaks = resolve_leaks(feeds, opts, stage)
+    register = resolve_register(feeds, union_all([_keys(t) for t in leaks]), opts, stage)
+    registry = resolve_registry(feeds, opts, stage)
+    tagged = [df.select(F.lit(i + 1).alias("tier_order"), F.lit(name).alias("tier"), "source",
+                        "city_id", "country_id")
+              for i, (name, df) in enumerate(zip(tier_names(opts), leaks + register + registry))]
+    return union_all(tagged).groupBy("tier_order", "tier", "source").agg(
+        F.count(F.lit(1)).alias("n"), F.count("city_id").alias("n_city"),
+        F.count("country_id").alias("n_country"))
+
+
 def count_by_source(addresses: DataFrame) -> DataFrame:
     """Rows per source; a NULL source is its own group."""
     return addresses.groupBy("source").agg(F.count(F.lit(1)).alias("n"))

@@ -1,0 +1,14 @@
+-- uses: address_tiers
+SELECT tier_order, tier, source, count(*) AS n, count(city_id) AS n_city, count(country_id) AS n_country
+FROM (
+  SELECT 1 AS tier_order, 'icij_substring' AS tier, source, city_id, country_id FROM icij_substring_tier
+  UNION ALL SELECT 2, 'icij_token', source, city_id, country_id FROM icij_token_tier
+  UNION ALL SELECT 3, 'icij_fallback', source, city_id, country_id FROM icij_fallback_tier
+  UNION ALL SELECT 4, 'oo_token', source, city_id, country_id FROM oo_token_tier
+  UNION ALL SELECT 5, 'oo_first_word', source, city_id, country_id FROM oo_first_word_tier
+  UNION ALL SELECT 6, 'oo_fallback', source, city_id, country_id FROM oo_fallback_tier
+  UNION ALL SELECT 7, 'cyprus_token', source, city_id, country_id FROM cyprus_token_tier
+  UNION ALL SELECT 8, 'cyprus_substring', source, city_id, country_id FROM cyprus_substring_tier
+  UNION ALL SELECT 9, 'cyprus_fallback', source, city_id, country_id FROM cyprus_fallback_tier
+)
+GROUP BY ALL
