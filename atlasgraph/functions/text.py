@@ -166,13 +166,3 @@ def text_grams(text, lengths) -> Column:
     if not parts:
         return F.array().cast("array<string>")
     return F.array_distinct(parts[0] if len(parts) == 1 else F.concat(*parts))
-
-
-def contains_name(text, name, pattern) -> Column:
-    """True when ``text`` contains the gazetteer ``name`` by LIKE rules.
-
-    ``pattern`` is the precomputed ``like_pattern(name)``, used only for
-    names that hold wildcards; the others use a plain substring test.
-    """
-    t, n = _c(text), _c(name)
-    return F.when(has_wildcard(n), F.call_function("like", t, _c(pattern))).otherwise(t.contains(n))

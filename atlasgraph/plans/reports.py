@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atlasgraph.functions.text import address_parts, normalize_rel_type, split_parts, words_to_commas
-from atlasgraph.schemas import INPUTS, NON_LEAK_SOURCES, REGISTER_SOURCE, REGISTRY_SOURCE
+from atlasgraph.functions.text import address_parts, normalize_rel_type, words_to_commas
+from atlasgraph.schemas import INPUTS, REGISTER_SOURCE, REGISTRY_SOURCE
 from atlasgraph.sources.tables import Feeds, bounded_broadcast
 
 
@@ -32,11 +32,6 @@ def split_address_words(feeds: Feeds, plain: bool = False) -> DataFrame:
         F.explode(address_parts(words_to_commas("address"), plain)).alias("part"))
 
 
-def raw_split(text_col: str) -> F.Column:
-    """Untrimmed parts, exposed for callers that trim differently."""
-    return split_parts(text_col)
-
-
 def normalize_rel_types(feeds: Feeds) -> DataFrame:
     """Each distinct raw leaked label with its warehouse label and row count."""
     return (feeds.icij_relationships.groupBy("rel_type").agg(F.count(F.lit(1)).alias("n"))
@@ -291,6 +286,3 @@ def heavy_end_ids(feeds: Feeds, share: float = 0.01, sample_rows: int = 200_000,
     return exact.where(F.col("c") >= F.lit(share * 0.75 * n)).select(
         "node_id_end", F.col("c").cast("double").alias("est_rows"))
 
-
-def leak_only(df: DataFrame, col: str = "source") -> DataFrame:
-    return df.where(F.col(col).isNotNull() & ~F.col(col).isin(*NON_LEAK_SOURCES))

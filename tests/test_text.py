@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from atlasgraph.functions.text import (
     address_parts, compose_address, first_word, like_pattern, normalize_rel_type, ownership_label,
