@@ -19,6 +19,7 @@ from atlasgraph.functions.text import OWNER_CONTROL, normalize_rel_type, ownersh
 from atlasgraph.operators.checks import LoadCheckError, length_violations, require_unique
 from atlasgraph.operators.ids import assign_ids
 from atlasgraph.operators.matching import attach_rows, contains_join
+from atlasgraph.operators.skew import flag_hot, hot_keys, split_lookup_join
 from atlasgraph.operators.stages import materialize
 from atlasgraph.schemas import (
     EDGE_COLUMNS,
@@ -98,19 +99,31 @@ def _end(lookup: DataFrame, tag: str) -> DataFrame:
                          F.col("node_type").alias(f"{tag}_type"))
 
 
-def map_leak_relationships(rels: DataFrame, lookup: DataFrame) -> DataFrame:
+def map_leak_relationships(rels: DataFrame, lookup: DataFrame, split_hot: bool = False) -> DataFrame:
     """Map leaked relationship rows to edges through a checked lookup.
 
     Both ends are left joins on (leak, feed id), so every row gives one edge
     and an unknown end keeps its feed id with NULL id and type. ``rels`` may
-    be a streaming DataFrame (the lookup is then the static side).
+    be a streaming DataFrame (the lookup is then the static side). With
+    ``split_hot``, end ids that carry a large share of the rows (such as a
+    mass-registration address) are joined by broadcast rather than through
+    one shuffle task.
     """
     s, t = _end(lookup, "s"), _end(lookup, "t")
-    joined = (rels
-              .join(s, (rels["sourceid"] == s["s_source"]) & (rels["node_id_start"] == s["s_feed_id"]),
-                    "left")
-              .join(t, (rels["sourceid"] == t["t_source"]) & (rels["node_id_end"] == t["t_feed_id"]),
-                    "left"))
+    if split_hot:
+        start, end = ["sourceid", "node_id_start"], ["sourceid", "node_id_end"]
+        hot_start, hot_end = hot_keys(rels, start), hot_keys(rels, end)
+        flagged = flag_hot(flag_hot(rels, hot_start, start, "_hot_start"), hot_end, end, "_hot_end")
+        joined = split_lookup_join(flagged, s, [("sourceid", "s_source"), ("node_id_start", "s_feed_id")],
+                                   hot_start, "_hot_start")
+        joined = split_lookup_join(joined, t, [("sourceid", "t_source"), ("node_id_end", "t_feed_id")],
+                                   hot_end, "_hot_end")
+    else:
+        joined = (rels
+                  .join(s, (rels["sourceid"] == s["s_source"]) & (rels["node_id_start"] == s["s_feed_id"]),
+                        "left")
+                  .join(t, (rels["sourceid"] == t["t_source"]) & (rels["node_id_end"] == t["t_feed_id"]),
+                        "left"))
     return edge_frame(joined, F.col("s_node"), F.col("t_node"), normalize_rel_type("rel_type"),
                       F.col("sourceid"), F.col("node_id_start"), F.col("node_id_end"),
                       F.col("s_type"), F.col("t_type"))
@@ -131,7 +144,7 @@ def icij_edges(feeds: Feeds, addresses: DataFrame, check: bool = True) -> DataFr
     """
     lookup = checked_lookup(feeds, addresses) if check else node_lookup(feeds.nodes, addresses)
     rels = feeds.icij_relationships.select("node_id_start", "node_id_end", "rel_type", "sourceid")
-    return map_leak_relationships(rels, lookup)
+    return map_leak_relationships(rels, lookup, split_hot=True)
 
 
 def address_city_edges(feeds: Feeds, addresses: DataFrame) -> DataFrame:
