@@ -19,17 +19,19 @@ from pyspark.sql import functions as F
 from atlasgraph.sources.tables import bounded_broadcast
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], share: float = 0.001,
-             sample_rows: int = 200_000, seed: int = 17) -> DataFrame | None:
-    """Key values holding about ``share`` of ``df``'s rows or more, as a small
-    DataFrame (None when there are none). Found from a Bernoulli sample of
-    about ``sample_rows`` rows; with fewer rows than that, counted exactly."""
-    n = df.count()
+def hot_keys(df: DataFrame, keys: Sequence[str], share: float = 0.001, min_rows: int = 10_000,
+             sample_rows: int = 200_000, seed: int = 17, n: int | None = None) -> DataFrame | None:
+    """Key values holding about ``share`` of ``df``'s rows and at least about
+    ``min_rows`` rows, as a small DataFrame (None when there are none): keys
+    big enough to overload one task. Found from a Bernoulli sample of about
+    ``sample_rows`` rows; with fewer rows than that, counted exactly. ``n``
+    is ``df``'s row count when already known."""
+    n = df.count() if n is None else n
     if n == 0:
         return None
     fraction = min(1.0, sample_rows / n)
     sampled = df.sample(False, fraction, seed) if fraction < 1.0 else df
-    floor = max(2.0, share / 2 * n * fraction)
+    floor = max(2.0, max(share * n, min_rows) / 2 * fraction)
     limit = int(2 / share) + 1
     found = (sampled.where(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
              .groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
@@ -85,3 +87,20 @@ def split_lookup_join(df: DataFrame, lookup: DataFrame, pairs: Sequence[tuple[st
     cold_part = df.where(~F.col(flag))
     return (hot_part.join(hot_lookup, cond(hot_part, hot_lookup, lookup_names), how)
             .unionByName(cold_part.join(lookup, cond(cold_part, lookup, lookup_names), how)))
+
+
+def skew_safe_join(df: DataFrame, other: DataFrame, pairs: Sequence[tuple[str, str]],
+                   how: str = "inner", share: float = 0.001, min_rows: int = 10_000) -> DataFrame:
+    """``df`` joined to ``other`` on ``pairs``, with any key of ``df`` that
+    holds about ``share`` of its rows or more joined by broadcast (see
+    ``split_lookup_join``); a plain join when no key is that hot."""
+    keys = [a for a, _ in pairs]
+    hot = hot_keys(df, keys, share, min_rows)
+    if hot is None:
+        cond = None
+        for a, b in pairs:
+            eq = df[a] == other[b]
+            cond = eq if cond is None else cond & eq
+        return df.join(other, cond, how)
+    flagged = flag_hot(df, hot, keys, "_hot_key")
+    return split_lookup_join(flagged, other, pairs, hot, "_hot_key", how).drop("_hot_key")

@@ -19,7 +19,7 @@ from atlasgraph.functions.text import OWNER_CONTROL, normalize_rel_type, ownersh
 from atlasgraph.operators.checks import LoadCheckError, length_violations, require_unique
 from atlasgraph.operators.ids import assign_ids
 from atlasgraph.operators.matching import attach_rows, contains_join
-from atlasgraph.operators.skew import flag_hot, hot_keys, split_lookup_join
+from atlasgraph.operators.skew import flag_hot, hot_keys, skew_safe_join, split_lookup_join
 from atlasgraph.operators.stages import materialize
 from atlasgraph.schemas import (
     EDGE_COLUMNS,
@@ -112,7 +112,8 @@ def map_leak_relationships(rels: DataFrame, lookup: DataFrame, split_hot: bool =
     s, t = _end(lookup, "s"), _end(lookup, "t")
     if split_hot:
         start, end = ["sourceid", "node_id_start"], ["sourceid", "node_id_end"]
-        hot_start, hot_end = hot_keys(rels, start), hot_keys(rels, end)
+        n = rels.count()
+        hot_start, hot_end = hot_keys(rels, start, n=n), hot_keys(rels, end, n=n)
         flagged = flag_hot(flag_hot(rels, hot_start, start, "_hot_start"), hot_end, end, "_hot_end")
         joined = split_lookup_join(flagged, s, [("sourceid", "s_source"), ("node_id_start", "s_feed_id")],
                                    hot_start, "_hot_start")
@@ -201,8 +202,9 @@ def oo_ownership_edges(feeds: Feeds) -> DataFrame:
     types differ, else ``other``. Both ends must be register nodes."""
     rels = feeds.openownership_relationships.select("subject_statement_id", "interest_statement_id")
     s, i = _register_nodes(feeds, "s"), _register_nodes(feeds, "i")
-    j = (rels.join(s, rels["subject_statement_id"] == s["s_feed"])
-         .join(i, rels["interest_statement_id"] == i["i_feed"]))
+    # A party with many holdings is a hot interest id.
+    j = skew_safe_join(rels.join(s, rels["subject_statement_id"] == s["s_feed"]), i,
+                       [("interest_statement_id", "i_feed")])
     return edge_frame(j, F.col("s_node"), F.col("i_node"), ownership_label("s_type", "i_type"),
                       REGISTER_SOURCE, F.col("subject_statement_id"), F.col("interest_statement_id"),
                       F.col("s_type"), F.col("i_type"))
@@ -254,8 +256,8 @@ def cyprus_officer_edges(feeds: Feeds, opts: RelationOptions = EXACT) -> DataFra
     (of any source unless scoped)."""
     recs = _registry_records(feeds, "official")
     e, p = _typed_nodes(feeds, "entity", "e", opts), _typed_nodes(feeds, "officer", "p", opts)
-    j = (recs.join(e, recs["registration_no"] == e["e_feed"])
-         .join(p, recs["person_id"] == p["p_feed"]))
+    # A person on many boards is a hot person id.
+    j = skew_safe_join(recs.join(e, recs["registration_no"] == e["e_feed"]), p, [("person_id", "p_feed")])
     return edge_frame(j, F.col("e_node"), F.col("p_node"), OWNER_CONTROL, REGISTRY_SOURCE,
                       F.col("registration_no"), F.col("person_id"), "entity", "officer")
 

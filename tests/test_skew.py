@@ -12,7 +12,7 @@ def test_split_lookup_join_equals_plain_join(spark, how):
     big = spark.createDataFrame(rows, "rid int, src string, k int")
     lookup = spark.createDataFrame([("a", k, k * 10) for k in range(0, 40)] + [("b", 7, -1)],
                                    "l_src string, l_k int, value int")
-    hot = hot_keys(big, ["src", "k"], share=0.05)
+    hot = hot_keys(big, ["src", "k"], share=0.05, min_rows=1)
     assert hot is not None and [tuple(r) for r in hot.collect()] == [("a", 7)]
     flagged = flag_hot(big, hot, ["src", "k"], "_hot")
     got = split_lookup_join(flagged, lookup, [("src", "l_src"), ("k", "l_k")], hot, "_hot", how)
@@ -25,3 +25,15 @@ def test_split_lookup_join_equals_plain_join(spark, how):
 def test_no_hot_keys_on_even_data(spark):
     big = spark.createDataFrame([(i, i) for i in range(5000)], "rid int, k int")
     assert hot_keys(big, ["k"], share=0.01) is None
+
+
+def test_skew_safe_join_splits_only_big_keys(spark):
+    from atlasgraph.operators.skew import skew_safe_join
+    rows = [(i, 7 if i % 3 == 0 else i % 50) for i in range(900)]
+    big = spark.createDataFrame(rows, "rid int, k int")
+    lookup = spark.createDataFrame([(k, k * 10) for k in range(50)], "l_k int, value int")
+    want = sorted(tuple(r) for r in big.join(lookup, big["k"] == lookup["l_k"]).collect())
+    for min_rows in (1, 10_000):
+        got = skew_safe_join(big, lookup, [("k", "l_k")], share=0.05, min_rows=min_rows)
+        assert sorted(tuple(r) for r in got.select("rid", "k", "l_k", "value").collect()) == want
+    assert hot_keys(big, ["k"], share=0.05, min_rows=10_000) is None
