@@ -1,0 +1,18 @@
+-- uses: address_tiers
+-- The stored address table with the register's rows rebuilt from the same
+-- inputs: other feeds keep their rows and ids, rebuilt rows are numbered after
+-- the largest kept id in column order.
+WITH kept AS (
+  SELECT * FROM addresses WHERE source IS DISTINCT FROM 'openownership'
+),
+fresh AS (
+  SELECT * FROM oo_token_tier UNION ALL SELECT * FROM oo_first_word_tier
+  UNION ALL SELECT * FROM oo_fallback_tier
+)
+SELECT * FROM kept
+UNION ALL
+SELECT (SELECT coalesce(max(address_id), 0) FROM kept)
+       + row_number() OVER (ORDER BY address NULLS FIRST, source NULLS FIRST, source_address_id NULLS FIRST,
+           city_id NULLS FIRST, city NULLS FIRST, country_id NULLS FIRST, country_code NULLS FIRST,
+           country_code3 NULLS FIRST, country_name NULLS FIRST) AS address_id, *
+FROM fresh
