@@ -26,20 +26,20 @@ def _both_ways(e: DataFrame) -> DataFrame:
         e.select(F.col("hi").alias("u"), F.col("lo").alias("v")))
 
 
-def connected_components(edges: DataFrame, a: str = "a", b: str = "b",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Label each vertex of an undirected edge list with the smallest vertex
     of its connected component.
 
     Alternates the large-star and small-star steps of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (SoCC 2014), until every
-    edge joins a vertex to its component's smallest vertex. Returns
-    ``(vertex, component)`` for every vertex that appears in ``edges``.
+    "Connected Components in MapReduce and Beyond" (SoCC 2014), until the
+    edges are stars: every vertex but a star's centre has one edge, which
+    leads to its component's smallest vertex. Returns ``(vertex, component)``
+    for every vertex that appears in ``edges``.
     """
     vertices = edges.select(F.col(a).alias("vertex")).unionByName(
         edges.select(F.col(b).alias("vertex"))).distinct()
     e = materialize(_canonical(edges, a, b), "cc_edges")
-    for _ in range(max_rounds):
+    while not _are_stars(e):
         # Large star: link every larger neighbour of u to u's smallest neighbour.
         n = _both_ways(e)
         low = n.groupBy("u").agg(F.min("v").alias("m"))
@@ -47,23 +47,24 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b",
                  .select(F.col("v").alias("x"), F.least("u", "m").alias("y")))
         e = materialize(_canonical(large, "x", "y"), "cc_large")
         # Small star: link u and its smaller neighbours to the smallest of them.
-        n = _both_ways(e).where(F.col("v") < F.col("u"))
-        low = n.groupBy("u").agg(F.min("v").alias("m"))
-        small = n.join(low, "u").select(F.col("v").alias("x"), F.col("m").alias("y")).unionByName(
+        low = e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
+        small = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).join(low, "u").select(
+            F.col("v").alias("x"), F.col("m").alias("y")).unionByName(
             low.select(F.col("u").alias("x"), F.col("m").alias("y")))
         e = materialize(_canonical(small, "x", "y"), "cc_small")
-        # Done when every edge hangs off a root (a vertex with no smaller neighbour).
-        not_root = e.select(F.col("hi").alias("r"))
-        pending = e.join(not_root, e["lo"] == not_root["r"], "left_semi")
-        if pending.isEmpty():
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    root = e.groupBy(F.col("hi").alias("vertex")).agg(F.min("lo").alias("component"))
+    root = e.select(F.col("hi").alias("vertex"), F.col("lo").alias("component"))
     return (vertices.join(root, "vertex", "left")
             .select("vertex", F.coalesce("component", "vertex").alias("component")))
 
 
+def _are_stars(e: DataFrame) -> bool:
+    """Whether each vertex with a smaller neighbour has that one edge only."""
+    ends = e.select(F.col("hi").alias("v"), F.lit(1).alias("up")).unionByName(
+        e.select(F.col("lo").alias("v"), F.lit(0).alias("up")))
+    return ends.groupBy("v").agg(F.sum("up").alias("up"), F.count("*").alias("all")).where(
+        "up > 0 and all > 1").isEmpty()
+
+
 def reachable_sinks(edges: DataFrame, src: str = "src", dst: str = "dst",
                     max_rounds: int = 10_000) -> DataFrame:
     """For each vertex with an outgoing edge, every vertex without one that
