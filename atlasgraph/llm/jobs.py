@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlasgraph.llm.language import fit_language, identify_language
+from atlasgraph.llm.near_duplicates import Similarity, near_duplicate_groups
 from atlasgraph.llm.quality import fit_quality, score_quality
 from atlasgraph.llm.substring_dedup import remove_repeated_passages
 from atlasgraph.llm.tables import read_table
@@ -55,3 +56,8 @@ def quality_scores(spark: SparkSession, location: str) -> DataFrame:
     return score_quality(docs, model).select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), score.alias("score"),
         (score >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles."""
+    return near_duplicate_groups(read_table(spark, location, "documents"), near=Similarity(3, 85))
