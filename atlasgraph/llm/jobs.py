@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atlasgraph.llm.embedding_join import near_vectors
 from atlasgraph.llm.language import fit_language, identify_language
 from atlasgraph.llm.near_duplicates import Similarity, near_duplicate_groups
 from atlasgraph.llm.quality import fit_quality, score_quality
+from atlasgraph.llm.sharding import assign_shards
 from atlasgraph.llm.substring_dedup import remove_repeated_passages
 from atlasgraph.llm.tables import read_table
 
@@ -61,3 +63,13 @@ def quality_scores(spark: SparkSession, location: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicate_groups(read_table(spark, location, "documents"), near=Similarity(3, 85))
+
+
+def near_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.98 or more."""
+    return near_vectors(read_table(spark, location, "embeddings"), least_cosine=0.98)
+
+
+def shard_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The shard of every document, with at most 64 MB of text in each shard."""
+    return assign_shards(read_table(spark, location, "documents"), max_bytes=64 << 20)

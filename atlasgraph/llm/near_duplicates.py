@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atlasgraph.llm.tables import shuffle_partitions
+from atlasgraph.llm.tables import shuffle_partitions, smallest_ids
 from atlasgraph.llm.words import chunks, mix, split_words, window_hashes
 from atlasgraph.operators.graph import connected_components
 from atlasgraph.operators.stages import materialize
@@ -140,10 +140,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         sketches.where("id is not null and node is not null").groupBy("node")
         .agg(F.min("id").alias("first_id"), F.first("sig").alias("sig")), "classes")
     groups = _linked_classes(classes, texts, near)
-    smallest = groups.join(classes.select("node", "first_id"), "node").groupBy("component").agg(
-        F.min("first_id").alias("least"))
-    of_class = classes.select("node", "first_id").join(groups, "node", "left").join(
-        smallest, "component", "left").select("node", F.coalesce("least", "first_id").alias("component_id"))
+    of_class = smallest_ids(classes, groups)
     own = F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id"))
     return (sketches.select("id", "n", "node").join(of_class, "node", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),

@@ -28,3 +28,15 @@ def group_of(col: Column, groups: int) -> Column:
 def needs_storage(spark: SparkSession) -> None:
     """Fail early, with a clear message, where no shared folder is set."""
     checkpoint_root(spark)
+
+
+def smallest_ids(classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """``node`` and ``component_id`` of every class of equal rows.
+
+    ``classes`` has ``node`` and ``first_id``, the smallest id of the class;
+    ``groups`` has ``node`` and ``component`` for classes linked with others.
+    """
+    least = groups.join(classes.select("node", "first_id"), "node").groupBy("component").agg(
+        F.min("first_id").alias("least"))
+    return (classes.select("node", "first_id").join(groups, "node", "left").join(least, "component", "left")
+            .select("node", F.coalesce("least", "first_id").alias("component_id")))
