@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atlasgraph.llm.decontamination import find_contamination
 from atlasgraph.llm.embedding_join import near_vectors
 from atlasgraph.llm.language import fit_language, identify_language
+from atlasgraph.llm.line_dedup import remove_boilerplate_lines
 from atlasgraph.llm.near_duplicates import Similarity, near_duplicate_groups
 from atlasgraph.llm.quality import fit_quality, score_quality
 from atlasgraph.llm.sharding import assign_shards
@@ -73,3 +75,13 @@ def near_embeddings(spark: SparkSession, location: str) -> DataFrame:
 def shard_documents(spark: SparkSession, location: str) -> DataFrame:
     """The shard of every document, with at most 64 MB of text in each shard."""
     return assign_shards(read_table(spark, location, "documents"), max_bytes=64 << 20)
+
+
+def line_dedup(spark: SparkSession, location: str) -> DataFrame:
+    """All documents without lines that five sources or more share."""
+    return remove_boilerplate_lines(read_table(spark, location, "documents"), min_sites=5)
+
+
+def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that it holds."""
+    return find_contamination(read_table(spark, location, "documents"), read_table(spark, location, "benchmark"))
