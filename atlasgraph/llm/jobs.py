@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from atlasgraph.llm.decontamination import find_contamination
 from atlasgraph.llm.embedding_join import near_vectors
+from atlasgraph.llm.html_text import extract_text
 from atlasgraph.llm.language import fit_language, identify_language
 from atlasgraph.llm.line_dedup import remove_boilerplate_lines
 from atlasgraph.llm.near_duplicates import Similarity, near_duplicate_groups
-from atlasgraph.llm.quality import fit_quality, score_quality
+from atlasgraph.llm.packing import pack_documents
+from atlasgraph.llm.quality import fit_quality, quality_scorer
 from atlasgraph.llm.sharding import assign_shards
 from atlasgraph.llm.substring_dedup import remove_repeated_passages
 from atlasgraph.llm.tables import read_table
@@ -56,10 +58,9 @@ def quality_scores(spark: SparkSession, location: str) -> DataFrame:
     out of the fitting, so its accuracy can be measured there."""
     docs = read_table(spark, location, "documents")
     model = fit_quality(labelled_documents(docs, read_table(spark, location, "labels"), 6000))
-    score = F.col("quality_score")
-    return score_quality(docs, model).select(
-        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), score.alias("score"),
-        (score >= 0.5).cast("int").alias("predicted"))
+    scored = docs.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"),
+                         quality_scorer(spark, model)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
@@ -85,3 +86,13 @@ def line_dedup(spark: SparkSession, location: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds."""
     return find_contamination(read_table(spark, location, "documents"), read_table(spark, location, "benchmark"))
+
+
+def pack_sequences(spark: SparkSession, location: str) -> DataFrame:
+    """The place of every document in training sequences of 2048 tokens."""
+    return pack_documents(read_table(spark, location, "documents"), capacity=2048)
+
+
+def page_texts(spark: SparkSession, location: str) -> DataFrame:
+    """The visible text of every web page."""
+    return extract_text(read_table(spark, location, "pages"))

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlasgraph.llm.ngrams import text_ngrams
@@ -145,24 +145,21 @@ def _logistic(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``quality_score`` (0 to 1, higher: better) of each row.
+def quality_scorer(spark: SparkSession, model: QualityModel):
+    """A function of a text column that gives its score, 0 to 1, higher: better.
 
     Whole texts are scored. Null and empty texts have no n-grams and get the
-    score of the model's bias. Repeated rows get equal scores.
+    score of the model's bias. Equal texts get equal scores.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-
-    def score(batches):
-        m = shared.value
-        for batch in batches:
-            out = [np.zeros(0)]
-            for n, owner, value in _indicators(batch["text"], m.size, m.bits):
-                total = np.bincount(owner, m.weights[value], n) + m.weights[-1]
-                margin = _margin(total, np.bincount(owner, minlength=n) + 1)
-                out.append(1 / (1 + np.exp(-np.clip(m.slope * margin + m.offset, -500, 500))))
-            yield pa.record_batch({"id": batch["id"], "quality_score": np.concatenate(out)})
-
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(score, f"id {kind}, quality_score double").withColumnRenamed("id", id_col)
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        m, out = shared.value, [np.zeros(0)]
+        for n, owner, value in _indicators(texts, m.size, m.bits):
+            total = np.bincount(owner, m.weights[value], n) + m.weights[-1]
+            margin = _margin(total, np.bincount(owner, minlength=n) + 1)
+            out.append(1 / (1 + np.exp(-np.clip(m.slope * margin + m.offset, -500, 500))))
+        return pa.array(np.concatenate(out))
+
+    return score
