@@ -114,12 +114,12 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     ``unsure_below``). Null texts and texts without a letter get "und" with
     score 0, as does every text if the model knows no language.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("letters"))
 
     def predict(batches):
-        m = shared.value
+        m = LanguageModel(**shared.value)
         for batch in batches:
             best, score = [np.zeros(0, np.int64)], [np.zeros(0)]
             for x in _rates(batch["text"], m.size, m.bits):

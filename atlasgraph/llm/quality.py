@@ -151,11 +151,11 @@ def quality_scorer(spark: SparkSession, model: QualityModel):
     Whole texts are scored. Null and empty texts have no n-grams and get the
     score of the model's bias. Equal texts get equal scores.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        m, out = shared.value, [np.zeros(0)]
+        m, out = QualityModel(**shared.value), [np.zeros(0)]
         for n, owner, value in _indicators(texts, m.size, m.bits):
             total = np.bincount(owner, m.weights[value], n) + m.weights[-1]
             margin = _margin(total, np.bincount(owner, minlength=n) + 1)
