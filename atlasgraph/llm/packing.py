@@ -16,10 +16,11 @@ documents of that length. Texts are read once and never shuffled.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 import zlib
 from collections import defaultdict
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -32,62 +33,29 @@ from atlasgraph.operators.stages import materialize
 
 END = 0  # the token that follows every document
 
-# A word with the one blank before it, or blanks that no word follows. The
-# byte-level vocabulary never joins letters across these cuts, so each such
-# unit has the same tokens wherever it stands, and is looked up only once.
-_BLANK = r"\t-\r \x85\xa0  -     　"
-_UNITS = re.compile(f"[{_BLANK}]?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])")
-_REMEMBERED = 250_000  # units that a task keeps at a time
-
-
-class Encoder:
-    """Token ids of whole texts by a tokenizer with a byte-level vocabulary."""
-
-    def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.ids, self.ends, self.used = np.zeros(1 << 20, np.uint32), np.zeros(1 << 18, np.int64), 0
-
-    def _learn(self, units: list[str]) -> None:
-        for encoded in self.tokenizer.encode_batch_fast(units, add_special_tokens=False):
-            ids, n = encoded.ids, len(self.number)
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            if n + 2 > len(self.ends):
-                self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-            self.ids[self.used: self.used + len(ids)] = ids
-            self.used += len(ids)
-            self.ends[n + 1] = self.used
-            self.number[units[n - self.before]] = n
-
-    def encode(self, text: str) -> np.ndarray:
-        if len(self.number) > _REMEMBERED:
-            self._forget()
-        units = _UNITS.findall(text)
-        new = [u for u in dict.fromkeys(units) if u not in self.number]
-        if new:
-            self.before = len(self.number)
-            self._learn(new)
-        which = np.fromiter(map(self.number.__getitem__, units), np.int64, len(units))
-        start, size = self.ends[which], self.ends[which + 1] - self.ends[which]
-        before = np.cumsum(size) - size
-        return self.ids[np.arange(int(size.sum())) + np.repeat(start - before, size)]
-
-
-def tokenizer_json(path: str | None = None) -> str:
-    """The content of a tokenizer file; by default byte_bpe_50k.json in the
-    folder that TOKENIZER_DIR names."""
-    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text("utf-8")
+# How the byte-level vocabulary parts a text before it merges bytes.
+PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+SPECIAL = "<|endoftext|>"  # one token where a text holds it; its id follows the last rank
+
+
+def read_ranks(path: str | None = None) -> bytes:
+    """A file of merge ranks; by default byte_bpe_50k.tiktoken, the ranks of
+    byte_bpe_50k.json, in the folder that TOKENIZER_DIR names."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes()
+
+
+def encoder(ranks: bytes):
+    """A function from a text to its token ids."""
+    import tiktoken
+
+    merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+    encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges,
+                                 special_tokens={SPECIAL: len(merges)})
+    return partial(encoding.encode_to_numpy, allowed_special={SPECIAL})
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = 2048,
-                   tokenizer_path: str | None = None, with_ids: bool = False) -> DataFrame:
+                   ranks_path: str | None = None, with_ids: bool = False) -> DataFrame:
     """The place of every document in sequences of ``capacity`` tokens.
 
     A document is its text's tokens and an end token; a null text counts as
@@ -101,14 +69,14 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    model = docs.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer_path))
+    model = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def cut(batches):
-        encoder, seen, task = Encoder(model.value), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
+        encode, seen, task = encoder(model.value), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
             rows = defaultdict(list)
             for row, text in enumerate(batch["text"]):
-                ids = np.append(encoder.encode(text.as_py() or ""), np.uint32(END)).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), np.uint32(END)).astype("<u4")
                 first = len(ids) % capacity or capacity
                 edges = [0, *range(first, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
