@@ -163,15 +163,12 @@ def _linked_classes(classes: DataFrame, texts: DataFrame, near: Similarity) -> D
 
     def bands(batches):
         for batch in batches:
-            sig = _matrix(batch["sig"])
-            width = HASHES // rows
-            cut = np.zeros((len(sig), width, 8), np.uint8)
-            cut[:, :, :rows] = sig[:, : width * rows].reshape(len(sig), width, rows)
-            keys = mix(cut.view(np.uint64)[:, :, 0] + np.arange(1, width + 1, dtype=np.uint64) * np.uint64(1 << 60 | 12345))
+            keys = _band_keys(_matrix(batch["sig"]), rows)
+            width = keys.shape[1]
             yield pa.record_batch({
-                "band": keys.ravel().view(np.int64),
+                "band": keys.ravel(),
                 "node": np.repeat(batch["node"].to_numpy(), width),
-                "first_id": batch["first_id"].take(pa.array(np.repeat(np.arange(len(sig)), width)))})
+                "first_id": batch["first_id"].take(pa.array(np.repeat(np.arange(len(keys)), width)))})
 
     id_type = classes.schema["first_id"].dataType.simpleString()
     members = classes.mapInArrow(bands, f"band long, node long, first_id {id_type}")
@@ -195,6 +192,15 @@ def _linked_classes(classes: DataFrame, texts: DataFrame, near: Similarity) -> D
     return connected_components(tested.where("linked")).select(F.col("vertex").alias("node"), "component")
 
 
+def _band_keys(sig: np.ndarray, rows: int) -> np.ndarray:
+    """One key per band of ``rows`` min-hashes."""
+    width = HASHES // rows
+    cut = np.zeros((len(sig), width, 8), np.uint8)
+    cut[:, :, :rows] = sig[:, : width * rows].reshape(len(sig), width, rows)
+    place = np.arange(1, width + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return mix(cut.view(np.uint64)[:, :, 0] + place).view(np.int64)
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), HASHES)
 
@@ -262,7 +268,7 @@ def _between_groups(shared: DataFrame, groups: DataFrame, classes: DataFrame, ne
     all of them, or each class's best one. Pairs stay within the task that
     finds them until they pass."""
     spark = shared.sparkSession
-    least = near.least_matches()
+    least, rows = near.least_matches(), near.band_rows()
     now = shared.select("band", "node", "size").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     open_ = now.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where(
@@ -279,23 +285,27 @@ def _between_groups(shared: DataFrame, groups: DataFrame, classes: DataFrame, ne
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("band", "ascending"), ("i", "ascending"), ("j", "ascending")])
         sig = _matrix(table["sig"].combine_chunks())
+        keys = _band_keys(sig, rows)
         band, i, j, own, component, node = (table[c].to_numpy() for c in ("band", "i", "j", "own", "component", "node"))
         new = np.flatnonzero(np.append(True, (band[1:] != band[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])))
         found = [np.zeros((0, 2), np.int64)]
         for a, b in zip(new, np.append(new[1:], len(band)), strict=True):
-            rows = np.arange(a, b)
-            left, right = (rows, rows) if i[a] == j[a] else (rows[own[a:b] == i[a]], rows[own[a:b] == j[a]])
+            both = np.arange(a, b)
+            left, right = (both, both) if i[a] == j[a] else (both[own[a:b] == i[a]], both[own[a:b] == j[a]])
             for part in np.array_split(left, len(left) // 64 + 1):
                 first = (sig[part, None, :BATCH] == sig[None, right, :BATCH]).sum(2)
                 x, y = np.nonzero((first >= least[0]) & (component[part][:, None] != component[right][None, :]))
                 x, y, matches = _survivors(sig, sig, least, part[x], right[y], first[x, y], 1)
+                # Classes meet in many buckets; the first of them speaks for the pair.
+                alone = (keys[x] == keys[y]).argmax(1) == np.flatnonzero(keys[a] == band[a])[0]
+                x, y, matches = x[alone], y[alone], matches[alone]
                 if best_only and len(x):
                     order = np.lexsort((y, -matches, x))
                     best = order[np.append(True, x[order][1:] != x[order][:-1])]
                     x, y = x[best], y[best]
                 found.append(np.stack([node[x], node[y]], 1))
         pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
-        return pa.table({"a": pairs[:, 1], "b": pairs[:, 0]})
+        return pa.table({"a": pairs[:, 1].copy(), "b": pairs[:, 0].copy()})
 
     pairs = dealt.groupBy("task").applyInArrow(compare, "a long, b long")
     return pairs.distinct()
