@@ -30,6 +30,11 @@ def _feeds(spark: SparkSession, location: str) -> Feeds:
     return Feeds.read(spark, location)
 
 
+def _store(spark: SparkSession, root: str | None) -> WarehouseStore:
+    """The warehouse at ``root``, or a fresh one under the checkpoint folder."""
+    return WarehouseStore(spark, root or scratch_path(spark, "warehouse"))
+
+
 def _keys(df: DataFrame) -> DataFrame:
     return df.select("source", "source_address_id")
 
@@ -38,10 +43,6 @@ def _addresses(feeds: Feeds, opts: A.AddressOptions = A.EXACT) -> DataFrame:
     return A.build_addresses(feeds, opts)
 
 
-def _relations(feeds: Feeds, opts: R.RelationOptions = R.EXACT) -> DataFrame:
-    return R.build_relations(feeds, _addresses(feeds), opts)
-
-
 # --- address tiers ----------------------------------------------------------------
 
 def icij_substring_tier(spark, location):
@@ -108,20 +109,20 @@ def resolve_cyprus_addresses(spark, location):
 
 # --- address builds ---------------------------------------------------------------
 
-def build_addresses(spark, location):
-    return _addresses(_feeds(spark, location))
+def build_addresses(spark, location, root: str | None = None):
+    return W.replace_addresses(_store(spark, root), _feeds(spark, location))
 
 
-def build_addresses_scoped(spark, location):
-    return _addresses(_feeds(spark, location), A.SCOPED)
+def build_addresses_scoped(spark, location, root: str | None = None):
+    return W.replace_addresses(_store(spark, root), _feeds(spark, location), A.SCOPED)
 
 
-def build_addresses_intended(spark, location):
-    return _addresses(_feeds(spark, location), A.INTENDED)
+def build_addresses_intended(spark, location, root: str | None = None):
+    return W.replace_addresses(_store(spark, root), _feeds(spark, location), A.INTENDED)
 
 
-def build_addresses_with_substring_tier(spark, location):
-    return _addresses(_feeds(spark, location), A.WITH_SUBSTRING_TIER)
+def build_addresses_with_substring_tier(spark, location, root: str | None = None):
+    return W.replace_addresses(_store(spark, root), _feeds(spark, location), A.WITH_SUBSTRING_TIER)
 
 
 def tier_breakdown(spark, location):
@@ -145,12 +146,14 @@ def sample_unresolved_for_review(spark, location, p: float = 0.01, seed: int = 0
     return P.sample_unresolved(build_addresses(spark, location), p, seed)
 
 
-def refresh_feed_addresses(spark, location, feed: str = "openownership"):
-    """Rebuild one feed's rows of a stored address table. Here the stored
-    table is first built from the same inputs, then refreshed."""
-    feeds = _feeds(spark, location)
-    stored = materialize(_addresses(feeds), "stored_addresses")
-    return W.refresh_feed_addresses(feeds, stored, feed)
+def refresh_feed_addresses(spark, location, feed: str = "openownership", root: str | None = None):
+    """Rebuild one feed's rows of the stored address table and replace only
+    those. A warehouse without such a table first gets one from the inputs."""
+    feeds, store = _feeds(spark, location), _store(spark, root)
+    if not store.has("addresses"):
+        W.replace_addresses(store, feeds)
+    stored = store.current("addresses")
+    return store.replace("addresses", lambda: W.refresh_feed_addresses(feeds, stored, feed))
 
 
 # --- text and matching views ------------------------------------------------------
@@ -272,16 +275,19 @@ def dangling_leak_edges(spark, location):
 
 # --- relation builds --------------------------------------------------------------
 
-def build_relations(spark, location):
-    return _relations(_feeds(spark, location))
+def build_relations(spark, location, root: str | None = None):
+    feeds = _feeds(spark, location)
+    return W.replace_relations(_store(spark, root), feeds, _addresses(feeds))
 
 
-def build_relations_keep_geo(spark, location):
-    return _relations(_feeds(spark, location), R.KEEP_GEO)
+def build_relations_keep_geo(spark, location, root: str | None = None):
+    feeds = _feeds(spark, location)
+    return W.replace_relations(_store(spark, root), feeds, _addresses(feeds), R.KEEP_GEO)
 
 
-def build_relations_scoped(spark, location):
-    return _relations(_feeds(spark, location), R.SCOPED)
+def build_relations_scoped(spark, location, root: str | None = None):
+    feeds = _feeds(spark, location)
+    return W.replace_relations(_store(spark, root), feeds, _addresses(feeds), R.SCOPED)
 
 
 def assign_relation_ids(spark, location):
@@ -296,7 +302,7 @@ def validate_relation_schema(spark, location):
 def load_warehouse(spark, location, root: str | None = None, run: str | None = None):
     """Full load into a warehouse folder (a fresh one under the checkpoint
     folder unless given); returns the published relations."""
-    store = WarehouseStore(spark, root or scratch_path(spark, "warehouse"))
+    store = _store(spark, root)
     return W.load_warehouse(_feeds(spark, location), store, run or uuid.uuid4().hex).relations
 
 
@@ -304,7 +310,7 @@ def resume_warehouse_load(spark, location, root: str | None = None,
                           stop_after: str = "oo_first_word"):
     """A load stopped after ``stop_after`` and then resumed under the same
     run; finished stages are read back, the rest computed once."""
-    store = WarehouseStore(spark, root or scratch_path(spark, "warehouse"))
+    store = _store(spark, root)
     run = uuid.uuid4().hex
     feeds = _feeds(spark, location)
     try:
@@ -406,20 +412,20 @@ def learned_city_resolution(spark, location):
 def stream_leak_edges(spark, location, root: str | None = None):
     """Leaked relationships streamed from ``location`` into appended edges;
     returns everything the sink holds once the available input is done."""
-    from atlasgraph.streaming.leak_stream import read_stream, start_leak_edges
+    from atlasgraph.streaming.leak_stream import read_table_stream, start_leak_edges
     root = root or scratch_path(spark, "stream_leak_edges")
     feeds = _feeds(spark, location)
     addresses = materialize(_addresses(feeds), "addresses")
-    stream = read_stream(spark, location, "icij_relationships", "icij_relationships.parquet")
+    stream = read_table_stream(spark, location, "icij_relationships")
     start_leak_edges(feeds, addresses, stream, f"{root}/edges", f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/edges")
 
 
 def stream_label_counts(spark, location, root: str | None = None):
     """Running counts per leak and normalized label over the streamed rows."""
-    from atlasgraph.streaming.leak_stream import latest_version, read_stream, start_label_counts
+    from atlasgraph.streaming.leak_stream import latest_version, read_table_stream, start_label_counts
     root = root or scratch_path(spark, "stream_label_counts")
-    stream = read_stream(spark, location, "icij_relationships", "icij_relationships.parquet")
+    stream = read_table_stream(spark, location, "icij_relationships")
     start_label_counts(stream, f"{root}/counts", f"{root}/checkpoint").awaitTermination()
     out = latest_version(spark, f"{root}/counts")
     return out if out is not None else spark.createDataFrame([], "source string, label string, n bigint")
@@ -429,10 +435,10 @@ def stream_leak_address_resolution(spark, location, root: str | None = None):
     """Leaked addresses streamed from ``location`` and resolved with upserts
     per node id; returns the stored result once the available input is done."""
     from atlasgraph.schemas import ADDRESSES, TIER_COLUMNS
-    from atlasgraph.streaming.leak_stream import latest_version, read_stream, start_address_resolution
+    from atlasgraph.streaming.leak_stream import latest_version, read_table_stream, start_address_resolution
     root = root or scratch_path(spark, "stream_leak_address_resolution")
     feeds = _feeds(spark, location)
-    stream = read_stream(spark, location, "icij_nodes_addresses", "icij_nodes_addresses.parquet")
+    stream = read_table_stream(spark, location, "icij_nodes_addresses")
     start_address_resolution(feeds, stream, root, f"{root}/checkpoint").awaitTermination()
     out = latest_version(spark, f"{root}/result")
     if out is None:

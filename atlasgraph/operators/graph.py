@@ -65,8 +65,7 @@ def _are_stars(e: DataFrame) -> bool:
         "up > 0 and all > 1").isEmpty()
 
 
-def reachable_sinks(edges: DataFrame, src: str = "src", dst: str = "dst",
-                    max_rounds: int = 10_000) -> DataFrame:
+def reachable_sinks(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """For each vertex with an outgoing edge, every vertex without one that
     it reaches, with the length of the shortest path (``hops``).
 
@@ -79,15 +78,14 @@ def reachable_sinks(edges: DataFrame, src: str = "src", dst: str = "dst",
     frontier = materialize(e.select(F.col("s").alias("start"), F.col("d").alias("cur"),
                                     F.lit(1).alias("hops")), "bfs_frontier")
     reached = frontier
-    for _ in range(max_rounds):
-        if frontier.isEmpty():
-            break
+    while not frontier.isEmpty():
         step = (frontier.join(e, frontier["cur"] == e["s"])
                 .select("start", F.col("d").alias("cur"), (F.col("hops") + 1).alias("hops"))
                 .where(F.col("start") != F.col("cur")).distinct())
         fresh = step.join(reached.select("start", "cur"), ["start", "cur"], "left_anti")
         frontier = materialize(fresh, "bfs_frontier")
         reached = materialize(reached.unionByName(frontier), "bfs_reached")
-    sinks_excluded = e.select(F.col("s").alias("cur")).distinct()
+    # An edge from a vertex to itself is an outgoing edge too.
+    sinks_excluded = edges.select(F.col(src).alias("cur")).distinct()
     return reached.join(sinks_excluded, "cur", "left_anti").select(
         "start", "cur", F.col("hops").cast("int").alias("hops"))

@@ -1,43 +1,36 @@
-"""Dense row ids without funnelling rows through one task.
+"""Dense row ids without moving or sorting rows.
 
 A ``row_number`` window with no partition key moves every row to a single
-task. Here rows are range-partitioned on the ordering columns, numbered
-within each range, and each range's count becomes an offset: the Spark driver
-only ever sees one small row per range.
+task. Here the rows are stored once with their task and their place in it;
+the sizes of earlier tasks' shares then become offsets. The Spark driver only
+ever sees one small row per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atlasgraph.operators.stages import materialize
 
+# monotonically_increasing_id() keeps the task above these bits, the place below.
+_PLACE_BITS = 33
+
 
-def assign_ids(df: DataFrame, id_col: str, order: Sequence[str] | None = None,
-               start: int = 1, ranges: int | None = None) -> DataFrame:
-    """Add ``id_col`` numbering the rows ``start .. start + N - 1``.
+def assign_ids(df: DataFrame, id_col: str, start: int = 1) -> DataFrame:
+    """Add ``id_col``, first, numbering the rows ``start .. start + N - 1``.
 
-    Rows are numbered in the order of ``order`` (all columns by default,
-    ascending, NULLs first), so the numbering is reproducible; rows that are
-    equal in every ordering column are interchangeable. The id column is
-    placed first.
+    Which row gets which number is left open and may differ between runs.
     """
-    spark = df.sparkSession
     cols = list(df.columns)
-    order_cols = [F.col(c).asc_nulls_first() for c in (order or cols)]
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_range", F.spark_partition_id())
-    numbered = ranged.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols)))
-    staged = materialize(numbered, "ids")
-    sizes = staged.groupBy("_range").count().collect()
-    offsets, running = [], start - 1
-    for row in sorted(sizes, key=lambda r: r["_range"]):
-        offsets.append((row["_range"], running))
+    staged = materialize(df.withColumn("_row", F.monotonically_increasing_id()), "ids")
+    task = F.shiftrightunsigned("_row", _PLACE_BITS)
+    sizes = staged.groupBy(task.alias("task")).count().collect()
+    offsets, running = [], start
+    for row in sorted(sizes, key=lambda r: r["task"]):
+        offsets.append((row["task"], running))
         running += row["count"]
-    offset_df = spark.createDataFrame(offsets, "_range int, _offset long")
-    out = staged.join(F.broadcast(offset_df), "_range")
-    return out.select((F.col("_offset") + F.col("_pos")).cast("long").alias(id_col), *cols)
+    offset_df = df.sparkSession.createDataFrame(offsets, "_task long, _offset long")
+    place = F.col("_row").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    out = staged.join(F.broadcast(offset_df), task == F.col("_task"))
+    return out.select((F.col("_offset") + place).alias(id_col), *cols)

@@ -10,13 +10,17 @@ lineage so a lost executor's blocks are recomputed rather than lost.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from atlasgraph.session import scratch_path
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(made: DataFrame | Callable[[], DataFrame], name: str = "stage") -> DataFrame:
+    """Store a stage, given as a DataFrame or as a function that makes it."""
+    df = made() if callable(made) else made
     spark = df.sparkSession
     try:
         path = scratch_path(spark, "stages", name)

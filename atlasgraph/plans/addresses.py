@@ -294,9 +294,9 @@ def _keys(df: DataFrame) -> DataFrame:
 def resolve_leaks(feeds: Feeds, opts: AddressOptions = EXACT,
                   stage: Stage = materialize) -> list[DataFrame]:
     """The leaked feed's three tiers in order, each staged."""
-    a1 = stage(icij_substring(feeds, opts), "icij_substring")
-    a2 = stage(icij_token(feeds, _keys(a1), opts), "icij_token")
-    a3 = stage(icij_fallback(feeds, _keys(a1).unionByName(_keys(a2)), opts), "icij_fallback")
+    a1 = stage(lambda: icij_substring(feeds, opts), "icij_substring")
+    a2 = stage(lambda: icij_token(feeds, _keys(a1), opts), "icij_token")
+    a3 = stage(lambda: icij_fallback(feeds, _keys(a1).unionByName(_keys(a2)), opts), "icij_fallback")
     return [a1, a2, a3]
 
 
@@ -304,24 +304,24 @@ def resolve_register(feeds: Feeds, loaded: DataFrame, opts: AddressOptions = EXA
                      stage: Stage = materialize) -> list[DataFrame]:
     """The register's tiers in order; ``loaded`` holds the rows already
     stored by earlier feeds (source, source_address_id)."""
-    a4 = stage(oo_token(feeds, opts), "oo_token")
+    a4 = stage(lambda: oo_token(feeds, opts), "oo_token")
     done = _keys(loaded).unionByName(_keys(a4))
     tiers = [a4]
     if opts.register_substring_tier:
-        a10 = stage(oo_token_substring(feeds, done, opts), "oo_token_substring")
+        a10 = stage(lambda: oo_token_substring(feeds, done, opts), "oo_token_substring")
         done = done.unionByName(_keys(a10))
         tiers.append(a10)
-    a5 = stage(oo_first_word(feeds, done, opts), "oo_first_word")
-    a6 = stage(oo_fallback(feeds, done, _keys(a5), opts), "oo_fallback")
+    a5 = stage(lambda: oo_first_word(feeds, done, opts), "oo_first_word")
+    a6 = stage(lambda: oo_fallback(feeds, done, _keys(a5), opts), "oo_fallback")
     return tiers + [a5, a6]
 
 
 def resolve_registry(feeds: Feeds, opts: AddressOptions = EXACT,
                      stage: Stage = materialize) -> list[DataFrame]:
     """The registry's three tiers in order, each staged."""
-    a7 = stage(cyprus_token(feeds, opts), "cyprus_token")
-    a8 = stage(cyprus_substring(feeds, _keys(a7), opts), "cyprus_substring")
-    a9 = stage(cyprus_fallback(feeds, _keys(a7).unionByName(_keys(a8)), opts), "cyprus_fallback")
+    a7 = stage(lambda: cyprus_token(feeds, opts), "cyprus_token")
+    a8 = stage(lambda: cyprus_substring(feeds, _keys(a7), opts), "cyprus_substring")
+    a9 = stage(lambda: cyprus_fallback(feeds, _keys(a7).unionByName(_keys(a8)), opts), "cyprus_fallback")
     return [a7, a8, a9]
 
 
@@ -344,7 +344,7 @@ def resolve_all(feeds: Feeds, opts: AddressOptions = EXACT,
 def build_addresses(feeds: Feeds, opts: AddressOptions = EXACT,
                     stage: Stage = materialize) -> DataFrame:
     """The address table: every tier's rows numbered by ``address_id``."""
-    return assign_ids(resolve_all(feeds, opts, stage), "address_id", order=TIER_COLUMNS)
+    return assign_ids(resolve_all(feeds, opts, stage), "address_id")
 
 
 def tier_names(opts: AddressOptions = EXACT) -> list[str]:

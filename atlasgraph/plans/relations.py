@@ -10,6 +10,8 @@ labels against the stored table's limits and numbers the rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -289,23 +291,23 @@ def _not(cond: Column) -> Column:
     return ~F.coalesce(cond, F.lit(False))
 
 
-def _keep(df: DataFrame, name: str) -> DataFrame:
-    return df
+def _keep(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    return make()
 
 
 def relation_rows(feeds: Feeds, addresses: DataFrame, opts: RelationOptions = EXACT,
                   check: bool = True, stage=_keep) -> DataFrame:
     """Every edge in load order with the load's deletes applied, before ids.
 
-    Each edge set passes through ``stage(df, name)`` (by default unchanged),
+    Each edge set passes through ``stage(make, name)`` (by default just made),
     so a resumable load can store and reuse finished sets. The load's
     deletes become filters on the sets inserted before them.
     """
-    icij = stage(icij_edges(feeds, addresses, check=check), "icij_edges")
-    city = stage(address_city_edges(feeds, addresses), "address_city_edges")
-    country = stage(address_country_edges(feeds, addresses), "address_country_edges")
-    ent = stage(jurisdiction_edges(feeds, "entity"), "entity_jurisdiction_edges")
-    oth = stage(jurisdiction_edges(feeds, "other"), "other_jurisdiction_edges")
+    icij = stage(lambda: icij_edges(feeds, addresses, check=check), "icij_edges")
+    city = stage(lambda: address_city_edges(feeds, addresses), "address_city_edges")
+    country = stage(lambda: address_country_edges(feeds, addresses), "address_country_edges")
+    ent = stage(lambda: jurisdiction_edges(feeds, "entity"), "entity_jurisdiction_edges")
+    oth = stage(lambda: jurisdiction_edges(feeds, "other"), "other_jurisdiction_edges")
     e = icij.where(_not(F.col("rel_type") == "city")).unionByName(city)
     e = e.where(_not(F.col("rel_type") == "country")).unionByName(country)
     e = e.unionByName(ent).unionByName(oth)
@@ -322,7 +324,7 @@ def relation_rows(feeds: Feeds, addresses: DataFrame, opts: RelationOptions = EX
         ("cyprus_jurisdiction_edges", lambda: cyprus_jurisdiction_edges(feeds, opts)),
     ]
     for name, make in later:
-        e = e.unionByName(stage(make(), name))
+        e = e.unionByName(stage(make, name))
     return e.select(*EDGE_COLUMNS)
 
 
@@ -348,4 +350,4 @@ def build_relations(feeds: Feeds, addresses: DataFrame, opts: RelationOptions =
     bad = label_violations(staged).limit(5).collect()
     if bad:
         raise LoadCheckError(f"relation labels too long: {[r.asDict() for r in bad]}")
-    return assign_ids(staged, "rel_id", order=EDGE_COLUMNS)
+    return assign_ids(staged, "rel_id")

@@ -8,7 +8,7 @@ task rather than one task's memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atlasgraph.functions.text import address_parts, normalize_rel_type, words_to_commas
@@ -81,12 +81,15 @@ def ambiguous_address_matches(pairs: DataFrame) -> DataFrame:
 def sample_unresolved(addresses: DataFrame, p: float = 0.01, seed: int = 0) -> DataFrame:
     """Addresses with no city, each kept independently with probability p.
 
-    The draw hashes the row (its address id included) with the seed, so it
-    is repeatable whatever the partitioning.
+    The draw hashes the row's content with the seed, and equal rows with
+    their number among each other, so it is repeatable whatever ids a build
+    gave out.
     """
-    u = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in addresses.columns]), F.lit(1 << 53))
-    draw = u.cast("double") / float(1 << 53)
-    return addresses.where(F.col("city_id").isNull() & (draw < F.lit(p)))
+    content = [c for c in addresses.columns if c != "address_id"]
+    again = F.row_number().over(Window.partitionBy(*content).orderBy("address_id"))
+    pending = addresses.where(F.col("city_id").isNull()).withColumn("_again", again)
+    u = F.pmod(F.xxhash64(F.lit(seed), "_again", *content), F.lit(1 << 53))
+    return pending.where(u.cast("double") / float(1 << 53) < F.lit(p)).drop("_again")
 
 
 # --- edge list ------------------------------------------------------------------

@@ -7,18 +7,22 @@ recomputing them, and each table becomes visible only when complete.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atlasgraph.operators.ids import assign_ids
+from atlasgraph.operators.stages import materialize
 from atlasgraph.plans import addresses as A
 from atlasgraph.plans import relations as R
-from atlasgraph.schemas import EDGE_COLUMNS, NON_LEAK_SOURCES, REGISTER_SOURCE, REGISTRY_SOURCE, TIER_COLUMNS
+from atlasgraph.schemas import NON_LEAK_SOURCES, REGISTER_SOURCE, REGISTRY_SOURCE, TIER_COLUMNS
 from atlasgraph.sources.store import WarehouseStore
 from atlasgraph.sources.tables import Feeds
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class LoadResult:
@@ -31,25 +35,39 @@ def load_warehouse(feeds: Feeds, store: WarehouseStore, run: str,
                    address_opts: A.AddressOptions = A.EXACT,
                    relation_opts: R.RelationOptions = R.EXACT,
                    stop_after: str | None = None) -> LoadResult:
-    """Run (or resume) load ``run``: build and publish ``addresses``, then
-    build ``relations`` from the published addresses and publish them.
+    """Run (or resume) load ``run``: build ``addresses``, then ``relations``
+    from them, and publish both together.
 
-    Checks run before anything of the relation table is published; if one
-    fails the previously published tables stay current.
+    Every check runs before that, so if one fails both tables stay as they
+    were. A resumed run goes on with its own addresses, whatever other runs
+    have published since.
     """
     stage = store.stage(run, stop_after)
-    rows = A.resolve_all(feeds, address_opts, stage)
-    stage(assign_ids(rows, "address_id", order=TIER_COLUMNS), "addresses")
-    store.publish(run, "addresses", "addresses")
-    addresses = store.current("addresses")
-    counts = stage(A.count_by_source(addresses), "address_counts")
+    addresses = stage(lambda: assign_ids(A.resolve_all(feeds, address_opts, stage), "address_id"), "addresses")
+    counts = stage(lambda: A.count_by_source(addresses), "address_counts")
+
+    def checked_edges() -> DataFrame:
+        edges = stage(lambda: R.relation_rows(feeds, addresses, relation_opts, stage=stage), "relation_rows")
+        R.check_labels(edges)
+        return assign_ids(edges, "rel_id")
+
+    relations = stage(checked_edges, "relations")
+    store.publish(run, "addresses", "relations")
+    return LoadResult(addresses, relations, counts)
+
+
+def replace_addresses(store: WarehouseStore, feeds: Feeds, opts: A.AddressOptions = A.EXACT) -> DataFrame:
+    """Build the address table, replace the stored one and log its rows per source."""
+    stored = store.replace("addresses", lambda: A.build_addresses(feeds, opts))
+    for row in A.count_by_source(stored).collect():
+        log.info("addresses of %s: %d", row["source"], row["n"])
+    return stored
+
 
-    edges = R.relation_rows(feeds, addresses, relation_opts, stage=stage)
-    edges = stage(edges, "relation_rows")
-    R.check_labels(edges)
-    stage(assign_ids(edges, "rel_id", order=EDGE_COLUMNS), "relations")
-    store.publish(run, "relations", "relations")
-    return LoadResult(addresses, store.current("relations"), counts)
+def replace_relations(store: WarehouseStore, feeds: Feeds, addresses: DataFrame,
+                      opts: R.RelationOptions = R.EXACT) -> DataFrame:
+    """Build the relation table and replace the stored one, if all checks pass."""
+    return store.replace("relations", lambda: R.build_relations(feeds, addresses, opts))
 
 
 FEEDS = ("leaked", REGISTER_SOURCE, REGISTRY_SOURCE)
@@ -72,7 +90,7 @@ def refresh_feed_addresses(feeds: Feeds, stored: DataFrame, feed: str,
     largest kept id. The register is rebuilt with the stored leaked rows as
     already loaded.
     """
-    stage = stage or (lambda df, name: df)
+    stage = stage or materialize
     in_feed = _feed_rows(feed)
     kept = stored.where(~F.coalesce(in_feed, F.lit(False)))
     if feed == "leaked":
@@ -84,5 +102,5 @@ def refresh_feed_addresses(feeds: Feeds, stored: DataFrame, feed: str,
         fresh = A.resolve_registry(feeds, opts, stage)
     top = kept.agg(F.max("address_id").alias("m")).collect()[0]["m"] or 0
     rows = A.union_all(fresh).select(*TIER_COLUMNS)
-    renumbered = assign_ids(rows, "address_id", order=TIER_COLUMNS, start=top + 1)
+    renumbered = assign_ids(rows, "address_id", start=top + 1)
     return kept.select(*renumbered.columns).unionByName(renumbered)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,12 +39,15 @@ class WarehouseStore:
     def manifest(self) -> DataFrame:
         try:
             return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
-    def _record(self, run: str, kind: str, name: str, path: str) -> None:
-        row = [(run, kind, name, path, time.time_ns())]
-        self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
+    def _record(self, run: str, kind: str, paths: dict[str, str]) -> None:
+        """One write, so that all of ``paths`` count or none."""
+        rows = [(run, kind, name, path, time.time_ns()) for name, path in paths.items()]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.manifest_path)
 
     def _latest(self, kind: str, name: str, run: str | None = None) -> str | None:
@@ -58,10 +62,11 @@ class WarehouseStore:
                 .select("name").distinct().collect())
         return {r["name"] for r in rows}
 
-    def save_stage(self, run: str, name: str, df: DataFrame) -> DataFrame:
+    def save_stage(self, run: str, name: str, df: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+        df = df() if callable(df) else df
         path = f"{self.root}/runs/{run}/{name}/{uuid.uuid4().hex}"
         df.write.parquet(path)
-        self._record(run, "stage", name, path)
+        self._record(run, "stage", {name: path})
         return self.spark.read.parquet(path)
 
     def load_stage(self, run: str, name: str) -> DataFrame:
@@ -71,13 +76,13 @@ class WarehouseStore:
         return self.spark.read.parquet(path)
 
     def stage(self, run: str, stop_after: str | None = None):
-        """A ``stage(df, name)`` function that stores each stage once per run
-        and returns the stored copy; finished stages are read back, not
-        recomputed. ``stop_after`` raises ``LoadStopped`` once that stage is
+        """A ``stage(make, name)`` function that stores each stage once per run
+        and returns the stored copy; for a finished stage ``make`` isn't even
+        called. ``stop_after`` raises ``LoadStopped`` once that stage is
         stored, to exercise restarts."""
         done = self.finished(run)
 
-        def stage(df: DataFrame, name: str) -> DataFrame:
+        def stage(df: DataFrame | Callable[[], DataFrame], name: str) -> DataFrame:
             out = self.load_stage(run, name) if name in done else self.save_stage(run, name, df)
             done.add(name)
             if stop_after == name:
@@ -86,13 +91,24 @@ class WarehouseStore:
 
         return stage
 
-    def publish(self, run: str, table: str, stage_name: str) -> None:
-        """Make a finished stage the current content of ``table``."""
-        path = self._latest("stage", stage_name, run)
-        if path is None:
-            raise KeyError(f"stage {stage_name} of run {run} is not finished")
-        if self._latest("table", table, run) != path:
-            self._record(run, "table", table, path)
+    def publish(self, run: str, *tables: str) -> None:
+        """Make finished stages of these names the current content of the
+        tables of these names, all at once."""
+        paths = {t: self._latest("stage", t, run) for t in tables}
+        if unfinished := [t for t, path in paths.items() if path is None]:
+            raise KeyError(f"stages {unfinished} of run {run} are not finished")
+        if any(self._latest("table", t, run) != path for t, path in paths.items()):
+            self._record(run, "table", paths)
+
+    def replace(self, table: str, df: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+        """Store ``df`` as the whole new content of ``table`` and return it."""
+        run = uuid.uuid4().hex
+        self.save_stage(run, table, df)
+        self.publish(run, table)
+        return self.load_stage(run, table)
+
+    def has(self, table: str) -> bool:
+        return self._latest("table", table) is not None
 
     def current(self, table: str) -> DataFrame:
         path = self._latest("table", table)

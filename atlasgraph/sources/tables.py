@@ -20,16 +20,13 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read one Parquet table and conform it to ``schema`` (by column name)."""
+    """Read one Parquet table with the types of ``schema``; every column of it
+    must be there."""
     df = spark.read.parquet(path)
-    present = set(df.columns)
-    cols = []
-    for field in schema.fields:
-        if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:

@@ -33,6 +33,17 @@ def read_stream(spark: SparkSession, folder: str, table: str, file_glob: str | N
     return reader.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """Stream ``<table>.parquet`` of ``location``, be it one file or a folder
+    of part files."""
+    name = f"{table}.parquet"
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/{name}")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return read_stream(spark, path.toString(), table)
+    return read_stream(spark, location, table, file_glob=name)
+
+
 def _trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
 
@@ -60,7 +71,9 @@ def latest_version(spark: SparkSession, out_path: str, before: int | None = None
     newest older than batch ``before``); None when there is none."""
     try:
         versions = spark.read.parquet(out_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if before is not None:
         versions = versions.where(F.col("batch") < before)

@@ -13,12 +13,11 @@ if ROOT not in sys.path:
 def spark():
     from atlasgraph.session import build_session
 
-    session = build_session("local[*]", "atlasgraph-tests", shuffle_partitions=8,
-                            extra={"spark.ui.enabled": "false"})
+    # Spark's Python workers import the package too.
+    os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, os.environ.get("PYTHONPATH", "")])
+    session = build_session("local[*]", "atlasgraph-tests", shuffle_partitions=8, extra={
+        "spark.ui.enabled": "false", "spark.checkpoint.dir": tempfile.mkdtemp(prefix="atlasgraph-tests-")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="atlasgraph-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 

@@ -6,14 +6,12 @@ from atlasgraph.operators.graph import connected_components, reachable_sinks
 from atlasgraph.operators.ids import assign_ids
 
 
-def test_ids_are_dense_ordered_and_survive_repeats(spark):
+def test_ids_are_dense_and_survive_repeats(spark):
     rows = [(i % 7, f"v{i % 5}") for i in range(200)] + [(None, None)] * 3
     df = spark.createDataFrame(rows, "a int, b string").repartition(9)
-    out = assign_ids(df, "id", ranges=5).collect()
+    out = assign_ids(df, "id").collect()
     assert sorted(r["id"] for r in out) == list(range(1, 204))
-    ordered = sorted(out, key=lambda r: r["id"])
-    keys = [((r["a"] is not None, r["a"] or 0), (r["b"] is not None, r["b"] or "")) for r in ordered]
-    assert keys == sorted(keys)
+    assert sorted((r["a"] or 0, r["b"] or "") for r in out) == sorted((a or 0, b or "") for a, b in rows)
     assert sorted(assign_ids(df, "id", start=101).select(F.min("id"), F.max("id")).first()) == [101, 303]
 
 
@@ -75,3 +73,22 @@ def test_reachable_sinks_brute_force(spark):
             if w not in out:
                 want[(start, w)] = h
     assert got == want
+
+
+def test_components_of_many_small_graphs(spark):
+    rng = random.Random(8)
+    graphs = [[(4, 5), (3, 6), (5, 6), (1, 4)]]  # a path whose ends lie far apart in order
+    graphs += [[(rng.randrange(9), rng.randrange(9)) for _ in range(rng.randrange(1, 9))] for _ in range(300)]
+    edges = [(100 * g + a, 100 * g + b) for g, graph in enumerate(graphs) for a, b in graph]
+    got = {r["vertex"]: r["component"] for r in connected_components(
+        spark.createDataFrame(edges, "a long, b long")).collect()}
+    want = {v: v for e in edges for v in e}
+    for _ in range(10):
+        for a, b in edges:
+            want[a] = want[b] = min(want[a], want[b])
+    assert got == want
+
+
+def test_a_vertex_that_only_owns_itself_is_no_sink(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 2), (1, 3)], "src long, dst long")
+    assert [tuple(r) for r in reachable_sinks(edges).collect()] == [(1, 3, 1)]

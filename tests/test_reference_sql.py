@@ -1,93 +1,22 @@
-"""Builds and reports compared with plain SQL statements of their rules.
+"""Views and reports compared with plain SQL statements of their rules.
 
 The SQL runs in DuckDB over the same Parquet tables; it uses naive LIKE joins
-where the library blocks, and the same tie-breaks, so both must agree row for
-row. Intermediate results are computed once per folder and shared.
+where the library blocks, so both must agree row for row.
 """
 
 import os
 
 import pytest
 
-from atlasgraph.plans import addresses as A
-from atlasgraph.plans import relations as R
-from atlasgraph.plans import reports as P
-from atlasgraph.plans.sql import reference_sql
-from atlasgraph.sources.tables import Feeds
+from atlasgraph import jobs
+from atlasgraph.plans.sql import available, reference_sql
 
 from oracle import compare, duck_connect
 
-FOLDERS = ["sf0.001", "odd"]
 
-
-@pytest.fixture(scope="module", params=FOLDERS)
-def built(request, spark, data_dir):
-    location = os.path.join(data_dir, request.param)
-    feeds = Feeds.read(spark, location)
-    leaks = A.resolve_leaks(feeds)
-    register = A.resolve_register(feeds, A.union_all([t.select("source", "source_address_id") for t in leaks]))
-    registry = A.resolve_registry(feeds)
-    addresses = A.build_addresses(feeds).cache()
-    relations = R.build_relations(feeds, addresses).cache()
-    return {"feeds": feeds, "con": duck_connect(location), "tiers": leaks + register + registry,
-            "addresses": addresses, "relations": relations}
-
-
-TIERS = ["icij_substring_tier", "icij_token_tier", "icij_fallback_tier", "oo_token_tier",
-         "oo_first_word_tier", "oo_fallback_tier", "cyprus_token_tier", "cyprus_substring_tier",
-         "cyprus_fallback_tier"]
-
-
-def _check(df, con, name):
-    ok, msg = compare(df, con, reference_sql(name))
-    assert ok, f"{name}: {msg}"
-
-
-@pytest.mark.parametrize("i,name", list(enumerate(TIERS)))
-def test_tiers(built, i, name):
-    _check(built["tiers"][i], built["con"], name)
-
-
-def test_builds(built):
-    _check(built["addresses"], built["con"], "build_addresses")
-    _check(built["relations"], built["con"], "build_relations")
-    _check(A.count_by_source(built["addresses"]), built["con"], "count_addresses_by_source")
-
-
-def test_edge_sets(built):
-    f, a, con = built["feeds"], built["addresses"], built["con"]
-    _check(R.icij_edges(f, a), con, "icij_edges")
-    _check(R.address_city_edges(f, a), con, "address_city_edges")
-    _check(R.address_country_edges(f, a), con, "address_country_edges")
-    _check(R.jurisdiction_edges(f, "entity"), con, "entity_jurisdiction_edges")
-    _check(R.jurisdiction_edges(f, "other"), con, "other_jurisdiction_edges")
-    _check(R.oo_ownership_edges(f), con, "oo_ownership_edges")
-    _check(R.oo_address_edges(f, a), con, "oo_address_edges")
-    _check(R.oo_jurisdiction_edges(f), con, "oo_jurisdiction_edges")
-    _check(R.cyprus_officer_edges(f), con, "cyprus_officer_edges")
-    _check(R.cyprus_address_edges(f, a), con, "cyprus_address_edges")
-    _check(R.cyprus_jurisdiction_edges(f), con, "cyprus_jurisdiction_edges")
-    _check(R.node_lookup(f.nodes, a), con, "node_lookup")
-
-
-def test_reports(built):
-    f, a, rel, con = built["feeds"], built["addresses"], built["relations"], built["con"]
-    _check(P.resolution_rate_by_source(a), con, "resolution_rate_by_source")
-    _check(P.lost_register_statements(f, a), con, "lost_register_statements")
-    _check(P.edge_counts_by_type(rel), con, "edge_counts_by_type")
-    _check(P.node_degrees(rel), con, "node_degrees")
-    _check(P.nodes_per_jurisdiction(rel), con, "nodes_per_jurisdiction")
-    _check(P.top_cities_by_entities(rel), con, "top_cities_by_entities")
-    _check(P.mass_registration_addresses(rel, a), con, "mass_registration_addresses")
-    _check(P.shared_officer_entity_pairs(rel, chunk=3), con, "shared_officer_entity_pairs")
-    _check(P.dangling_leak_edges(R.icij_edges(f, a)), con, "dangling_leak_edges")
-    _check(P.cross_feed_id_collisions(f), con, "cross_feed_id_collisions")
-    _check(P.alias_collisions(f), con, "alias_collisions")
-    _check(P.profile_raw_feeds(f), con, "profile_raw_feeds")
-    _check(P.split_address_parts(f), con, "split_address_parts")
-    _check(P.split_address_words(f), con, "split_address_words")
-    _check(P.normalize_rel_types(f), con, "normalize_rel_types")
-    _check(A.alias_index(f.cities_alt_names), con, "alias_index")
-    _check(A.compose_registry_addresses(f), con, "compose_cyprus_address")
-    _check(R.jurisdiction_matches(f.icij_nodes_jurisdictions, f.countries), con,
-           "jurisdiction_country_matches")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", available())
+def test_job_equals_its_statement(spark, data_dir, folder, name):
+    location = os.path.join(data_dir, folder)
+    ok, msg = compare(getattr(jobs, name)(spark, location), duck_connect(location), reference_sql(name))
+    assert ok, msg

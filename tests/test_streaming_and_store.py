@@ -11,7 +11,7 @@ from atlasgraph.plans import warehouse as W
 from atlasgraph.sources.store import LoadStopped, WarehouseStore
 from atlasgraph.sources.tables import Feeds
 from atlasgraph.streaming.leak_stream import (
-    latest_version, read_stream, start_address_resolution, start_label_counts, start_leak_edges,
+    latest_version, read_stream, read_table_stream, start_address_resolution, start_label_counts, start_leak_edges,
 )
 
 from oracle import bag
@@ -83,9 +83,8 @@ def test_resumed_load_equals_uninterrupted(spark, feeds, scratch, uninterrupted,
     store = WarehouseStore(spark, f"{scratch}/wh")
     with pytest.raises(LoadStopped):
         W.load_warehouse(feeds, store, "run1", stop_after=stop_after)
-    if stop_after == "oo_first_word":
-        with pytest.raises(KeyError):
-            store.current("addresses")
+    with pytest.raises(KeyError):
+        store.current("addresses")
     done = W.load_warehouse(feeds, store, "run1")
     cols = [c for c in done.relations.columns if c != "rel_id"]
     assert _same(done.relations.select(cols), uninterrupted.relations.select(cols))
@@ -104,3 +103,28 @@ def test_refresh_keeps_other_feeds(spark, feeds):
     top = stored.where(others).agg(F.max("address_id")).first()[0]
     new_ids = [r[0] for r in out.where(~others).select("address_id").collect()]
     assert min(new_ids) == top + 1 and len(set(new_ids)) == len(new_ids)
+
+
+def test_a_failing_relation_check_leaves_both_tables_as_they_were(spark, feeds, scratch):
+    store = WarehouseStore(spark, f"{scratch}/wh")
+    old = store.replace("addresses", spark.createDataFrame([(1,)], "address_id long"))
+    repeated = feeds.with_table("nodes", feeds.nodes.unionByName(feeds.nodes))
+    with pytest.raises(Exception, match="repeat|duplicate|key"):
+        W.load_warehouse(repeated, store, "bad")
+    assert _same(store.current("addresses"), old)
+    assert not store.has("relations")
+
+
+def test_streams_read_a_table_in_one_file_or_many(spark, data_dir, feeds, scratch):
+    feeds.icij_relationships.repartition(3).write.parquet(f"{scratch}/in/icij_relationships.parquet")
+    for i, location in enumerate([f"{scratch}/in", os.path.join(data_dir, "sf0.001")]):
+        stream = read_table_stream(spark, location, "icij_relationships")
+        start_label_counts(stream, f"{scratch}/c{i}", f"{scratch}/k{i}").awaitTermination()
+        total = latest_version(spark, f"{scratch}/c{i}").agg(F.sum("n")).head()[0]
+        assert total == feeds.icij_relationships.count()
+
+
+def test_a_missing_input_column_is_an_error(spark, scratch):
+    spark.range(3).select(F.col("id").alias("city_id")).write.parquet(f"{scratch}/cities.parquet")
+    with pytest.raises(ValueError, match="city_name"):
+        Feeds.read(spark, scratch).cities
