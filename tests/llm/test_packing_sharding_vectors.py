@@ -43,7 +43,8 @@ def test_packing_round_trip(spark):
 
 def test_plan_uses_every_piece_once_and_wastes_little():
     rng = np.random.default_rng(1)
-    counts = {int(k): int(v) for k, v in enumerate(rng.integers(0, 5000, 2049)) if k and v}
+    lengths = rng.lognormal(6.3, 1, 200_000).astype(int) % 2048 + 1  # spread as those of documents are
+    counts = {int(k): int(n) for k, n in zip(*np.unique(lengths, return_counts=True))}
     used = defaultdict(int)
     plan = plan_sequences(counts, 2048)
     for pattern, times in plan:
@@ -51,7 +52,7 @@ def test_plan_uses_every_piece_once_and_wastes_little():
         for length in pattern:
             used[length] += times
     assert used == counts
-    assert sum(t for _, t in plan) <= 1.01 * sum(k * v for k, v in counts.items()) / 2048 + 1
+    assert sum(t for _, t in plan) <= 1.001 * lengths.sum() / 2048 + 1
 
 
 def test_shards_fit(spark):
