@@ -80,3 +80,14 @@ def test_city_model_beats_the_majority_city(built):
     baseline = top / resolved.count()
     accuracy = held_out_accuracy(addresses)
     assert accuracy > max(0.2, 3 * baseline)
+
+
+def test_every_address_that_shares_a_word_gets_a_city(spark):
+    from atlasgraph.plans.city_model import resolve_unmatched
+    rows = [(i, f"{i} road city{i}", "s", i, i) for i in range(60)]  # "road" is seen with 60 cities
+    rows += [(100, "road", "s", 100, None), (101, "road city7", "s", 101, None), (102, "elsewhere", "s", 102, None)]
+    addresses = spark.createDataFrame(rows, "address_id long, address string, source string, source_address_id long, "
+                                            "city_id long")
+    cities = addresses.select("city_id", F.lit("x").alias("city_name")).where("city_id is not null")
+    got = {r["address_id"]: r["predicted_city_id"] for r in resolve_unmatched(addresses, cities).collect()}
+    assert set(got) == {100, 101} and got[101] == 7
