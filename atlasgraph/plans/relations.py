@@ -171,13 +171,14 @@ def jurisdiction_matches(rows: DataFrame, countries: DataFrame,
     """Distinct (node_id, node_kind, sourceid, country_id): every country a
     jurisdiction row names, by three-letter code inside ``jurisdiction`` or
     by name inside ``jurisdiction_description`` (case-sensitive)."""
-    base = rows.select("node_id", "node_kind", "sourceid", "jurisdiction", "jurisdiction_description")
-    by_code = contains_join(base, countries.select("country_id", "country_code3"),
-                            "jurisdiction", "country_code3", broadcast_names=small_countries)
-    by_name = contains_join(base, countries.select("country_id", "country_name"),
-                            "jurisdiction_description", "country_name", broadcast_names=small_countries)
-    keys = ["node_id", "node_kind", "sourceid", "country_id"]
-    return by_code.select(*keys).unionByName(by_name.select(*keys)).distinct()
+    def named(text: str, name: str) -> DataFrame:
+        # Few texts occur in many rows: match each once, then join back by equality.
+        found = contains_join(rows.select(text).distinct(), countries.select("country_id", name), text, name,
+                              broadcast_names=small_countries).select(text, "country_id").distinct()
+        return rows.join(found, text).select("node_id", "node_kind", "sourceid", "country_id")
+
+    return named("jurisdiction", "country_code3").unionByName(
+        named("jurisdiction_description", "country_name")).distinct()
 
 
 def jurisdiction_edges(feeds: Feeds, kind: str) -> DataFrame:
