@@ -18,9 +18,12 @@ from atlasgraph.operators.graph import connected_components, reachable_sinks
 from atlasgraph.operators.matching import contains_join
 from atlasgraph.operators.stages import materialize
 from atlasgraph.plans import addresses as A
+from atlasgraph.plans import gazetteer as G
 from atlasgraph.plans import relations as R
 from atlasgraph.plans import reports as P
 from atlasgraph.plans import warehouse as W
+from atlasgraph.plans.company_names import match_companies
+from atlasgraph.plans.ownership import controlling_parties as find_controlling_parties
 from atlasgraph.session import scratch_path
 from atlasgraph.sources.store import LoadStopped, WarehouseStore
 from atlasgraph.sources.tables import Feeds
@@ -156,6 +159,19 @@ def refresh_feed_addresses(spark, location, feed: str = "openownership", root: s
     return store.replace("addresses", lambda: W.refresh_feed_addresses(feeds, stored, feed))
 
 
+def compare_address_builds(spark, location, before: DataFrame | None = None, after: DataFrame | None = None):
+    """What changes between two address tables; by default between the build
+    with its quirks and the one with all of them corrected."""
+    feeds = _feeds(spark, location)
+    before = _addresses(feeds) if before is None else before
+    after = _addresses(feeds, A.INTENDED) if after is None else after
+    return P.compare_address_builds(before, after)
+
+
+def unused_gazetteer_names(spark, location):
+    return G.unused_names(_feeds(spark, location))
+
+
 # --- text and matching views ------------------------------------------------------
 
 def split_address_parts(spark, location):
@@ -299,6 +315,19 @@ def validate_relation_schema(spark, location):
     return R.label_violations(R.relation_rows(feeds, _addresses(feeds)))
 
 
+def refresh_feed_relations(spark, location, feed: str = "openownership", root: str | None = None):
+    """Rebuild one feed's rows of the stored relation table and replace only
+    those. A warehouse without tables first gets them from the inputs."""
+    feeds, store = _feeds(spark, location), _store(spark, root)
+    if not store.has("addresses"):
+        W.replace_addresses(store, feeds)
+    addresses = store.current("addresses")
+    if not store.has("relations"):
+        W.replace_relations(store, feeds, addresses)
+    stored = store.current("relations")
+    return store.replace("relations", lambda: W.refresh_feed_relations(feeds, addresses, stored, feed))
+
+
 def load_warehouse(spark, location, root: str | None = None, run: str | None = None):
     """Full load into a warehouse folder (a fresh one under the checkpoint
     folder unless given); returns the published relations."""
@@ -350,6 +379,20 @@ def ultimate_owners(spark, location):
                         F.col("cur.t").alias("owner_type"), F.col("cur.i").alias("owner_id"), "hops")
 
 
+def controlling_parties(spark, location):
+    return find_controlling_parties(_feeds(spark, location))
+
+
+def match_companies_across_feeds(spark, location):
+    return match_companies(_feeds(spark, location))
+
+
+def node_profiles(spark, location):
+    feeds = _feeds(spark, location)
+    addresses = materialize(_addresses(feeds), "addresses")
+    return P.node_profiles(feeds, addresses, R.build_relations(feeds, addresses))
+
+
 def edge_counts_by_type(spark, location):
     return P.edge_counts_by_type(build_relations(spark, location))
 

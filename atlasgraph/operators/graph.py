@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atlasgraph.operators.stages import materialize
+from atlasgraph.operators.stages import GrowingTable, materialize
 
 
 def _canonical(df: DataFrame, a: str, b: str) -> DataFrame:
@@ -75,17 +75,14 @@ def reachable_sinks(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
     """
     e = materialize(edges.select(F.col(src).alias("s"), F.col(dst).alias("d"))
                     .where(F.col("s") != F.col("d")).distinct(), "bfs_edges")
-    frontier = materialize(e.select(F.col("s").alias("start"), F.col("d").alias("cur"),
-                                    F.lit(1).alias("hops")), "bfs_frontier")
-    reached = frontier
+    reached = GrowingTable(e.sparkSession, "bfs_reached")
+    frontier = reached.add(e.select(F.col("s").alias("start"), F.col("d").alias("cur"), F.lit(1).alias("hops")))
     while not frontier.isEmpty():
         step = (frontier.join(e, frontier["cur"] == e["s"])
                 .select("start", F.col("d").alias("cur"), (F.col("hops") + 1).alias("hops"))
                 .where(F.col("start") != F.col("cur")).distinct())
-        fresh = step.join(reached.select("start", "cur"), ["start", "cur"], "left_anti")
-        frontier = materialize(fresh, "bfs_frontier")
-        reached = materialize(reached.unionByName(frontier), "bfs_reached")
+        frontier = reached.add(step.join(reached.rows().select("start", "cur"), ["start", "cur"], "left_anti"))
     # An edge from a vertex to itself is an outgoing edge too.
     sinks_excluded = edges.select(F.col(src).alias("cur")).distinct()
-    return reached.join(sinks_excluded, "cur", "left_anti").select(
+    return reached.rows().join(sinks_excluded, "cur", "left_anti").select(
         "start", "cur", F.col("hops").cast("int").alias("hops"))

@@ -90,12 +90,15 @@ def split_lookup_join(df: DataFrame, lookup: DataFrame, pairs: Sequence[tuple[st
 
 
 def skew_safe_join(df: DataFrame, other: DataFrame, pairs: Sequence[tuple[str, str]],
-                   how: str = "inner", share: float = 0.001, min_rows: int = 10_000) -> DataFrame:
+                   how: str = "inner", share: float = 0.001, min_rows: int = 10_000,
+                   links: DataFrame | None = None) -> DataFrame:
     """``df`` joined to ``other`` on ``pairs``, with any key of ``df`` that
     holds about ``share`` of its rows or more joined by broadcast (see
-    ``split_lookup_join``); a plain join when no key is that hot."""
+    ``split_lookup_join``); a plain join when no key is that hot. Where ``df``
+    is a join itself, ``links`` names the table its keys come from, which is
+    then searched for hot keys instead."""
     keys = [a for a, _ in pairs]
-    hot = hot_keys(df, keys, share, min_rows)
+    hot = hot_keys(df if links is None else links, keys, share, min_rows)
     if hot is None:
         cond = None
         for a, b in pairs:

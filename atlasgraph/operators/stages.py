@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from atlasgraph.session import scratch_path
 
@@ -30,3 +30,26 @@ def materialize(made: DataFrame | Callable[[], DataFrame], name: str = "stage")
         return kept
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+class GrowingTable:
+    """A table that a loop adds rows to, each time writing only the new ones.
+
+    It is kept under the shared checkpoint folder, which must be set.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = scratch_path(spark, "stages", name)
+        self.parts: list[str] = []
+
+    def add(self, df: DataFrame) -> DataFrame:
+        """Store the rows of ``df`` and return them."""
+        path = f"{self.root}/{len(self.parts)}"
+        df.write.parquet(path)
+        self.parts.append(path)
+        return self.spark.read.parquet(path)
+
+    def rows(self) -> DataFrame:
+        """All rows added so far."""
+        return self.spark.read.parquet(*self.parts)

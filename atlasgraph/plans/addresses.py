@@ -130,24 +130,32 @@ def _leak_best(candidates: DataFrame, feeds: Feeds, opts: AddressOptions) -> Dat
     return _finish(best, feeds, F.col("address"), F.col("sourceid"), F.col("node_id"))
 
 
+def icij_substring_pairs(feeds: Feeds) -> DataFrame:
+    """The candidates of ``icij_substring``: each leaked address with each name it may be resolved by."""
+    return contains_join(_leak_raw(feeds), _gazetteer(feeds), "address", "alt_city_name",
+                         on=[("country_codes", "country_code3")],
+                         broadcast_names=feeds.is_small("cities_alt_names"))
+
+
 def icij_substring(feeds: Feeds, opts: AddressOptions = EXACT) -> DataFrame:
     """Leaked addresses containing a gazetteer name of the country their
     three-letter code names; best city per node id."""
-    pairs = contains_join(_leak_raw(feeds), _gazetteer(feeds), "address", "alt_city_name",
-                          on=[("country_codes", "country_code3")],
-                          broadcast_names=feeds.is_small("cities_alt_names"))
-    return _leak_best(pairs, feeds, opts)
+    return _leak_best(icij_substring_pairs(feeds), feeds, opts)
 
 
-def icij_token(feeds: Feeds, loaded: DataFrame, opts: AddressOptions = EXACT) -> DataFrame:
-    """Leaked addresses not yet loaded whose trimmed comma part equals a
-    gazetteer name of any country."""
+def icij_token_pairs(feeds: Feeds, loaded: DataFrame, opts: AddressOptions = EXACT) -> DataFrame:
+    """The candidates of ``icij_token``."""
     pending = _leak_pending(feeds, loaded, opts)
     parts = pending.select("node_id", "sourceid", "address",
                            F.explode(address_parts("address", opts.plain_split)).alias("part"))
     names = _gazetteer(feeds)
-    pairs = parts.join(names, parts["part"] == names["alt_city_name"])
-    return _leak_best(pairs, feeds, opts)
+    return parts.join(names, parts["part"] == names["alt_city_name"])
+
+
+def icij_token(feeds: Feeds, loaded: DataFrame, opts: AddressOptions = EXACT) -> DataFrame:
+    """Leaked addresses not yet loaded whose trimmed comma part equals a
+    gazetteer name of any country."""
+    return _leak_best(icij_token_pairs(feeds, loaded, opts), feeds, opts)
 
 
 def icij_fallback(feeds: Feeds, loaded: DataFrame, opts: AddressOptions = EXACT) -> DataFrame:
@@ -169,16 +177,20 @@ def _register_best(candidates: DataFrame, feeds: Feeds) -> DataFrame:
     return _finish(best, feeds, F.col("address"), F.lit(REGISTER_SOURCE), F.col("statementid"))
 
 
-def oo_token(feeds: Feeds, opts: AddressOptions = EXACT) -> DataFrame:
-    """Register addresses whose trimmed comma part equals a gazetteer name of
-    the row's own country; one row per statement, nothing excluded."""
+def oo_token_pairs(feeds: Feeds, opts: AddressOptions = EXACT) -> DataFrame:
+    """The candidates of ``oo_token``."""
     parts = _register_raw(feeds).select(
         "statementid", "address", "country",
         F.explode(address_parts("address", opts.plain_split)).alias("part"))
     names = _gazetteer(feeds)
-    pairs = parts.join(names, (parts["part"] == names["alt_city_name"])
-                       & (parts["country"] == names["country_code"]))
-    return _register_best(pairs, feeds)
+    return parts.join(names, (parts["part"] == names["alt_city_name"])
+                      & (parts["country"] == names["country_code"]))
+
+
+def oo_token(feeds: Feeds, opts: AddressOptions = EXACT) -> DataFrame:
+    """Register addresses whose trimmed comma part equals a gazetteer name of
+    the row's own country; one row per statement, nothing excluded."""
+    return _register_best(oo_token_pairs(feeds, opts), feeds)
 
 
 def oo_token_substring(feeds: Feeds, loaded: DataFrame, opts: AddressOptions = EXACT) -> DataFrame:
@@ -202,21 +214,27 @@ def register_leftovers(feeds: Feeds, loaded: DataFrame, opts: AddressOptions = E
     return pending.withColumn("working", words_to_commas("address"))
 
 
-def oo_first_word(feeds: Feeds, loaded: DataFrame, opts: AddressOptions = EXACT) -> DataFrame:
-    """Leftover register statements matched on a gazetteer name's first word,
-    confirmed by the whole name occurring in one of the statement's raw
-    addresses (original text), which becomes the stored address."""
+def oo_first_word_pairs(feeds: Feeds, loaded: DataFrame, opts: AddressOptions = EXACT) -> DataFrame:
+    """The candidates of ``oo_first_word``, confirmed by the whole name."""
     left = register_leftovers(feeds, loaded, opts)
     parts = left.select("statementid", "country",
                         F.explode(address_parts("working", opts.plain_split)).alias("part"))
     index = alias_index(_gazetteer(feeds))
     keyed = parts.join(index, (parts["part"] == index["short_name"])
                        & (parts["country"] == index["country_code"]))
-    candidates = keyed.select("statementid", "alt_city_name", "city_id", "country_code").distinct()
+    # The join below reads its names several times.
+    candidates = materialize(
+        keyed.select("statementid", "alt_city_name", "city_id", "country_code").distinct(), "first_word_candidates")
     texts = left.select("statementid", "address")
-    confirmed = contains_join(texts, candidates, "address", "alt_city_name",
-                              on=[("statementid", "statementid")], broadcast_names=False)
-    return _register_best(confirmed, feeds)
+    return contains_join(texts, candidates, "address", "alt_city_name",
+                         on=[("statementid", "statementid")], broadcast_names=False)
+
+
+def oo_first_word(feeds: Feeds, loaded: DataFrame, opts: AddressOptions = EXACT) -> DataFrame:
+    """Leftover register statements matched on a gazetteer name's first word,
+    confirmed by the whole name occurring in one of the statement's raw
+    addresses (original text), which becomes the stored address."""
+    return _register_best(oo_first_word_pairs(feeds, loaded, opts), feeds)
 
 
 def oo_fallback(feeds: Feeds, loaded: DataFrame, first_word_rows: DataFrame,
@@ -251,23 +269,31 @@ def compose_registry_addresses(feeds: Feeds, opts: AddressOptions = EXACT) -> Da
     return _registry_raw(feeds).select("address_seq_no", _registry_address(opts).alias("address"))
 
 
-def cyprus_token(feeds: Feeds, opts: AddressOptions = EXACT) -> DataFrame:
-    """Registry addresses whose trimmed territory part equals a gazetteer
-    name of any country; nothing excluded."""
+def cyprus_token_pairs(feeds: Feeds, opts: AddressOptions = EXACT) -> DataFrame:
+    """The candidates of ``cyprus_token``."""
     parts = _registry_raw(feeds).withColumn(
         "part", F.explode(address_parts("territory", opts.plain_split)))
     names = _gazetteer(feeds)
-    pairs = parts.join(names, parts["part"] == names["alt_city_name"])
-    return _registry_best(pairs, feeds, opts)
+    return parts.join(names, parts["part"] == names["alt_city_name"])
+
+
+def cyprus_token(feeds: Feeds, opts: AddressOptions = EXACT) -> DataFrame:
+    """Registry addresses whose trimmed territory part equals a gazetteer
+    name of any country; nothing excluded."""
+    return _registry_best(cyprus_token_pairs(feeds, opts), feeds, opts)
+
+
+def cyprus_substring_pairs(feeds: Feeds, loaded: DataFrame) -> DataFrame:
+    """The candidates of ``cyprus_substring``."""
+    pending = exclude_loaded(_registry_raw(feeds), loaded, "address_seq_no", F.lit(REGISTRY_SOURCE))
+    return contains_join(pending, _gazetteer(feeds), "territory", "alt_city_name",
+                         broadcast_names=feeds.is_small("cities_alt_names"))
 
 
 def cyprus_substring(feeds: Feeds, loaded: DataFrame, opts: AddressOptions = EXACT) -> DataFrame:
     """Registry addresses not yet loaded whose territory contains a gazetteer
     name of any country."""
-    pending = exclude_loaded(_registry_raw(feeds), loaded, "address_seq_no", F.lit(REGISTRY_SOURCE))
-    pairs = contains_join(pending, _gazetteer(feeds), "territory", "alt_city_name",
-                          broadcast_names=feeds.is_small("cities_alt_names"))
-    return _registry_best(pairs, feeds, opts)
+    return _registry_best(cyprus_substring_pairs(feeds, loaded), feeds, opts)
 
 
 def cyprus_fallback(feeds: Feeds, loaded: DataFrame, opts: AddressOptions = EXACT) -> DataFrame:

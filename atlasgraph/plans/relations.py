@@ -207,7 +207,7 @@ def oo_ownership_edges(feeds: Feeds) -> DataFrame:
     s, i = _register_nodes(feeds, "s"), _register_nodes(feeds, "i")
     # A party with many holdings is a hot interest id.
     j = skew_safe_join(rels.join(s, rels["subject_statement_id"] == s["s_feed"]), i,
-                       [("interest_statement_id", "i_feed")])
+                       [("interest_statement_id", "i_feed")], links=rels)
     return edge_frame(j, F.col("s_node"), F.col("i_node"), ownership_label("s_type", "i_type"),
                       REGISTER_SOURCE, F.col("subject_statement_id"), F.col("interest_statement_id"),
                       F.col("s_type"), F.col("i_type"))
@@ -260,7 +260,8 @@ def cyprus_officer_edges(feeds: Feeds, opts: RelationOptions = EXACT) -> DataFra
     recs = _registry_records(feeds, "official")
     e, p = _typed_nodes(feeds, "entity", "e", opts), _typed_nodes(feeds, "officer", "p", opts)
     # A person on many boards is a hot person id.
-    j = skew_safe_join(recs.join(e, recs["registration_no"] == e["e_feed"]), p, [("person_id", "p_feed")])
+    j = skew_safe_join(recs.join(e, recs["registration_no"] == e["e_feed"]), p, [("person_id", "p_feed")],
+                       links=recs)
     return edge_frame(j, F.col("e_node"), F.col("p_node"), OWNER_CONTROL, REGISTRY_SOURCE,
                       F.col("registration_no"), F.col("person_id"), "entity", "officer")
 
@@ -271,8 +272,9 @@ def cyprus_address_edges(feeds: Feeds, addresses: DataFrame, opts: RelationOptio
     recs = _registry_records(feeds, "organisation")
     e = _typed_nodes(feeds, "entity", "e", opts)
     a = _addresses_for(addresses, REGISTRY_SOURCE if opts.scope_by_source else None)
-    j = (recs.join(e, recs["registration_no"] == e["e_feed"])
-         .join(a, recs["address_seq_no"] == a["_address_feed"]))
+    # The office of many companies is a hot office number.
+    j = skew_safe_join(recs.join(e, recs["registration_no"] == e["e_feed"]), a,
+                       [("address_seq_no", "_address_feed")], links=recs)
     return edge_frame(j, F.col("e_node"), F.col("_address"), "address", REGISTRY_SOURCE,
                       F.col("registration_no"), F.col("address_seq_no"), "entity", "address")
 

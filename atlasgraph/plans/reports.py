@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atlasgraph.functions.text import address_parts, normalize_rel_type, words_to_commas
-from atlasgraph.schemas import INPUTS, REGISTER_SOURCE, REGISTRY_SOURCE
+from atlasgraph.operators.skew import skew_safe_join
+from atlasgraph.schemas import INPUTS, NON_LEAK_SOURCES, REGISTER_SOURCE, REGISTRY_SOURCE
 from atlasgraph.sources.tables import Feeds, bounded_broadcast
 
 
@@ -289,3 +290,96 @@ def heavy_end_ids(feeds: Feeds, share: float = 0.01, sample_rows: int = 200_000,
     return exact.where(F.col("c") >= F.lit(share * 0.75 * n)).select(
         "node_id_end", F.col("c").cast("double").alias("est_rows"))
 
+
+
+def compare_address_builds(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Records that two address tables resolve to different cities.
+
+    A record is a feed's id, all leaks being one feed. ``change`` is ``added``
+    or ``removed`` when only one table has the record, ``gained`` or ``lost``
+    when only one gives it a city, else ``moved``.
+    """
+    def tagged(df: DataFrame, new: bool) -> DataFrame:
+        source = F.col("source")
+        return df.select(F.when(source.isin(*NON_LEAK_SOURCES), source).otherwise("leak").alias("feed"),
+                         "source_address_id", "city_id", F.lit(new).alias("new"))
+
+    new = F.col("new")
+    both = tagged(before, False).unionByName(tagged(after, True)).groupBy("feed", "source_address_id").agg(
+        F.sort_array(F.collect_set(F.when(~new, F.col("city_id")))).alias("cities_before"),
+        F.sort_array(F.collect_set(F.when(new, F.col("city_id")))).alias("cities_after"),
+        F.bool_and(new).alias("added"), F.bool_and(~new).alias("removed"))
+    change = (F.when(F.col("added"), "added").when(F.col("removed"), "removed")
+              .when(F.size("cities_before") == 0, "gained").when(F.size("cities_after") == 0, "lost")
+              .otherwise("moved"))
+    return both.where(F.col("added") | F.col("removed") | (F.col("cities_before") != F.col("cities_after"))).select(
+        "feed", "source_address_id", change.alias("change"), "cities_before", "cities_after")
+
+
+def _raw_names(feeds: Feeds) -> DataFrame:
+    """Raw names with the node they belong to: ``(source, source_node_id, node_type, name)``."""
+    registry = feeds.cyprus_registry
+
+    def shaped(df: DataFrame, source, key: str, node_type) -> DataFrame:
+        return df.select(source.alias("source"), F.col(key).alias("source_node_id"),
+                         node_type.alias("node_type"), "name")
+
+    register = shaped(feeds.openownership_entities, F.lit(REGISTER_SOURCE), "statementid", F.lit(None).cast("string"))
+    return (shaped(feeds.icij_nodes_jurisdictions.where(~F.col("sourceid").isin(*NON_LEAK_SOURCES)),
+                   F.col("sourceid"), "node_id", F.col("node_kind"))
+            .unionByName(register)
+            .unionByName(shaped(registry.where(F.col("record_type") == "organisation"), F.lit(REGISTRY_SOURCE),
+                                "registration_no", F.lit("entity")))
+            .unionByName(shaped(registry.where(F.col("record_type") == "official"), F.lit(REGISTRY_SOURCE),
+                                "person_id", F.lit("officer"))))
+
+
+def node_profiles(feeds: Feeds, addresses: DataFrame, relations: DataFrame) -> DataFrame:
+    """One row per warehouse node with its names, the countries and cities its
+    edges lead to, and how many owners and holdings it has.
+
+    Everything known about a node is first brought into one narrow list of
+    distinct facts, so a node with a large share of the edges is reduced
+    before its facts meet.
+    """
+    nodes = feeds.nodes.select("node_id", "source", "source_node_id", "node_type")
+
+    def is_node(end: str):
+        return F.col(f"rel_{end}_id").isNotNull() & ~F.col(f"rel_{end}_type").isin("address", "city", "country")
+
+    def facts(df: DataFrame, node: str, kind: str, text: str, number=F.lit(None)) -> DataFrame:
+        return df.select(F.col(node).alias("node_id"), F.lit(kind).alias("kind"), F.col(text).alias("text"),
+                         number.cast("long").alias("number"))
+
+    names = _raw_names(feeds).where(F.col("name").isNotNull()).distinct().withColumnRenamed("node_type", "named_type")
+    named = nodes.join(names, ["source", "source_node_id"]).where(
+        F.col("named_type").isNull() | (F.col("named_type") == F.col("node_type")))
+    out = relations.where(is_node("source"))
+    countries = feeds.small("countries").select("country_id", "country_code")
+    seats = out.where((F.col("rel_type") == "jurisdiction") & (F.col("rel_target_type") == "country")).join(
+        countries, F.col("rel_target_id") == F.col("country_id"))
+    to_address = out.where(F.col("rel_target_type") == "address").select("rel_source_id", "rel_target_id")
+    # An address of many companies is a hot target.
+    placed = skew_safe_join(to_address, addresses.where(F.col("city").isNotNull()).select("address_id", "city"),
+                            [("rel_target_id", "address_id")])
+    owning = relations.where(F.col("rel_type").isin("own/control", "owner/control")
+                             & F.col("rel_source_id").isNotNull() & F.col("rel_target_id").isNotNull())
+    known = (facts(named, "node_id", "name", "name")
+             .unionByName(facts(seats, "rel_source_id", "jurisdiction", "country_code"))
+             .unionByName(facts(placed, "rel_source_id", "city", "city"))
+             .unionByName(facts(owning.where(is_node("source")), "rel_source_id", "owner", "rel_target_type",
+                                F.col("rel_target_id")))
+             .unionByName(facts(owning.where(is_node("source") & is_node("target")), "rel_target_id", "owned",
+                                "rel_source_type", F.col("rel_source_id")))).distinct()
+
+    def texts(kind: str, name: str):
+        return F.sort_array(F.collect_set(F.when(F.col("kind") == kind, F.col("text")))).alias(name)
+
+    summary = known.groupBy("node_id").agg(
+        texts("name", "names"), texts("jurisdiction", "jurisdictions"), texts("city", "cities"),
+        F.count_if(F.col("kind") == "owner").alias("n_owners"), F.count_if(F.col("kind") == "owned").alias("n_owned"))
+    none = F.array().cast("array<string>")
+    return nodes.join(summary, "node_id", "left").select(
+        "node_id", "source", "node_type",
+        *[F.coalesce(c, none).alias(c) for c in ("names", "jurisdictions", "cities")],
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_owners", "n_owned")])

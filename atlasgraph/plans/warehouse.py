@@ -104,3 +104,21 @@ def refresh_feed_addresses(feeds: Feeds, stored: DataFrame, feed: str,
     rows = A.union_all(fresh).select(*TIER_COLUMNS)
     renumbered = assign_ids(rows, "address_id", start=top + 1)
     return kept.select(*renumbered.columns).unionByName(renumbered)
+
+
+def refresh_feed_relations(feeds: Feeds, addresses: DataFrame, stored: DataFrame, feed: str,
+                           opts: R.RelationOptions = R.EXACT) -> DataFrame:
+    """The stored relation table with one feed's edges rebuilt from ``feeds``
+    and the stored addresses.
+
+    Other feeds' rows, and rows without a source, keep their ids; the rebuilt
+    rows get ids above the largest kept id. All checks of the full build run
+    first, on the edges of every feed, and raise ``LoadCheckError``.
+    """
+    in_feed = F.coalesce(_feed_rows(feed), F.lit(False))
+    edges = materialize(R.relation_rows(feeds, addresses, opts), "relation_rows")
+    R.check_labels(edges)
+    kept = stored.where(~in_feed)
+    top = kept.agg(F.max("rel_id").alias("m")).collect()[0]["m"] or 0
+    fresh = assign_ids(edges.where(in_feed), "rel_id", start=top + 1)
+    return kept.select(*fresh.columns).unionByName(fresh)
