@@ -478,14 +478,14 @@ def stream_leak_address_resolution(spark, location, root: str | None = None):
     """Leaked addresses streamed from ``location`` and resolved with upserts
     per node id; returns the stored result once the available input is done."""
     from atlasgraph.schemas import ADDRESSES, TIER_COLUMNS
-    from atlasgraph.streaming.leak_stream import latest_version, read_table_stream, start_address_resolution
+    from atlasgraph.streaming.leak_stream import read_table_stream, resolved_addresses, start_address_resolution
     root = root or scratch_path(spark, "stream_leak_address_resolution")
     feeds = _feeds(spark, location)
     stream = read_table_stream(spark, location, "icij_nodes_addresses")
     start_address_resolution(feeds, stream, root, f"{root}/checkpoint").awaitTermination()
-    out = latest_version(spark, f"{root}/result")
+    out = resolved_addresses(spark, root)
     if out is None:
         fields = [f for f in ADDRESSES.fields if f.name in TIER_COLUMNS]
         from pyspark.sql.types import StructType
         return spark.createDataFrame([], StructType(fields))
-    return out
+    return out.drop("bucket")

@@ -66,17 +66,14 @@ def _versioned_writer(out_path: str):
     return write
 
 
-def latest_version(spark: SparkSession, out_path: str, before: int | None = None) -> DataFrame | None:
-    """The newest table version written under ``out_path`` (optionally the
-    newest older than batch ``before``); None when there is none."""
+def latest_version(spark: SparkSession, out_path: str) -> DataFrame | None:
+    """The newest table version written under ``out_path``; None when there is none."""
     try:
         versions = spark.read.parquet(out_path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    if before is not None:
-        versions = versions.where(F.col("batch") < before)
     top = versions.select(F.max("batch").alias("b")).collect()[0]["b"]
     if top is None:
         return None
@@ -95,33 +92,59 @@ def start_label_counts(relationships: DataFrame, out_path: str, checkpoint: str,
     return _trigger(writer, once).start()
 
 
+def resolved_addresses(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """What ``start_address_resolution`` has stored under ``root`` (optionally
+    before a batch): the newest version of each bucket, with its ``bucket``;
+    None when there is nothing."""
+    try:
+        versions = spark.read.parquet(f"{root}/result")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    if before is not None:
+        versions = versions.where(F.col("batch") < before)
+    newest = versions.groupBy("bucket").agg(F.max("batch").alias("batch"))  # one row per bucket
+    return versions.join(F.broadcast(newest), ["bucket", "batch"]).select(*TIER_COLUMNS, "bucket")
+
+
 def start_address_resolution(feeds: Feeds, raw_addresses: DataFrame, root: str, checkpoint: str,
-                             opts: A.AddressOptions = A.EXACT, once: bool = True) -> StreamingQuery:
+                             opts: A.AddressOptions = A.EXACT, once: bool = True,
+                             buckets: int = 256) -> StreamingQuery:
     """Resolve arriving leaked addresses, upserting results per node id.
 
     The leaked cascade decides each node id from all of that node's rows, so
     a micro-batch re-resolves just the node ids it touches (with every row
     of them seen so far) and replaces their rows in the stored result: a
     fallback row gives way once a later row matches, and a better candidate
-    replaces a worse one. Raw rows and results are written per batch id.
+    replaces a worse one. Raw rows and results lie in ``buckets`` by node id
+    (the same number for all runs on one ``root``). A micro-batch reads and
+    rewrites only the buckets that its node ids fall into.
     """
     if opts.scope_by_source:
         raise ValueError("the streamed resolution keys records by node id only")
     spark = feeds.spark
-    raw_root, result_root = f"{root}/raw", f"{root}/result"
     columns = [f.name for f in INPUTS["icij_nodes_addresses"].fields]
 
+    def store(df: DataFrame, key: str, path: str) -> None:
+        (df.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).repartition("bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(path))
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*columns).write.mode("overwrite").parquet(f"{raw_root}/batch={batch_id}")
-        seen = spark.read.parquet(raw_root).where(F.col("batch") <= batch_id).drop("batch")
-        touched = batch.select("node_id").distinct()
-        rows = seen.join(touched, "node_id", "left_semi")
+        if batch.isEmpty():
+            return
+        store(batch.select(*columns), "node_id", f"{root}/raw/batch={batch_id}")
+        raw = spark.read.parquet(f"{root}/raw")
+        arrived = raw.where(F.col("batch") == batch_id)
+        hit = F.col("bucket").isin([r["bucket"] for r in arrived.select("bucket").distinct().collect()])
+        touched = arrived.select("node_id").distinct()
+        rows = raw.where((F.col("batch") <= batch_id) & hit).join(touched, "node_id", "left_semi")
         fresh = A.union_all(A.resolve_leaks(feeds.with_table("icij_nodes_addresses", rows), opts))
-        prev = latest_version(spark, result_root, before=batch_id)
+        prev = resolved_addresses(spark, root, before=batch_id)
         if prev is not None:
-            kept = prev.join(touched, prev["source_address_id"] == touched["node_id"], "left_anti")
+            kept = prev.where(hit).join(touched, prev["source_address_id"] == touched["node_id"], "left_anti")
             fresh = kept.select(*TIER_COLUMNS).unionByName(fresh.select(*TIER_COLUMNS))
-        fresh.select(*TIER_COLUMNS).write.mode("overwrite").parquet(f"{result_root}/batch={batch_id}")
+        store(fresh.select(*TIER_COLUMNS), "source_address_id", f"{root}/result/batch={batch_id}")
 
     writer = raw_addresses.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _trigger(writer, once).start()

@@ -11,7 +11,8 @@ from atlasgraph.plans import warehouse as W
 from atlasgraph.sources.store import LoadStopped, WarehouseStore
 from atlasgraph.sources.tables import Feeds
 from atlasgraph.streaming.leak_stream import (
-    latest_version, read_stream, read_table_stream, start_address_resolution, start_label_counts, start_leak_edges,
+    latest_version, read_stream, read_table_stream, resolved_addresses, start_address_resolution, start_label_counts,
+    start_leak_edges,
 )
 
 from oracle import bag
@@ -64,10 +65,16 @@ def test_label_counts_over_several_batches(spark, feeds, scratch):
 
 def test_streamed_resolution_equals_batch(spark, feeds, scratch):
     arrivals = f"{scratch}/arrivals"
-    _split(feeds.icij_nodes_addresses, arrivals, 3)
-    stream = read_stream(spark, arrivals, "icij_nodes_addresses", files_per_trigger=1)
-    start_address_resolution(feeds, stream, f"{scratch}/res", f"{scratch}/ck").awaitTermination()
-    got = latest_version(spark, f"{scratch}/res/result")
+    # Files of few and of many node ids, the last of which arrives after a restart.
+    rows = feeds.icij_nodes_addresses
+    parts = [rows.where("node_id % 2 = 0"), rows.where("node_id % 2 = 1 and node_id % 50 <> 1"),
+             rows.where("node_id % 50 = 1")]
+    for part in (parts[:2], parts[2:]):
+        for df in part:
+            df.coalesce(1).write.mode("append").parquet(arrivals)
+        stream = read_stream(spark, arrivals, "icij_nodes_addresses", files_per_trigger=1)
+        start_address_resolution(feeds, stream, f"{scratch}/res", f"{scratch}/ck", buckets=16).awaitTermination()
+    got = resolved_addresses(spark, f"{scratch}/res").drop("bucket")
     want = A.union_all(A.resolve_leaks(feeds))
     assert _same(got, want)
 
