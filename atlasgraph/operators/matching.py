@@ -243,22 +243,15 @@ def lookup_country(df: DataFrame, countries: DataFrame, left_col: str, country_c
     return df.join(k, df[left_col] == k["_ck"], how).drop("_ck")
 
 
-def attach_rows(df: DataFrame, rows: DataFrame, max_rows: int = 1000) -> DataFrame:
-    """Every row of ``df`` paired with every row of the small ``rows`` (for
-    instance the one home-country row), without a join.
+def attach_row(df: DataFrame, row: DataFrame) -> DataFrame:
+    """``df`` with the columns of ``row``, a table of one row (for instance the
+    home country), added as constants.
 
-    The few rows are read once and added as literal columns; no ``df`` row
-    results when ``rows`` is empty. More than ``max_rows`` rows is refused.
+    No row of ``df`` is left when that table is empty; two rows are an error.
     """
-    found = rows.limit(max_rows + 1).collect()
-    if len(found) > max_rows:
-        raise ValueError(f"attach_rows expects at most {max_rows} rows")
-    fields = rows.schema.fields
-    if not found:
-        return df.where(F.lit(False)).select(
-            *df.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
-    out = None
-    for row in found:
-        one = df.select(*df.columns, *[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in fields])
-        out = one if out is None else out.unionByName(one)
-    return out
+    found = row.take(2)
+    if len(found) > 1:
+        raise ValueError(f"expected one row to attach, not several such as {found}")
+    values = found[0] if found else dict.fromkeys(row.columns)
+    out = df.select(*df.columns, *[F.lit(values[f.name]).cast(f.dataType).alias(f.name) for f in row.schema.fields])
+    return out if found else out.where(F.lit(False))

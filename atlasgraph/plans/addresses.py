@@ -34,7 +34,7 @@ from atlasgraph.functions.text import address_parts, compose_address, first_word
 from atlasgraph.operators.ids import assign_ids
 from atlasgraph.operators.matching import (
     best_match,
-    attach_rows,
+    attach_row,
     city_order,
     contains_join,
     enrich_geo,
@@ -302,7 +302,7 @@ def cyprus_fallback(feeds: Feeds, loaded: DataFrame, opts: AddressOptions = EXAC
     pending = exclude_loaded(_registry_raw(feeds), loaded, "address_seq_no", F.lit(REGISTRY_SOURCE))
     home = feeds.countries.where(F.col("country_code") == REGISTRY_COUNTRY).select(
         "country_id", "country_code", "country_code3", "country_name")
-    placed = attach_rows(pending, home)
+    placed = attach_row(pending, home)
     return _unresolved(placed, _registry_address(opts), F.lit(REGISTRY_SOURCE),
                        F.col("address_seq_no"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from atlasgraph.functions.text import OWNER_CONTROL, normalize_rel_type, ownership_label
 from atlasgraph.operators.checks import LoadCheckError, length_violations, require_unique
 from atlasgraph.operators.ids import assign_ids
-from atlasgraph.operators.matching import attach_rows, contains_join
+from atlasgraph.operators.matching import attach_row, contains_join
 from atlasgraph.operators.skew import flag_hot, hot_keys, skew_safe_join, split_lookup_join
 from atlasgraph.operators.stages import materialize
 from atlasgraph.schemas import (
@@ -284,7 +284,7 @@ def cyprus_jurisdiction_edges(feeds: Feeds, opts: RelationOptions = EXACT) -> Da
     recs = _registry_records(feeds, "organisation")
     e = _typed_nodes(feeds, "entity", "e", opts)
     home = feeds.countries.where(F.col("country_code") == REGISTRY_COUNTRY).select("country_id")
-    j = attach_rows(recs.join(e, recs["registration_no"] == e["e_feed"]), home)
+    j = attach_row(recs.join(e, recs["registration_no"] == e["e_feed"]), home)
     return edge_frame(j, F.col("e_node"), F.col("country_id"), "jurisdiction", REGISTRY_SOURCE,
                       F.col("registration_no"), F.col("country_id"), "entity", "country")
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from atlasgraph.operators.matching import best_match, contains_join, contains_join_naive
+from atlasgraph.operators.matching import attach_row, best_match, contains_join, contains_join_naive
 
 # Made-up texts and names, with wildcards, escapes, an empty name, NULLs,
 # repeats, non-Latin script and names longer than the texts.
@@ -58,3 +58,12 @@ def test_best_match_prefers_lowest_city_then_longest_name(spark):
     order = [F.col("city_id"), -F.length("alt_city_name"), F.col("alt_city_name")]
     got = sorted(tuple(r) for r in best_match(df, ["rid"], order, ["city_id", "alt_city_name", "payload"]).collect())
     assert got == [(1, 10, "Abc", "z"), (2, 5, "Q", "p")]
+
+
+def test_one_row_is_attached_to_all(spark):
+    rows, one = spark.range(3), spark.createDataFrame([("CY",)], "code string")
+    assert [tuple(r) for r in attach_row(rows, one).collect()] == [(0, "CY"), (1, "CY"), (2, "CY")]
+    none = attach_row(rows, one.limit(0))
+    assert (none.columns, none.count()) == (["id", "code"], 0)
+    with pytest.raises(ValueError, match="one row"):
+        attach_row(rows, one.unionAll(one))
