@@ -8,7 +8,6 @@ import os
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from atlasgraph.plans import addresses as A
 from atlasgraph.plans import relations as R
