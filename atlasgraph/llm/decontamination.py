@@ -37,13 +37,16 @@ _BLANKS = r"[ \t-\r]+"
 
 def _template(text: Column) -> Column:
     """A text with placeholders, word for word: a word with a digit first is a
-    number, one with a capital first a name. Marks around and within other
-    words fall away."""
+    number, one with a capital first a name, and a unit counts as one after
+    a number. Marks around and within other words fall away."""
     out = F.regexp_replace(text, r"(?<![^ \t-\r])[^ \t-\r\p{L}\p{N}]*+\p{N}[^ \t-\r]*+", _NUMBER)
     out = F.regexp_replace(out, r"(?<![^ \t-\r])[^ \t-\r\p{L}\p{N}]*+\p{Lu}[^ \t-\r]*+", _NAME)
     units = "|".join(u.replace("/", "") for u in sorted(set(UNITS)))
-    out = F.translate(out, ".,;:!?\"'()[]{}<>/\\*#&%$€£|_-–—…“”‘’«»¿¡=+~^`@", "")
-    return F.regexp_replace(out, rf"(?<=0 )(?:{units})(?![^ \t-\r])", _UNIT)
+    return F.regexp_replace(_unmarked(out), rf"(?<![^ \t-\r])0([ \t-\r]+)(?:{units})(?![^ \t-\r])", f"{_NUMBER}$1{_UNIT}")
+
+
+def _unmarked(text: Column) -> Column:
+    return F.translate(text, ".,;:!?\"'()[]{}<>/\\*#&%$€£|_-–—…“”‘’«»¿¡=+~^`@", "")
 
 
 def _words(text: Column) -> Column:
@@ -62,9 +65,10 @@ def _windows(words: Column, stride: int) -> Column:
 
 
 def _aligned(text: Column) -> Column:
-    """Each word with its template word, for those that leave one."""
-    pairs = F.transform(F.split(text, _BLANKS), lambda x: F.struct(x.alias("word"), _template(x).alias("slot")))
-    return F.filter(pairs, lambda p: p["slot"] != "")
+    """Each word with its template word, for those that leave one. The template
+    is made of the whole text, as a unit is told by the word before it."""
+    words = F.filter(F.split(text, _BLANKS), lambda x: _unmarked(x) != "")
+    return F.arrays_zip(words.alias("word"), _words(_template(text)).alias("slot"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -109,6 +109,25 @@ def test_contamination_by_template(spark):
     assert got == {(1, 1): 0, (2, 1): 3, (7, 1): 0}
 
 
+def _found(spark, items, texts, **options):
+    """(document, item) -> row, both numbered from 0; questions and texts are made up for the tests."""
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {(r["doc_id"], r["item_id"]): r for r in find_contamination(docs, bench, **options).collect()}
+
+
+def test_contamination_full_of_quantities(spark):
+    item = ("A train travels 60 km in 2 hours and then another 90 km in 3 hours before it stops for 20 minutes, "
+            "so what is its mean speed in\n5 hours?")
+    again = item
+    for old, new in (("60", "45"), ("90", "75"), ("km", "miles"), ("20", "35")):
+        again = again.replace(old, new)
+    texts = [" ".join(["so"] * k + [x]) for x in (item, again) for k in range(4)]
+    got = _found(spark, [item], texts)
+    assert {k[0]: (r["matched_share"], r["n_changed"]) for k, r in got.items()} == {
+        k: (1.0, 0 if k < 4 else 4) for k in range(8)}
+
+
 def test_language(spark):
     rng = random.Random(2)
     parts = {"xa": ["ka", "ro", "mi"], "xb": ["zu", "el", "th"], "xc": ["ong", "ie", "sk"]}  # made-up languages
