@@ -7,10 +7,13 @@ Windows of template words are hash-joined, and then the slots are checked: in
 a re-parameterised copy, each value of the question stands for one and the
 same value throughout.
 
-Documents are searched in two steps. Every few words one window of a document
-is looked up among all windows of the benchmark, which cannot miss a longer
-shared run and needs no shuffle of texts. Only documents with a hit are then
-aligned with the question word by word. All steps are DataFrame functions.
+A window that is mostly placeholders fits too many texts, so it is compared by
+its exact words instead, and verbatim copies are found whatever their template.
+
+Documents are searched in two steps. Each window of a document is looked up
+among all windows of the benchmark, which needs no shuffle of texts. Only
+documents with a hit are then aligned with the question word by word. All steps
+are DataFrame functions.
 """
 
 from __future__ import annotations
@@ -22,7 +25,6 @@ from atlasgraph.operators.stages import materialize
 from atlasgraph.sources.tables import bounded_broadcast
 
 WINDOW = 8  # template words in one window
-STRIDE = 3  # words from one looked-up window of a document to the next
 
 # Units of measure and currency that stand as a word of their own.
 UNITS = ("mm cm dm km kg mg ml l g m s h min ms hz khz mhz ghz w kw mw kwh v kv a ma j kj mj pa kpa bar "
@@ -53,30 +55,33 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(text, _BLANKS), lambda x: x != "")
 
 
-def _windows(words: Column, stride: int) -> Column:
-    """``at`` (from 1) and ``hash`` of every ``stride``-th window."""
+def _windows(words: Column) -> Column:
+    """The hash of each window, in order."""
     def of(w: Column) -> Column:
         last = F.size(w) - WINDOW + 1
-        starts = F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(stride))).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(w, i, WINDOW)).alias("hash")))
+        starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, WINDOW)))
 
     # As a lambda's variable the words are made once, not once per window.
     return F.element_at(F.transform(F.array(words), of), 1)
 
 
 def _aligned(text: Column) -> Column:
-    """Each word with its template word, for those that leave one. The template
-    is made of the whole text, as a unit is told by the word before it."""
+    """Each word with its template word and itself without marks, for those
+    that leave one. The template is made of the whole text, as a unit is told
+    by the word before it."""
     words = F.filter(F.split(text, _BLANKS), lambda x: _unmarked(x) != "")
-    return F.arrays_zip(words.alias("word"), _words(_template(text)).alias("slot"))
+    return F.arrays_zip(words.alias("word"), _words(_template(text)).alias("slot"),
+                        _words(_unmarked(text)).alias("exact"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text", min_share: float = 0.5) -> DataFrame:
     """Documents that hold a benchmark item, one row for each pair.
 
-    Returns ``id_col``, ``item_col``, ``matched_share`` (of the item's windows
-    that the document has in the same order), ``n_slots`` (distinct values in
+    Returns ``id_col``, ``item_col``, ``matched_share`` (of the item's windows,
+    or of those that aren't mostly placeholders if that is more, the share that
+    the document has in the same order), ``n_slots`` (distinct values in
     the matched part of the item) and ``n_changed`` (those with another value
     in the document; 0 for a verbatim copy). A pair is reported when at least
     ``min_share`` matches and each value of the item has one counterpart only.
@@ -85,18 +90,23 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """
     items = materialize(benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
                         .where("text is not null").withColumn("words", _aligned(F.col("text"))), "items")
-    slots = F.transform("words", lambda p: p["slot"])
-    item_windows = items.select("item", F.explode(_windows(slots, 1)).alias("w"), slots.alias("slots")).select(
-        "item", F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash"),
+    slots, exact = F.col("words.slot"), F.col("words.exact")
+    item_windows = items.select("item", slots.alias("slots"), F.posexplode(F.arrays_zip(
+        _windows(slots).alias("template"), _windows(exact).alias("exact")))).select(
+        "item", (F.col("pos") + 1).alias("item_at"), "col.*",
         # A window of placeholders says nothing; half of it must be words.
-        (F.size(F.filter(F.slice("slots", F.col("w.at"), WINDOW),
+        (F.size(F.filter(F.slice("slots", F.col("pos") + 1, WINDOW),
                          lambda x: ~x.isin(_NUMBER, _NAME, _UNIT))) >= WINDOW // 2).alias("telling"))
-    item_windows = materialize(item_windows.where("telling").drop("telling").distinct(), "item_windows")
+    item_windows = materialize(item_windows.select(
+        "item", "item_at", "telling", F.when(F.col("telling"), F.col("template")).otherwise(F.col("exact")).alias("hash"))
+        .distinct(), "item_windows")
     known = item_windows.select("item", "hash").distinct()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
-    looked_up = texts.select("id", F.explode(F.transform(
-        _windows(_words(_template(F.col("text"))), STRIDE), lambda w: w["hash"])).alias("hash"))
+    keys = [_windows(_words(_template(F.col("text"))))]
+    if not item_windows.where("not telling").isEmpty():
+        keys.append(_windows(_words(_unmarked(F.col("text")))))
+    looked_up = texts.select("id", F.explode(F.concat(*keys)).alias("hash"))
     candidates = materialize(looked_up.join(bounded_broadcast(known, 500_000), "hash").select("id", "item").distinct(),
                              "candidates")
 
@@ -104,18 +114,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     hit = texts.join(candidates.select("id").distinct(), "id", "left_semi").select(
         "id", F.xxhash64("text").alias("copy"), _aligned(F.col("text")).alias("words"))
     hit = materialize(hit, "hit_documents")
-    doc_windows = hit.select("id", "copy", F.explode(_windows(slots, 1)).alias("w")).select(
-        "id", "copy", F.col("w.at").alias("doc_at"), F.col("w.hash").alias("hash"))
+    doc_windows = hit.select("id", "copy", F.posexplode(F.arrays_zip(
+        _windows(slots).alias("template"), _windows(exact).alias("exact")))).select(
+        "id", "copy", (F.col("pos") + 1).alias("doc_at"), F.explode(F.array("col.template", "col.exact")).alias("hash"))
     matches = materialize(
         doc_windows.join(bounded_broadcast(item_windows, 500_000), "hash")
-        .select("id", "copy", "item", "item_at", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct(),
-        "matches")
-    n_windows = item_windows.groupBy("item").agg(F.countDistinct("item_at").alias("n"))
+        .select("id", "copy", "item", "item_at", "telling", (F.col("doc_at") - F.col("item_at")).alias("shift"))
+        .distinct(), "matches")
+    n_windows = item_windows.groupBy("item").agg(F.count("*").alias("n"), F.count_if("telling").alias("n_telling"))
     # The shift under which most of the item matches is where the copy stands.
     best = (matches.groupBy("id", "copy", "item", "shift").agg(
-        F.count("*").alias("matched"), F.sort_array(F.collect_set("item_at")).alias("places"))
-        .groupBy("id", "copy", "item").agg(F.max(F.struct("matched", "shift", "places")).alias("m"))
-        .join(n_windows, "item").withColumn("matched_share", F.col("m.matched") / F.col("n"))
+        F.count("*").alias("matched"), F.count_if("telling").alias("telling"), F.sort_array(F.collect_set("item_at")).alias("places"))
+        .groupBy("id", "copy", "item").agg(F.max(F.struct("matched", "shift", "places", "telling")).alias("m"))
+        .join(n_windows, "item").withColumn("matched_share", F.greatest(
+            F.col("m.matched") / F.col("n"), F.try_divide("m.telling", "n_telling")))
         .where(F.col("matched_share") >= min_share))
 
     covered = F.array_distinct(F.flatten(F.transform(

@@ -128,6 +128,15 @@ def test_contamination_full_of_quantities(spark):
         k: (1.0, 0 if k < 4 else 4) for k in range(8)}
 
 
+def test_contamination_verbatim_at_any_offset(spark):
+    items = ["which small river runs past the old mill", "which small river runs under the new stone bridge",
+             "Add 12 34 56 78 90 21 43 65 87", "Did Ann Bell Meet Carl Dorn In Rome Or In Oslo"]
+    texts = [" ".join(["so"] * k + [x, "and"]) for x in items for k in range(3)]
+    got = _found(spark, items, texts)
+    assert {k: (r["matched_share"], r["n_changed"]) for k, r in got.items()} == {
+        (k, k // 3): (1.0, 0) for k in range(12)}
+
+
 def test_language(spark):
     rng = random.Random(2)
     parts = {"xa": ["ka", "ro", "mi"], "xb": ["zu", "el", "th"], "xc": ["ong", "ie", "sk"]}  # made-up languages
