@@ -84,7 +84,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     the document has in the same order), ``n_slots`` (distinct values in
     the matched part of the item) and ``n_changed`` (those with another value
     in the document; 0 for a verbatim copy). A pair is reported when at least
-    ``min_share`` matches and each value of the item has one counterpart only.
+    ``min_share`` matches and each value of the item has one counterpart only,
+    which may be a name of up to three words. Up to half as many words as the
+    item has may be inserted or removed.
     Items of fewer than eight words are too short to tell and match nothing,
     as do null texts. Repeated rows are reported once.
     """
@@ -121,35 +123,85 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         doc_windows.join(bounded_broadcast(item_windows, 500_000), "hash")
         .select("id", "copy", "item", "item_at", "telling", (F.col("doc_at") - F.col("item_at")).alias("shift"))
         .distinct(), "matches")
-    n_windows = item_windows.groupBy("item").agg(F.count("*").alias("n"), F.count_if("telling").alias("n_telling"))
-    # The shift under which most of the item matches is where the copy stands.
-    best = (matches.groupBy("id", "copy", "item", "shift").agg(
-        F.count("*").alias("matched"), F.count_if("telling").alias("telling"), F.sort_array(F.collect_set("item_at")).alias("places"))
-        .groupBy("id", "copy", "item").agg(F.max(F.struct("matched", "shift", "places", "telling")).alias("m"))
-        .join(n_windows, "item").withColumn("matched_share", F.greatest(
-            F.col("m.matched") / F.col("n"), F.try_divide("m.telling", "n_telling")))
-        .where(F.col("matched_share") >= min_share))
-
-    covered = F.array_distinct(F.flatten(F.transform(
-        "m.places", lambda a: F.sequence(a, a + WINDOW - 1))))
-    pairs = F.transform(covered, lambda a: F.struct(
-        F.element_at("item_words", a).alias("item"), F.element_at("doc_words", a + F.col("m.shift")).alias("doc")))
+    sizes = item_windows.groupBy("item").agg(
+        F.count("*").alias("n"), F.count_if("telling").alias("n_telling"),
+        F.ceil((F.max("item_at") + WINDOW - 1) / 2).cast("int").alias("reach"))
+    # Inserted and removed words shift the rest of a copy. So windows count
+    # together if their shifts differ by less than half the item, which lies
+    # within one of two overlapping ranges; and those of one shift by themselves.
+    near = F.floor(F.col("shift") / F.col("reach"))
+    part = F.explode(F.array(F.struct(F.lit(True).alias("single"), F.col("shift").cast("long").alias("at")),
+                             F.struct(F.lit(False).alias("single"), near.alias("at")),
+                             F.struct(F.lit(False).alias("single"), (near + 1).alias("at"))))
+    runs = (matches.join(bounded_broadcast(sizes, 500_000), "item").withColumn("part", part)
+            .groupBy("id", "copy", "item", "part", "n", "n_telling")
+            .agg(F.collect_list(F.struct("item_at", (-F.col("shift")).alias("back"), "telling")).alias("found"))
+            .select("id", "copy", "item", "n", "n_telling", _longest_run(F.array_sort("found")).alias("run")).distinct()
+            .withColumn("matched_share", F.greatest(
+                F.size("run") / F.col("n"),
+                F.try_divide(F.size(F.filter("run", lambda m: m["telling"])), "n_telling")))
+            .where(F.col("matched_share") >= min_share))
+
+    covered = F.array_distinct(F.flatten(F.transform("run", lambda m: F.transform(
+        F.sequence(F.lit(0), F.lit(WINDOW - 1)),
+        lambda k: F.struct((m["item_at"] + k).alias("item"), (m["item_at"] - m["back"] + k).alias("doc"))))))
+    pairs = F.transform(covered, lambda c: F.struct(
+        F.element_at("item_words", c["item"]).alias("item"), F.element_at("doc_words", c["doc"]).alias("doc"),
+        _name_around(F.col("doc_words"), c["doc"]).alias("name")))
     values = F.array_distinct(F.transform(
         F.filter(pairs, lambda p: p["item"]["slot"].isin(_NUMBER, _NAME, _UNIT)),
-        lambda p: F.struct(_bare(p["item"]["word"]).alias("item"), _bare(p["doc"]["word"]).alias("doc"))))
-    checked = (best.join(items.select("item", F.col("words").alias("item_words")).dropDuplicates(["item"]), "item")
+        lambda p: F.struct(_bare(p["item"]["word"]).alias("item"), _bare(p["doc"]["word"]).alias("doc"), p["name"])))
+    checked = (runs.join(items.select("item", F.col("words").alias("item_words")).dropDuplicates(["item"]), "item")
                .join(hit.select("id", "copy", F.col("words").alias("doc_words")).dropDuplicates(["id", "copy"]),
                      ["id", "copy"])
-               .withColumn("values", values))
-    distinct_items = F.size(F.array_distinct(F.transform("values", lambda v: v["item"])))
-    return (checked.where(distinct_items == F.size("values"))
+               .select("id", "item", "matched_share", values.alias("values"))
+               .select("id", "item", "matched_share", _counterparts(F.col("values")).alias("slots")))
+    return (checked.where(F.forall("slots", lambda v: v["one"]))
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "matched_share",
-                    F.size("values").alias("n_slots"),
-                    F.size(F.filter("values", lambda v: v["item"] != v["doc"])).alias("n_changed"))
+                    F.size("slots").alias("n_slots"),
+                    F.size(F.filter("slots", lambda v: v["changed"])).alias("n_changed"))
             .groupBy(id_col, item_col).agg(F.max("matched_share").alias("matched_share"),
                                            F.max("n_slots").alias("n_slots"), F.min("n_changed").alias("n_changed")))
 
 
+def _longest_run(found: Column) -> Column:
+    """The most matches that are in order in both texts, from matches sorted by
+    their place in the item and then from the last place in the document."""
+    def place(m: Column) -> Column:
+        return m["item_at"] - m["back"]
+
+    def add(best: Column, m: Column) -> Column:
+        # Of the runs of each length, the one that ends first in the document.
+        n = F.size(F.filter(best, lambda run: place(F.element_at(run, -1)) < place(m)))
+        longer = F.concat(F.coalesce(F.get(best, n - 1), F.slice(found, 1, 0)), F.array(m))
+        return F.concat(F.slice(best, F.lit(1), n), F.array(longer), F.slice(best, n + 2, F.size(best)))
+
+    return F.aggregate(found, F.slice(F.array(found), 1, 0), add, lambda best: F.element_at(best, -1))
+
+
+def _name_around(words: Column, at: Column) -> Column:
+    """The name that a word of a document belongs to: itself and the names next
+    to it. Empty for other words."""
+    near = F.filter(F.slice(words, F.greatest(at - 1, F.lit(1)), F.when(at > 1, 3).otherwise(2)),
+                    lambda w: w["slot"] == _NAME)
+    return F.when(F.element_at(words, at)["slot"] == _NAME, F.transform(near, lambda w: _bare(w["word"]))).otherwise(
+        F.array().cast("array<string>"))
+
+
+def _counterparts(values: Column) -> Column:
+    """For each value of an item, whether it has ``one`` counterpart and whether
+    that is ``changed``. Several words are one counterpart if they are parts of
+    one name: a copy may say "Mary Ann" for "Tom"."""
+    def judge(item: Column) -> Column:
+        own = F.filter(values, lambda v: v["item"] == item)
+        words = F.array_distinct(F.transform(own, lambda v: v["doc"]))
+        shared = F.aggregate(own, F.element_at(own, 1)["name"], lambda a, v: F.array_intersect(a, v["name"]))
+        return F.struct(((F.size(words) == 1) | (F.size(shared) > 0)).alias("one"),
+                        (words != F.array(item)).alias("changed"))
+
+    return F.transform(F.array_distinct(F.transform(values, lambda v: v["item"])), judge)
+
+
 def _bare(word: Column) -> Column:
     """A value without the marks around it."""
     return F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")

@@ -137,6 +137,21 @@ def test_contamination_verbatim_at_any_offset(spark):
         (k, k // 3): (1.0, 0) for k in range(12)}
 
 
+def test_contamination_with_words_put_in_or_left_out(spark):
+    item = ("Tom has 3 apples and buys 4 more from the old market near the river, then he walks back home and "
+            "eats one of them, so how many apples does Tom have now in total?")
+    longer = item.replace("back home", "slowly back home").replace("river", "wide river")
+    shorter = item.replace("old ", "").replace("home ", "")
+    renamed = item.replace("Tom", "Mary Ann").replace("3", "8")
+    mixed = item.replace("Tom has", "Mary Ann has").replace("does Tom", "does Bob")  # one name stands for two
+    got = _found(spark, [item], [longer, shorter, renamed, mixed, f"{item} {renamed}"], min_share=0.4)
+    assert {k[0]: r["n_changed"] for k, r in got.items()} == {0: 0, 1: 0, 2: 2, 4: 0}
+    words = item.split()
+    halves = " ".join(words[:17] + ["very"] + words[17:])
+    got = _found(spark, [item], [halves], min_share=0.7)
+    assert got[0, 0]["matched_share"] == 1 - 7 / (len(words) - 7)
+
+
 def test_language(spark):
     rng = random.Random(2)
     parts = {"xa": ["ka", "ro", "mi"], "xb": ["zu", "el", "th"], "xc": ["ong", "ie", "sk"]}  # made-up languages
