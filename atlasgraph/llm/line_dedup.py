@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atlasgraph.operators.stages import materialize
+from atlasgraph.sources.tables import bounded_broadcast
 
 # Sketch size as a power of two, and three standard errors of its estimate.
 SKETCH_BITS = 10
@@ -62,20 +63,34 @@ def remove_boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col:
                              site_col: str = "source", min_sites: int = 5, max_share: float = 0.5) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text_col``.
 
-    A document of which such lines make up more than ``max_share`` is not a
-    page with boilerplate but a copy of other documents; it stays whole, for
-    document-level deduplication to judge. Other lines, their order and all
+    A document stays whole, for document-level deduplication to judge, if such
+    lines make up more than ``max_share`` of it and another document has the
+    same text: then its lines are shared because all of it is. Other lines, their order and all
     other columns stay as they are. Null texts stay null. Rows with a null id
     stay unchanged; rows that repeat an id lose the same lines.
     """
     lines = _shared_lines(docs, id_col, text_col, site_col)
     found = lines.join(_boilerplate(lines, min_sites), "line_hash").groupBy("id").agg(
         F.collect_set("line_hash").alias("_boilerplate")).withColumnRenamed("id", "_line_doc_id")
+    found = found.join(_copied_texts(docs, id_col, text_col), "_line_doc_id", "left")
     joined = docs.join(found, F.col(id_col) == F.col("_line_doc_id"), "left")
     kept = F.array_join(F.filter(_lines(F.col(text_col)), lambda x: ~F.array_contains("_boilerplate", _line_hash(x))),
                         "\n")
     cleaned = F.when(F.col("_boilerplate").isNull(), F.col(text_col)).otherwise(kept)
     enough = F.length(cleaned) >= (1 - max_share) * F.length(F.col(text_col))
+    copied = F.coalesce(F.array_contains("_copied", F.xxhash64(text_col)), F.lit(False))
     return joined.withColumn("_cleaned", cleaned).select(
-        *[F.when(enough, F.col("_cleaned")).otherwise(docs[c]).alias(c) if c == text_col else docs[c]
+        *[F.when(enough | ~copied, F.col("_cleaned")).otherwise(docs[c]).alias(c) if c == text_col else docs[c]
           for c in docs.columns])
+
+
+def _copied_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """For each id, the hashes of its texts that another document has too."""
+    texts = docs.where(F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("_line_doc_id"), F.xxhash64(text_col).alias("text_hash"))
+    copied = materialize(texts.groupBy("text_hash").agg(
+        F.min("_line_doc_id").alias("lo"), F.max("_line_doc_id").alias("hi"),
+        F.count_if(F.col("_line_doc_id").isNull()).alias("unnamed"))
+        .where("lo != hi or unnamed > 0").select("text_hash"), "copied_texts")
+    return texts.join(bounded_broadcast(copied, 500_000), "text_hash", "left_semi").groupBy("_line_doc_id").agg(
+        F.collect_set("text_hash").alias("_copied"))
