@@ -38,23 +38,24 @@ def boilerplate_lines(docs: DataFrame, text_col: str = "text", site_col: str = "
 
 def _shared_lines(docs: DataFrame, id_col: str | None, text_col: str, site_col: str) -> DataFrame:
     """Occurrences of lines that are found at two sites at least; the smallest
-    and the largest site of a line tell that without any list of sites."""
+    and the largest site of a line tell that without any list of sites. Those
+    in documents of no known site are among them, with a null ``site``."""
     kept = [F.col(id_col).alias("id")] if id_col else []
     filled = F.filter(_lines(F.col(text_col)), lambda x: F.length(F.trim(x)) > 0)
-    lines = docs.select(*kept, F.xxhash64(site_col).alias("site"), F.col(site_col).isNotNull().alias("known"),
-                        F.explode(F.array_distinct(F.transform(filled, _line_hash))).alias("line_hash")).where(
-        "known").drop("known")
+    lines = docs.select(*kept, F.when(F.col(site_col).isNotNull(), F.xxhash64(site_col)).alias("site"),
+                        F.explode(F.array_distinct(F.transform(filled, _line_hash))).alias("line_hash"))
     shared = lines.groupBy("line_hash").agg(F.min("site").alias("lo"), F.max("site").alias("hi")).where(
         "lo != hi").select("line_hash")
     return materialize(lines.join(shared, "line_hash", "left_semi"), "shared_lines")
 
 
 def _boilerplate(lines: DataFrame, min_sites: int) -> DataFrame:
-    spread = materialize(lines.groupBy("line_hash").agg(
+    sited = lines.where("site is not null")
+    spread = materialize(sited.groupBy("line_hash").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites")), "line_spread")
     sure = spread.where(F.col("sites") > min_sites * (1 + SKETCH_ERROR)).select("line_hash")
     near = spread.where(F.col("sites").between(min_sites * (1 - SKETCH_ERROR), min_sites * (1 + SKETCH_ERROR)))
-    exact = (lines.join(near.select("line_hash"), "line_hash", "left_semi").select("line_hash", "site").distinct()
+    exact = (sited.join(near.select("line_hash"), "line_hash", "left_semi").select("line_hash", "site").distinct()
              .groupBy("line_hash").count().where(F.col("count") >= min_sites).select("line_hash"))
     return sure.unionByName(exact)
 
@@ -66,7 +67,8 @@ def remove_boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col:
     A document stays whole, for document-level deduplication to judge, if such
     lines make up more than ``max_share`` of it and another document has the
     same text: then its lines are shared because all of it is. Other lines, their order and all
-    other columns stay as they are. Null texts stay null. Rows with a null id
+    other columns stay as they are. Null texts stay null. Documents with a null
+    site lose boilerplate like all others. Rows with a null id
     stay unchanged; rows that repeat an id lose the same lines.
     """
     lines = _shared_lines(docs, id_col, text_col, site_col)

@@ -96,9 +96,9 @@ def test_boilerplate_lines(spark):
         assert out[i] == ("" if i == 20 else text.replace(f" {line}\n", "") if i is not None and i < 12 else text)
 
 
-def test_boilerplate_lines_of_short_pages_and_copies(spark):
+def test_boilerplate_lines_of_short_pages_copies_and_unknown_sites(spark):
     line = "Accept all cookies and the terms of use of this site"
-    rows = [(i, f"{line}\nown {i}", f"s{i}") for i in range(6)]
+    rows = [(i, f"{line}\nown {i}", f"s{i}" if i < 5 else None) for i in range(7)]
     rows += [(10 + i, "a poem\nthat many sites\nhold as a whole", f"s{i}") for i in range(6)]
     out = {r["doc_id"]: r["text"] for r in remove_boilerplate_lines(
         spark.createDataFrame(rows, "doc_id long, text string, source string"), min_sites=5).collect()}
