@@ -17,7 +17,8 @@ at least a threshold. The result names each document's connected group.
 
 Every comparison is sequential and Bayesian: signatures are read in batches,
 and a pair goes as soon as the posterior probability of reaching the threshold
-falls below ``miss``. Whatever is left is decided on the full sets.
+falls below a bound, so low that all looks and the bands together lose a pair at
+the threshold with a probability of at most ``miss``. Whatever is left is decided on the full sets.
 """
 
 from __future__ import annotations
@@ -60,13 +61,18 @@ class Similarity:
     def least_matches(self) -> np.ndarray:
         """After each batch, how many equal min-hashes a pair needs to stay.
         With a flat prior, P(similarity >= t | m of n) is that of at most m
-        successes in n + 1 trials of t."""
+        successes in n + 1 trials of t. The looks share what the bands
+        leave of ``miss``, as each can lose a pair; at a posterior of p, a look
+        loses one at the threshold with a probability of at most p / (1 - t)."""
         t = self.percent / 100
+        looks = range(BATCH, HASHES + 1, BATCH)
+        rows = self.band_rows()
+        left = max(self.miss - (1 - t ** rows) ** (HASHES // rows), 0) / len(looks)
         t += (1 - t) / 256  # 8 bits agree by chance
         out = []
-        for n in range(BATCH, HASHES + 1, BATCH):
+        for n in looks:
             below = np.cumsum([comb(n + 1, k) * t ** k * (1 - t) ** (n + 1 - k) for k in range(n + 1)])
-            out.append(int(np.searchsorted(below, self.miss)))
+            out.append(int(np.searchsorted(below, (1 - t) * left, "right")))
         return np.array(out)
 
 

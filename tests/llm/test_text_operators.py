@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from atlasgraph.llm.decontamination import find_contamination
 from atlasgraph.llm.html_text import extract_text, html_to_text
 from atlasgraph.llm.language import UNDETERMINED, codewords, fit_language, identify_language
 from atlasgraph.llm.line_dedup import remove_boilerplate_lines
-from atlasgraph.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from atlasgraph.llm.near_duplicates import BATCH, HASHES, Similarity, drop_near_duplicates, near_duplicate_groups
 from atlasgraph.llm.quality import fit_quality, quality_scorer
 from atlasgraph.llm.substring_dedup import remove_repeated_passages
 
@@ -84,6 +85,21 @@ def test_near_duplicates(docs, rows, near):
     assert {r["doc_id"] for r in kept.collect()} == {i for i in sets if least[i] == i}
 
 
+@pytest.mark.parametrize("near", [Similarity(3, 85), Similarity(5, 80), Similarity(5, 50), Similarity(5, 95)])
+def test_pairs_at_the_threshold_are_rarely_lost(near):
+    t = near.percent / 100
+    same = t + (1 - t) / 256
+    one = np.array([1.0])
+    for _ in range(BATCH):
+        one = np.convolve(one, [1 - same, same])
+    left = np.array([1.0])  # by number of equal min-hashes, the chance to be there still
+    for least in near.least_matches():
+        left = np.convolve(left, one)
+        left[:least] = 0
+    bands = (1 - t ** near.band_rows()) ** (HASHES // near.band_rows())
+    assert 1 - left.sum() + bands <= near.miss
+
+
 def test_boilerplate_lines(spark):
     line = "Accept all cookies"
     rows = [(i, f"own text number {i} of this site\n {line}\n\nmore {i}", f"s{i % 6}") for i in range(12)]
