@@ -90,6 +90,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     Items of fewer than eight words are too short to tell and match nothing,
     as do null texts. Repeated rows are reported once.
     """
+    return (_copies(docs, benchmark, id_col, text_col, item_col, item_text_col, min_share)
+            .groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col))
+            .agg(F.max("matched_share").alias("matched_share"), F.max("n_slots").alias("n_slots"),
+                 F.min("n_changed").alias("n_changed")))
+
+
+def _copies(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+            item_col: str = "item_id", item_text_col: str = "text", min_share: float = 0.5) -> DataFrame:
+    """Each copy of an item, with ``id`` and text hash (``copy``) of its document."""
     items = materialize(benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
                         .where("text is not null").withColumn("words", _aligned(F.col("text"))), "items")
     slots, exact = F.col("words.slot"), F.col("words.exact")
@@ -154,14 +163,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     checked = (runs.join(items.select("item", F.col("words").alias("item_words")).dropDuplicates(["item"]), "item")
                .join(hit.select("id", "copy", F.col("words").alias("doc_words")).dropDuplicates(["id", "copy"]),
                      ["id", "copy"])
-               .select("id", "item", "matched_share", values.alias("values"))
-               .select("id", "item", "matched_share", _counterparts(F.col("values")).alias("slots")))
+               .select("id", "copy", "item", "matched_share", values.alias("values"))
+               .select("id", "copy", "item", "matched_share", _counterparts(F.col("values")).alias("slots")))
     return (checked.where(F.forall("slots", lambda v: v["one"]))
-            .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "matched_share",
-                    F.size("slots").alias("n_slots"),
-                    F.size(F.filter("slots", lambda v: v["changed"])).alias("n_changed"))
-            .groupBy(id_col, item_col).agg(F.max("matched_share").alias("matched_share"),
-                                           F.max("n_slots").alias("n_slots"), F.min("n_changed").alias("n_changed")))
+            .select("id", "copy", "item", "matched_share", F.size("slots").alias("n_slots"),
+                    F.size(F.filter("slots", lambda v: v["changed"])).alias("n_changed")))
 
 
 def _longest_run(found: Column) -> Column:
@@ -210,6 +216,7 @@ def _bare(word: Column) -> Column:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       **options) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    found = find_contamination(docs, benchmark, id_col, text_col, **options).select(
-        F.col(id_col).alias("_found_id")).distinct()
-    return docs.join(found, F.col(id_col) == F.col("_found_id"), "left_anti")
+    found = _copies(docs, benchmark, id_col, text_col, **options).select(
+        F.col("id").alias("_found_id"), F.col("copy").alias("_text_hash")).distinct()
+    return docs.join(found, (F.col(id_col) == F.col("_found_id")) & (F.xxhash64(text_col) == F.col("_text_hash")),
+                     "left_anti")

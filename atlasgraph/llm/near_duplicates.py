@@ -128,6 +128,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     repeat an id belong to the group of their own text. Other columns of
     ``docs`` are ignored.
     """
+    return _grouped(docs, id_col, text_col, near).drop("_text_hash")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, near: Similarity) -> DataFrame:
+    """The groups with ``_text_hash``, which tells rows that repeat an id apart."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
 
@@ -137,20 +142,22 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             full = [s for s in sets if len(s)]
             signed = iter(_signatures(full))
             yield pa.record_batch({
-                "id": batch["id"], "n": pa.array([len(s) for s in sets], pa.int64()),
+                "id": batch["id"], "copy": batch["copy"], "n": pa.array([len(s) for s in sets], pa.int64()),
                 "node": pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
                 "sig": pa.array([next(signed) if len(s) else None for s in sets], pa.binary())})
 
-    sketches = materialize(texts.mapInArrow(sketch, f"id {id_type}, n long, node long, sig binary"), "sketches")
+    sketches = materialize(texts.withColumn("copy", F.xxhash64("text")).mapInArrow(
+        sketch, f"id {id_type}, copy long, n long, node long, sig binary"), "sketches")
     classes = materialize(
         sketches.where("id is not null and node is not null").groupBy("node")
         .agg(F.min("id").alias("first_id"), F.first("sig").alias("sig")), "classes")
     groups = _linked_classes(classes, texts, near)
     of_class = smallest_ids(classes, groups)
     own = F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id"))
-    return (sketches.select("id", "n", "node").join(of_class, "node", "left")
+    return (sketches.select("id", "copy", "n", "node").join(of_class, "node", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-                    F.when(F.col("id").isNotNull(), own).alias("component_id"))
+                    F.when(F.col("id").isNotNull(), own).alias("component_id"),
+                    F.col("copy").alias("_text_hash"))
             .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))
 
 
@@ -158,9 +165,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          near: Similarity = Similarity()) -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest id.
     Rows that repeat that id and text all stay."""
-    gone = near_duplicate_groups(docs, id_col, text_col, near).where(~F.col("kept")).select(
-        F.col(id_col).alias("_dropped_id"))
-    return docs.join(gone, F.col(id_col) == F.col("_dropped_id"), "left_anti")
+    gone = _grouped(docs, id_col, text_col, near).where(~F.col("kept")).select(
+        F.col(id_col).alias("_dropped_id"), "_text_hash")
+    return docs.join(gone, (F.col(id_col) == F.col("_dropped_id")) & (F.xxhash64(text_col) == F.col("_text_hash")),
+                     "left_anti")
 
 
 def _linked_classes(classes: DataFrame, texts: DataFrame, near: Similarity) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from atlasgraph.llm.decontamination import find_contamination
+from atlasgraph.llm.decontamination import drop_contaminated, find_contamination
 from atlasgraph.llm.html_text import extract_text, html_to_text
 from atlasgraph.llm.language import UNDETERMINED, codewords, fit_language, identify_language
 from atlasgraph.llm.line_dedup import remove_boilerplate_lines
@@ -177,6 +177,15 @@ def test_contamination_with_words_put_in_or_left_out(spark):
     assert got[0, 0]["matched_share"] == 1 - 7 / (len(words) - 7)
 
 
+def test_rows_that_repeat_an_id_are_dropped_by_their_own_text(spark):
+    item = "which small river runs under the new stone bridge by the old mill"
+    rows = [(1, item), (2, item), (2, "a text of its own that nothing else is like")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r) for r in drop_near_duplicates(docs).collect()) == [rows[0], rows[2]]
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [tuple(r) for r in drop_contaminated(docs, bench).collect()] == [rows[2]]
+
+
 def test_language(spark):
     rng = random.Random(2)
     parts = {"xa": ["ka", "ro", "mi"], "xb": ["zu", "el", "th"], "xc": ["ong", "ie", "sk"]}  # made-up languages
