@@ -20,6 +20,7 @@ from atlasgraph.llm.quality import fit_quality, quality_scorer
 from atlasgraph.llm.sharding import assign_shards
 from atlasgraph.llm.substring_dedup import remove_repeated_passages
 from atlasgraph.llm.tables import read_table
+from atlasgraph.llm.window_packing import pack_in_windows
 
 
 def fold(doc_id: str, folds: int) -> Column:
@@ -96,3 +97,8 @@ def pack_sequences(spark: SparkSession, location: str) -> DataFrame:
 def page_texts(spark: SparkSession, location: str) -> DataFrame:
     """The visible text of every web page."""
     return extract_text(read_table(spark, location, "pages"))
+
+
+def pack_windows(spark: SparkSession, location: str) -> DataFrame:
+    """The place of every document's tokens in full sequences of 1024 tokens."""
+    return pack_in_windows(read_table(spark, location, "documents"), capacity=1024)

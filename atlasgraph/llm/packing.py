@@ -16,12 +16,8 @@ documents of that length. Texts are read once and never shuffled.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from collections import defaultdict
-from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -29,30 +25,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from atlasgraph.llm.tokens import encoder, read_vocabulary
 from atlasgraph.operators.stages import materialize
 
-END = 0  # the token that follows every document
-
-# How the byte-level vocabulary parts a text before it merges bytes.
-PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-SPECIAL = "<|endoftext|>"  # one token where a text holds it; its id follows the last rank
-
-
-def read_ranks(path: str | None = None) -> bytes:
-    """A file of merge ranks; by default byte_bpe_50k.tiktoken, the ranks of
-    byte_bpe_50k.json, in the folder that TOKENIZER_DIR names."""
-    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes()
-
-
-def encoder(ranks: bytes):
-    """A function from a text to its token ids."""
-    import tiktoken
-
-    merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges,
-                                 special_tokens={SPECIAL: len(merges)})
-    return partial(encoding.encode_to_numpy, allowed_special={SPECIAL})
-
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = 2048,
                    ranks_path: str | None = None, with_ids: bool = False) -> DataFrame:
@@ -69,14 +44,14 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    model = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    model = docs.sparkSession.sparkContext.broadcast(read_vocabulary(ranks_path))
 
     def cut(batches):
         encode, seen, task = encoder(model.value), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
             rows = defaultdict(list)
             for row, text in enumerate(batch["text"]):
-                ids = np.append(encode(text.as_py() or ""), np.uint32(END)).astype("<u4")
+                ids = encode(text.as_py())
                 first = len(ids) % capacity or capacity
                 edges = [0, *range(first, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
