@@ -112,28 +112,43 @@ def near_words(words: DataFrame, min_length: int) -> DataFrame:
                 # The rarest first. Grams outside the dictionary are rarer than those
                 # at full length that are in it; both words sort a gram they share alike.
                 grams.sort(key=lambda g: (order.get(g[0], 0), -len(g[0]), g))
+                letters = _letters(word)
                 for gram, at in grams[:touched + 1]:
-                    rows.append((f"<{at}{gram}", word))
-                    rows.append((f">{len(word) - at}{gram}", word))
-            yield pa.record_batch([pa.array([r[i] for r in rows], pa.string()) for i in (0, 1)], names=["key", "word"])
-
-    listed = words.mapInArrow(keys, "key string, word string").withColumn("size", F.length("word"))
-    listed = materialize(listed.withColumn("key", F.xxhash64("key")), "gram_lists")
+                    rows.append((f"{at}{gram}", True, word, letters))
+                    rows.append((f"{len(word) - at}{gram}", False, word, letters))
+            types = (pa.string(), pa.bool_(), pa.string(), pa.int64())
+            yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)],
+                                  names=["key", "from_begin", "word", "letters"])
+
+    listed = words.mapInArrow(keys, "key string, from_begin boolean, word string, letters long").withColumn(
+        "size", F.length("word"))
+    listed = materialize(listed.withColumn("key", F.xxhash64("key", "from_begin")), "gram_lists")
     lists = materialize(listed.groupBy("key").agg(F.count("*").alias("words")).where("words > 1"), "list_sizes")
     dealt = listed.join(lists, "key").withColumn("blocks", F.ceil(F.col("words") / BLOCK).cast("int")).withColumn(
         "own", F.pmod(F.xxhash64("word"), F.col("blocks")).cast("int"))
     # A long list is compared block by block: i with j for i <= j.
     dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "key", "word", "size", "own", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"))
+        "key", "from_begin", "word", "letters", "size", "own", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"))
     a, b = dealt.where("own = i").alias("a"), dealt.where("own = j").alias("b")
     pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.i") == F.col("b.i")) & (F.col("a.j") == F.col("b.j"))
-                   & (F.abs(F.col("a.size") - F.col("b.size")) <= 1)
+                   # Words of one size share the gram's distance from both ends; once is enough.
+                   & F.when(F.col("a.from_begin"), F.abs(F.col("a.size") - F.col("b.size")) <= 1).otherwise(
+                       F.abs(F.col("a.size") - F.col("b.size")) == 1)
+                   & (F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters"))) <= 2)
                    & ((F.col("a.i") < F.col("a.j")) | (F.col("a.word") < F.col("b.word")))
                    & _one_edit(F.col("a.word"), F.col("b.word"), F.col("a.size"), F.col("b.size"))).select(
         F.col("a.word").alias("word"), F.col("b.word").alias("other"))
     return pairs.unionByName(pairs.select(F.col("other").alias("word"), F.col("word").alias("other"))).distinct()
 
 
+def _letters(word: str) -> int:
+    """The letters that a word has, as bits; one edit changes two of them at most."""
+    out = 0
+    for letter in set(word):
+        out |= 1 << ord(letter) % 63
+    return out
+
+
 def _one_edit(a: Column, b: Column, size_a: Column, size_b: Column) -> Column:
     """Whether two different words, whose sizes differ by one at most, are one edit apart."""
     def same_start(n: Column, step: Column) -> Column:
