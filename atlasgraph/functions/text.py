@@ -166,3 +166,25 @@ def text_grams(text, lengths) -> Column:
     if not parts:
         return F.array().cast("array<string>")
     return F.array_distinct(parts[0] if len(parts) == 1 else F.concat(*parts))
+
+
+MONTHS = "JAN FEB MAR APR MAY JUN JUL AUG SEP OCT NOV DEC".split()
+
+
+def parse_feed_date(text: Column) -> Column:
+    """The day that a date text of the leaked feed names: ``04-MAY-2009``,
+    ``2009-05-04`` or ``5/4/2009`` (month first), in any letter case and with or
+    without leading zeros. Null for impossible days and all other texts."""
+    def found(pattern: str, order: tuple[int, int, int], month_name: bool = False) -> Column:
+        def part(group: int) -> Column:
+            return F.regexp_extract(text, pattern, group)
+
+        year, month, day = (part(g) for g in order)
+        if month_name:
+            month = F.array_position(F.array(*map(F.lit, MONTHS)), F.upper(month)).cast("string")
+        whole = F.concat_ws("-", F.lpad(year, 4, "0"), F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+        return F.when(F.regexp_like(text, F.lit(pattern)), whole.try_cast("date"))
+
+    return F.coalesce(found(r"^0*(\d{1,2})-([A-Za-z]{3})-0*(\d{1,4})\z", (3, 2, 1), True),
+                      found(r"^0*(\d{1,4})-0*(\d{1,2})-0*(\d{1,2})\z", (1, 2, 3)),
+                      found(r"^0*(\d{1,2})/0*(\d{1,2})/0*(\d{1,4})\z", (3, 1, 2)))

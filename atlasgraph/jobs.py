@@ -21,9 +21,9 @@ from atlasgraph.plans import addresses as A
 from atlasgraph.plans import gazetteer as G
 from atlasgraph.plans import relations as R
 from atlasgraph.plans import reports as P
+from atlasgraph.plans import connections, offices, ownership
 from atlasgraph.plans import warehouse as W
 from atlasgraph.plans.company_names import match_companies
-from atlasgraph.plans.ownership import controlling_parties as find_controlling_parties
 from atlasgraph.session import scratch_path
 from atlasgraph.sources.store import LoadStopped, WarehouseStore
 from atlasgraph.sources.tables import Feeds
@@ -172,6 +172,11 @@ def unused_gazetteer_names(spark, location):
     return G.unused_names(_feeds(spark, location))
 
 
+def misspelled_city_addresses(spark, location):
+    feeds = _feeds(spark, location)
+    return G.misspelled_cities(feeds, _addresses(feeds))
+
+
 # --- text and matching views ------------------------------------------------------
 
 def split_address_parts(spark, location):
@@ -351,17 +356,9 @@ def resume_warehouse_load(spark, location, root: str | None = None,
 
 # --- graph reports ----------------------------------------------------------------
 
-def _endpoint(kind: str):
-    return F.struct(F.col(f"rel_{kind}_type").alias("t"), F.col(f"rel_{kind}_id").alias("i"))
-
-
 def ownership_components(spark, location):
-    edges = build_relations(spark, location)
-    e = edges.where(F.col("rel_source_id").isNotNull() & F.col("rel_target_id").isNotNull()
-                    & F.col("rel_source_type").isNotNull() & F.col("rel_target_type").isNotNull()
-                    & ~F.col("rel_target_type").isin("city", "country"))
-    labels = materialize(connected_components(
-        e.select(_endpoint("source").alias("a"), _endpoint("target").alias("b"))), "components")
+    links = connections.party_links(build_relations(spark, location))
+    labels = materialize(connected_components(links), "components")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select(
         F.col("vertex.t").alias("vertex_type"), F.col("vertex.i").alias("vertex_id"),
@@ -374,13 +371,32 @@ def ultimate_owners(spark, location):
     own = edges.where(F.col("rel_type").isin("own/control", "owner/control")
                       & F.col("rel_source_id").isNotNull() & F.col("rel_target_id").isNotNull()
                       & F.col("rel_source_type").isNotNull() & F.col("rel_target_type").isNotNull())
-    found = reachable_sinks(own.select(_endpoint("source").alias("src"), _endpoint("target").alias("dst")))
+    found = reachable_sinks(own.select(connections.vertex("source").alias("src"),
+                                       connections.vertex("target").alias("dst")))
     return found.select(F.col("start.t").alias("node_type"), F.col("start.i").alias("node_id"),
                         F.col("cur.t").alias("owner_type"), F.col("cur.i").alias("owner_id"), "hops")
 
 
 def controlling_parties(spark, location):
-    return find_controlling_parties(_feeds(spark, location))
+    return ownership.controlling_parties(_feeds(spark, location))
+
+
+def ownership_rings(spark, location):
+    return ownership.ownership_rings(_feeds(spark, location))
+
+
+def overlapping_offices(spark, location):
+    return offices.overlapping_offices(_feeds(spark, location))
+
+
+def rejected_office_terms(spark, location):
+    return offices.rejected_terms(_feeds(spark, location))
+
+
+def shortest_link(spark, location, a: int | None = None, b: int | None = None):
+    feeds = _feeds(spark, location)
+    addresses = materialize(_addresses(feeds), "addresses")
+    return connections.shortest_link(R.build_relations(feeds, addresses), addresses, a, b)
 
 
 def match_companies_across_feeds(spark, location):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from atlasgraph.functions.text import blocking_key, has_wildcard, like_pattern, text_grams
 from atlasgraph.operators.stages import materialize
-from atlasgraph.sources.tables import BROADCAST_MAX_ROWS
+from atlasgraph.sources.tables import BROADCAST_MAX_ROWS, bounded_broadcast
 
 # Length of the blocking key. Names shorter than this are keyed on the whole
 # name, which the text grams (lengths 0..k) still hold.
@@ -255,3 +255,33 @@ def attach_row(df: DataFrame, row: DataFrame) -> DataFrame:
     values = found[0] if found else dict.fromkeys(row.columns)
     out = df.select(*df.columns, *[F.lit(values[f.name]).cast(f.dataType).alias(f.name) for f in row.schema.fields])
     return out if found else out.where(F.lit(False))
+
+
+def one_edit_join(texts: DataFrame, names: DataFrame, text_col: str, name_col: str, on: Sequence[str] = (),
+                  fixed_below: int = 5) -> DataFrame:
+    """Pairs of a text and a name that are equal or differ by one inserted,
+    removed or replaced character, with that number as ``distance``.
+
+    Two strings are at most one edit apart only if they, or what is left of one
+    or both without one character, are the same. So both sides are listed under
+    these shorter forms too and meet in an equi-join; the pairs are then checked.
+    Names of fewer than ``fixed_below`` characters must be equal to the text.
+    ``on`` names columns that both sides have and that must be equal as well.
+    Texts much longer than any name are left out before they are listed.
+    """
+    longest = names.agg(F.max(F.length(name_col))).head()[0] or 0
+    texts = texts.where(F.length(text_col) <= longest + 1)
+
+    def listed(df: DataFrame, col: str, whole_only: Column) -> DataFrame:
+        without_one = F.transform(F.sequence(F.lit(1), F.length(col)), lambda i: F.concat(
+            F.substring(col, F.lit(1), i - 1), F.substring(col, i + 1, F.length(col))))
+        forms = F.when(whole_only, F.array(col)).otherwise(F.array_distinct(F.concat(F.array(col), without_one)))
+        return df.withColumn("_form", F.explode(F.transform(forms, lambda x: F.xxhash64(x, *on))))
+
+    short = F.length(name_col) < fixed_below
+    left = listed(texts, text_col, F.length(text_col) < fixed_below - 1)
+    right = bounded_broadcast(listed(names, name_col, short))
+    edits = F.when(short, F.when(F.col(text_col) == F.col(name_col), 0).otherwise(-1)).otherwise(
+        F.levenshtein(text_col, name_col, 1))
+    return (left.join(right, [*on, "_form"]).withColumn("distance", edits).where("distance >= 0")
+            .drop("_form").distinct())

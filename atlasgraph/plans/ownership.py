@@ -1,10 +1,12 @@
-"""Who controls a company, counting stakes held through other companies."""
+"""Who controls a company, counting stakes held through other companies, and
+which companies own each other in a circle."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atlasgraph.operators.graph import strongly_connected
 from atlasgraph.operators.stages import GrowingTable, materialize
 from atlasgraph.sources.tables import Feeds
 
@@ -66,3 +68,28 @@ def _passed_on(upper: DataFrame, lower: DataFrame) -> DataFrame:
     """Parties of ``upper`` with the companies that their companies control by ``lower``."""
     return (upper.withColumnRenamed("company", "via")
             .join(lower.withColumnRenamed("party", "via"), "via").select("party", "company"))
+
+
+def ownership_rings(feeds: Feeds) -> DataFrame:
+    """Companies that own each other in a circle of any length.
+
+    Returns for each of them ``company_id``, ``ring_id`` (the smallest company
+    of its ring), ``ring_size`` and ``outside_owners``: how many parties outside
+    the ring own a part of any of its companies. A stake without a stated share
+    counts, one of nothing doesn't.
+    """
+    held = materialize(
+        feeds.openownership_relationships.where(
+            (F.col("interest_type") == "shareholding") & (F.coalesce("share_percent", F.lit(1.0)) > 0)
+            & (F.col("interest_statement_id") != F.col("subject_statement_id")))
+        .select(F.col("interest_statement_id").alias("owner"), F.col("subject_statement_id").alias("company"))
+        .distinct(), "holdings")
+    rings = materialize(strongly_connected(held, "owner", "company").select(
+        F.col("vertex").alias("company_id"), F.col("component").alias("ring_id")), "rings")
+    outside = (held.join(rings.toDF("company", "ring_id"), "company")
+               .join(rings.toDF("owner", "owner_ring"), "owner", "left")
+               .where(~F.col("owner_ring").eqNullSafe(F.col("ring_id")))
+               .groupBy("ring_id").agg(F.countDistinct("owner").alias("outside_owners")))
+    sizes = rings.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
+    return rings.join(sizes, "ring_id").join(outside, "ring_id", "left").select(
+        "company_id", "ring_id", "ring_size", F.coalesce("outside_owners", F.lit(0)).cast("long").alias("outside_owners"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atlasgraph.functions.text import address_parts, normalize_rel_type, words_to_commas
+from atlasgraph.operators.pairs import pairs_within
 from atlasgraph.operators.skew import skew_safe_join
 from atlasgraph.schemas import INPUTS, NON_LEAK_SOURCES, REGISTER_SOURCE, REGISTRY_SOURCE
 from atlasgraph.sources.tables import Feeds, bounded_broadcast
@@ -169,30 +170,18 @@ def top_cities_by_entities(edges: DataFrame, k: int = 50) -> DataFrame:
     return _top_with_ties(per, "n_entities", k)
 
 
-def shared_officer_entity_pairs(edges: DataFrame, chunk: int = 1000) -> DataFrame:
+def shared_officer_entity_pairs(edges: DataFrame) -> DataFrame:
     """Pairs of entities a < b that share an officer, with the count of
-    distinct shared officers.
-
-    An officer with m entities yields m^2 pairs. To keep that off one task,
-    an officer's entities are dealt into ceil(m / chunk) buckets and the
-    other side of the self-join is replicated to every bucket, so each task
-    pairs at most ``chunk`` right-hand entities per officer.
-    """
+    distinct shared officers. Officers of very many entities are dealt out in
+    blocks."""
     e = edges.where(F.col("rel_source_id").isNotNull() & F.col("rel_target_id").isNotNull())
     fwd = e.where((F.col("rel_source_type") == "officer") & (F.col("rel_target_type") == "entity")).select(
         F.col("rel_source_id").alias("officer"), F.col("rel_target_id").alias("entity"))
     rev = e.where((F.col("rel_source_type") == "entity") & (F.col("rel_target_type") == "officer")).select(
         F.col("rel_target_id").alias("officer"), F.col("rel_source_id").alias("entity"))
-    links = fwd.unionByName(rev).distinct()
-    degree = links.groupBy("officer").agg(F.count(F.lit(1)).alias("_deg"))
-    sized = links.join(degree, "officer").withColumn(
-        "_buckets", F.greatest(F.lit(1), F.ceil(F.col("_deg") / F.lit(chunk))).cast("int"))
-    left = sized.select("officer", F.col("entity").alias("entity_a"),
-                        F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_salt"))
-    right = sized.select("officer", F.col("entity").alias("entity_b"),
-                         F.pmod(F.xxhash64("entity"), F.col("_buckets")).cast("int").alias("_salt"))
-    pairs = left.join(right, ["officer", "_salt"]).where(F.col("entity_a") < F.col("entity_b"))
-    return pairs.groupBy("entity_a", "entity_b").agg(F.count(F.lit(1)).alias("n_officers"))
+    pairs = pairs_within(fwd.unionByName(rev).distinct(), ["officer"], "entity")
+    return pairs.groupBy(F.col("a.entity").alias("entity_a"), F.col("b.entity").alias("entity_b")).agg(
+        F.count("*").alias("n_officers"))
 
 
 def cross_feed_id_collisions(feeds: Feeds) -> DataFrame:
