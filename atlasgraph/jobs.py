@@ -24,6 +24,7 @@ from atlasgraph.plans import reports as P
 from atlasgraph.plans import connections, offices, ownership
 from atlasgraph.plans import warehouse as W
 from atlasgraph.plans.company_names import match_companies
+from atlasgraph.plans.influence import influence_rank as find_influence
 from atlasgraph.session import scratch_path
 from atlasgraph.sources.store import LoadStopped, WarehouseStore
 from atlasgraph.sources.tables import Feeds
@@ -389,6 +390,25 @@ def overlapping_offices(spark, location):
     return offices.overlapping_offices(_feeds(spark, location))
 
 
+def influence_rank(spark, location):
+    return find_influence(_feeds(spark, location))
+
+
+def closed_triads(spark, location):
+    return connections.closed_triads(build_relations(spark, location))
+
+
+def changed_relations(spark, location, before: DataFrame | None = None, after: DataFrame | None = None):
+    """What changes between two relation tables; by default between the build
+    with lookups across feeds and the one with lookups within each feed."""
+    if before is None or after is None:
+        feeds = _feeds(spark, location)
+        addresses = materialize(_addresses(feeds), "addresses")
+        before = R.build_relations(feeds, addresses) if before is None else before
+        after = R.build_relations(feeds, addresses, R.SCOPED) if after is None else after
+    return P.changed_relations(before, after)
+
+
 def rejected_office_terms(spark, location):
     return offices.rejected_terms(_feeds(spark, location))
 

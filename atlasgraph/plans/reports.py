@@ -372,3 +372,14 @@ def node_profiles(feeds: Feeds, addresses: DataFrame, relations: DataFrame) -> D
         "node_id", "source", "node_type",
         *[F.coalesce(c, none).alias(c) for c in ("names", "jurisdictions", "cities")],
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_owners", "n_owned")])
+
+
+def changed_relations(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Relations that one relation table holds more often than another, with
+    both numbers of rows (``n_before``, ``n_after``). Warehouse ids don't matter,
+    so that a table that was only numbered anew has no changes."""
+    relation = ["rel_type", "source", "source_rel_source_id", "source_rel_target_id", "rel_source_type", "rel_target_type"]
+    both = before.select(*relation, F.lit(1).alias("old"), F.lit(0).alias("new")).unionByName(
+        after.select(*relation, F.lit(0).alias("old"), F.lit(1).alias("new")))
+    return both.groupBy(*relation).agg(F.sum("old").alias("n_before"), F.sum("new").alias("n_after")).where(
+        "n_before != n_after")
