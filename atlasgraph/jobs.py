@@ -510,6 +510,17 @@ def stream_label_counts(spark, location, root: str | None = None):
     return out if out is not None else spark.createDataFrame([], "source string, label string, n bigint")
 
 
+def registration_bursts(spark, location, root: str | None = None, gap: int = 14):
+    """Leaked relationships streamed from ``location`` into dated registrations
+    under ``root``, and the bursts among all that are stored there."""
+    from atlasgraph.plans.registrations import registration_bursts as find_bursts
+    from atlasgraph.streaming.leak_stream import read_table_stream, start_registrations
+    root = root or scratch_path(spark, "registration_bursts")
+    stream = read_table_stream(spark, location, "icij_relationships")
+    start_registrations(stream, f"{root}/registrations", f"{root}/checkpoint").awaitTermination()
+    return find_bursts(spark.read.parquet(f"{root}/registrations"), gap)
+
+
 def stream_leak_address_resolution(spark, location, root: str | None = None):
     """Leaked addresses streamed from ``location`` and resolved with upserts
     per node id; returns the stored result once the available input is done."""

@@ -16,6 +16,7 @@ from pyspark.sql.utils import AnalysisException
 from atlasgraph.functions.text import normalize_rel_type
 from atlasgraph.operators.stages import materialize
 from atlasgraph.plans import addresses as A
+from atlasgraph.plans.registrations import registrations
 from atlasgraph.plans.relations import checked_lookup, map_leak_relationships
 from atlasgraph.schemas import INPUTS, TIER_COLUMNS
 from atlasgraph.sources.tables import Feeds
@@ -60,6 +61,15 @@ def start_leak_edges(feeds: Feeds, addresses: DataFrame, relationships: DataFram
     return _trigger(writer, once).start(out_path)
 
 
+def start_registrations(relationships: DataFrame, out_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Append the dated registrations among arriving relationships to
+    ``out_path``. Bursts of them can be found there at any time; as nothing is
+    ever closed, a row that arrives years late still joins its burst."""
+    writer = (registrations(relationships).writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, once).start(out_path)
+
+
 def _versioned_writer(out_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from atlasgraph.plans import addresses as A
 from atlasgraph.plans import relations as R
 from atlasgraph.plans import warehouse as W
+from atlasgraph.plans.registrations import registration_bursts, registrations
 from atlasgraph.sources.store import LoadStopped, WarehouseStore
 from atlasgraph.sources.tables import Feeds
 from atlasgraph.streaming.leak_stream import (
     latest_version, read_stream, read_table_stream, resolved_addresses, start_address_resolution, start_label_counts,
-    start_leak_edges,
+    start_leak_edges, start_registrations,
 )
 
 from oracle import bag
@@ -50,6 +51,27 @@ def test_stream_edges_survive_a_restart(spark, feeds, scratch):
     assert _same(spark.read.parquet(out), R.icij_edges(feeds, addresses))
 
 
+def test_bursts_from_a_stream_with_a_restart(spark, feeds, scratch):
+    rows = feeds.icij_relationships
+    # The oldest registrations arrive last, after a restart.
+    late = F.col("start_date").like("%1990%") | F.col("start_date").like("%2001%")
+    for part in (rows.where(~F.coalesce(late, F.lit(False))), rows.where(late), rows.limit(50)):
+        part.coalesce(2).write.mode("append").parquet(f"{scratch}/arrivals")
+        stream = read_stream(spark, f"{scratch}/arrivals", "icij_relationships", files_per_trigger=1)
+        start_registrations(stream, f"{scratch}/registrations", f"{scratch}/ck").awaitTermination()
+    got = registration_bursts(spark.read.parquet(f"{scratch}/registrations"))
+    assert got.count() > 0 and _same(got, registration_bursts(registrations(rows)))
+
+
+def test_bursts_end_after_the_gap(spark):
+    days = [("a", 1, "2020-01-01"), ("b", 1, "2020-01-15"), ("c", 1, "2020-01-30"), ("c", 1, "2020-02-01"),
+            ("d", 2, "2020-01-01"), ("e", 2, "2020-01-16"), ("a", 1, "2020-01-01")]
+    found = spark.createDataFrame(days, "company string, address_node_id int, day string").selectExpr(
+        "'s' as sourceid", "address_node_id", "company", "cast(day as date) as day")
+    assert [(r.address_node_id, str(r.first_day), str(r.last_day), r.n_companies)
+            for r in registration_bursts(found).collect()] == [(1, "2020-01-01", "2020-01-15", 2)]
+
+
 def test_label_counts_over_several_batches(spark, feeds, scratch):
     arrivals = f"{scratch}/arrivals"
     _split(feeds.icij_relationships, arrivals, 3)
