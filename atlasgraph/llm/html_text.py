@@ -35,10 +35,13 @@ WALLS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"sel
 DEEPEST = 300  # elements nested deeper are taken as siblings, as browsers do
 WIDEST = 40  # columns of a table are aligned up to this width
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
+# A tag or quote that never closes takes up the rest of the page, as in browsers;
+# so every match goes on where the last one ended, however broken the page is.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|"""
+                    r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+)(>|\Z)""", re.S)
 _UNSEEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)(?!\s*=\s*["']?until)|display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)"""
                      r"""|^(?=.*\btype\s*=\s*["']?hidden)""", re.I | re.S)
-_QUOTED = re.compile(r"""([\w-]+)\s*=\s*("[^"]*"|'[^']*')""")
+_QUOTED = re.compile(r"""(?<![\w-])([\w-]+)\s*=\s*("[^"]*"|'[^']*')""")
 
 
 def _unseen(attributes: str) -> bool:
@@ -62,6 +65,8 @@ def build_tree(html: str) -> list:
         at = m.end()
         if m[2] is None:
             continue
+        if not m[4]:
+            break
         tag = m[2].lower()
         if m[1]:
             for i in range(len(stack) - 1, 0, -1):

@@ -55,6 +55,17 @@ def test_plan_uses_every_piece_once_and_wastes_little():
     assert sum(t for _, t in plan) <= 1.001 * lengths.sum() / 2048 + 1
 
 
+def test_more_documents_only_split_what_overflows(spark):
+    docs = [(i, "x" * 100) for i in range(260)]
+    before, after = ({r["doc_id"]: r for r in assign_shards(spark.createDataFrame(docs[:n], "doc_id long, text string"),
+                                                           max_bytes=5000).collect()} for n in (200, 260))
+    held = defaultdict(int)
+    for i, r in after.items():  # what the old shards would hold now
+        held[next(b["shard"] for b in before.values() if r["shard"].startswith(b["shard"]))] += 100
+    moved = {b["shard"] for i, b in before.items() if after[i]["shard"] != b["shard"]}
+    assert moved == {shard for shard, n in held.items() if n > 5000} and moved < held.keys()
+
+
 def test_shards_fit(spark):
     rng = random.Random(5)
     rows = [(i, "x" * rng.randrange(100), "s") for i in range(500)] + [(7, "same" * 20, "s")] * 100
@@ -68,6 +79,9 @@ def test_shards_fit(spark):
     assert {r["doc_id"] for r in got if size[r["shard"]] > 1000 and r["n_bytes"]} == {900}
     names = sorted(s for s in size if "-" not in s)
     assert not any(b.startswith(a) for a, b in zip(names, names[1:]))  # no prefix leads into another
+    for a in names:  # no bucket was split that fits
+        if a:
+            assert sum(n for b, n in size.items() if b.startswith(a[:-1])) > 1000
     assert assign_shards(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 

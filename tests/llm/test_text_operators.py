@@ -238,3 +238,15 @@ def test_empty_tables(docs, spark):
     for out in (remove_repeated_passages(none), near_duplicate_groups(none), remove_boilerplate_lines(none),
                 find_contamination(none, bench), find_contamination(docs, bench)):
         assert out.count() == 0
+
+
+def test_broken_pages_take_linear_time():
+    from time import process_time
+
+    from atlasgraph.llm.html_text import html_to_text
+    start = process_time()
+    assert html_to_text("seen " + "<a " * 350_000) == "seen"
+    assert html_to_text("seen " + "<a b='" * 160_001) == "seen"
+    assert html_to_text("<p title='x>no</p>y'>yes</p> <b>too") == "yes\n\ntoo"
+    assert html_to_text("<a " + "b" * 1_000_000 + ">t") == "t"
+    assert process_time() - start < 20
