@@ -25,6 +25,7 @@ from atlasgraph.plans import connections, offices, ownership
 from atlasgraph.plans import warehouse as W
 from atlasgraph.plans.company_names import match_companies
 from atlasgraph.plans.influence import influence_rank as find_influence
+from atlasgraph.plans.nodes import with_missing_nodes
 from atlasgraph.session import scratch_path
 from atlasgraph.sources.store import LoadStopped, WarehouseStore
 from atlasgraph.sources.tables import Feeds
@@ -178,6 +179,11 @@ def misspelled_city_addresses(spark, location):
     return G.misspelled_cities(feeds, _addresses(feeds))
 
 
+def suggest_gazetteer_names(spark, location):
+    feeds = _feeds(spark, location)
+    return G.suggested_names(feeds, _addresses(feeds))
+
+
 # --- text and matching views ------------------------------------------------------
 
 def split_address_parts(spark, location):
@@ -286,6 +292,11 @@ def node_lookup(spark, location):
     return R.node_lookup(feeds.nodes, _addresses(feeds))
 
 
+def add_missing_nodes(spark, location, root: str | None = None):
+    """Store the node table with nodes for all feed records that had none."""
+    return _store(spark, root).replace("nodes", lambda: with_missing_nodes(_feeds(spark, location)))
+
+
 def duplicate_node_keys(spark, location):
     from atlasgraph.operators.checks import duplicate_keys
     return duplicate_keys(node_lookup(spark, location), ["source", "source_node_id"])

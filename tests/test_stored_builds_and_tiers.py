@@ -11,6 +11,8 @@ from atlasgraph.operators.stages import materialize
 from atlasgraph.plans import addresses as A
 from atlasgraph.plans import relations as R
 from atlasgraph.plans import reports as P
+from atlasgraph.plans.gazetteer import suggested_names
+from atlasgraph.plans.nodes import with_missing_nodes
 from atlasgraph.plans.warehouse import replace_addresses, replace_relations
 from atlasgraph.sources.store import WarehouseStore
 
@@ -125,3 +127,29 @@ def test_edge_reports(built):
         if r.rel_type == "jurisdiction" and r.rel_source_id is not None and r.rel_target_id is not None:
             hosts.setdefault((r.rel_target_id, r.source), set()).add(r.rel_source_id)
     assert {tuple(r) for r in P.nodes_per_jurisdiction(relations).collect()} == {(*k, len(v)) for k, v in hosts.items()}
+
+
+def test_missing_nodes_are_added_once(spark, feeds):
+    registry = W.REGISTRY + [(D(400), "organisation", "Same number as a person", None, None, None),
+                             (D(9), "official", "No id", None, None, None)]
+    leaks = W.JURISDICTIONS + [(D(60), "entity", "New", None, None, "leak1"), (D(60), "entity", "New", None, None, "leak1"),
+                               (D(60), "entity", "Other leak", None, None, "leak2")]
+    for table, rows in (("cyprus_registry", registry), ("icij_nodes_jurisdictions", leaks)):
+        feeds = feeds.with_table(table, spark.createDataFrame(rows, W.frames(spark)[table].schema))
+    out = with_missing_nodes(feeds)
+    rows = {r.node_id: (r.source, int(r.source_node_id), r.node_type) for r in out.collect()}
+    assert {i: r for i, r in rows.items() if i <= 1008} == {i: (s, int(n), t) for i, s, n, t in W.NODES}
+    assert sorted(r for i, r in rows.items() if i > 1008) == [
+        ("cyprus", 400, "entity"), ("leak1", 60, "entity"), ("leak2", 60, "entity")]
+    assert with_missing_nodes(feeds.with_table("nodes", out)).count() == len(rows) == out.count()
+
+
+def test_places_missing_from_the_gazetteer(spark, feeds):
+    texts = [(1, "Flat 2, Utopia ;United KINGDOM", "GB", None), (2, "Utopia, Utopia", "GB", None), (3, "utopia", "GB", None),
+             (4, "Utopia", "FR", None), (5, "Utopia, London", "GB", 11), (6, "Lyonesse", "GB", None), (7, "York,x", "GB", None),
+             (8, "York, x", "GB", None), (9, "Utopia", "ZZ", None), (9, None, "GB", None)]
+    feeds = feeds.with_table("openownership_addresses", spark.createDataFrame(
+        [(i, D(i), t, c) for i, t, c, _ in texts], "address_id long, statementid decimal(20,0), address string, country string"))
+    addresses = spark.createDataFrame([("openownership", D(i), city) for i, *_, city in texts],
+                                      "source string, source_address_id decimal(20,0), city_id long")
+    assert {tuple(r) for r in suggested_names(feeds, addresses).collect()} == {("GB", "Utopia", 2), ("GB", "x", 2)}
