@@ -21,7 +21,7 @@ from atlasgraph.plans import addresses as A
 from atlasgraph.plans import gazetteer as G
 from atlasgraph.plans import relations as R
 from atlasgraph.plans import reports as P
-from atlasgraph.plans import connections, offices, ownership
+from atlasgraph.plans import connections, offices, ownership, parties
 from atlasgraph.plans import warehouse as W
 from atlasgraph.plans.company_names import match_companies
 from atlasgraph.plans.influence import influence_rank as find_influence
@@ -434,6 +434,16 @@ def match_companies_across_feeds(spark, location):
     return match_companies(_feeds(spark, location))
 
 
+def merge_duplicate_parties(spark, location, root: str | None = None):
+    """The party of each node; also stores the relations between the merged
+    parties as the warehouse's table ``party_relations``."""
+    feeds, store = _feeds(spark, location), _store(spark, root)
+    relations = materialize(R.build_relations(feeds, _addresses(feeds)), "relations")
+    merged = store.replace("parties", lambda: parties.merged_parties(feeds, relations, match_companies(feeds)))
+    store.replace("party_relations", parties.merged_relations(relations, merged))
+    return merged
+
+
 def node_profiles(spark, location):
     feeds = _feeds(spark, location)
     addresses = materialize(_addresses(feeds), "addresses")

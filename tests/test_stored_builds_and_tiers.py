@@ -13,6 +13,7 @@ from atlasgraph.plans import relations as R
 from atlasgraph.plans import reports as P
 from atlasgraph.plans.gazetteer import suggested_names
 from atlasgraph.plans.nodes import with_missing_nodes
+from atlasgraph.plans.parties import merged_parties, merged_relations
 from atlasgraph.plans.warehouse import replace_addresses, replace_relations
 from atlasgraph.sources.store import WarehouseStore
 
@@ -153,3 +154,24 @@ def test_places_missing_from_the_gazetteer(spark, feeds):
     addresses = spark.createDataFrame([("openownership", D(i), city) for i, *_, city in texts],
                                       "source string, source_address_id decimal(20,0), city_id long")
     assert {tuple(r) for r in suggested_names(feeds, addresses).collect()} == {("GB", "Utopia", 2), ("GB", "x", 2)}
+
+
+def test_merged_parties_and_their_relations(spark, feeds):
+    edges = [(1001, 1004, "same", "entity", "entity"), (1002, 1003, "officer", "officer", "other"),
+             (1002, 1004, "owner", "officer", "entity"), (1002, 1001, "owner", "officer", "entity"),
+             (1001, 1006, "owner", "entity", "entity"), (1004, 1001, "registered_address", "entity", "address"),
+             (1001, None, "owner", "entity", None), (1005, 1001, "same", "officer", "address")]
+    relations = spark.createDataFrame([(*e, "s") for e in edges + edges[:3]],
+                                      "rel_source_id long, rel_target_id long, rel_type string, rel_source_type string, "
+                                      "rel_target_type string, source string")
+    # The register's company 102 (node 1006) has the name of the leaked company 50 (node 1001).
+    matches = spark.createDataFrame([("leak", D(50), "openownership", D(102))],
+                                    "feed_a string, id_a decimal(20,0), feed_b string, id_b decimal(20,0)")
+    merged = merged_parties(feeds, relations, matches)
+    rows = {r.node_id: (r.party_id, r.n_nodes, r.sources) for r in merged.collect()}
+    one = (1001, 3, ["leak1", "openownership"])
+    assert rows == {i: one if i in (1001, 1004, 1006) else (i, 1, [s]) for i, s, *_ in W.NODES}
+    got = sorted(map(tuple, merged_relations(relations, merged).select(
+        "rel_source_id", "rel_target_id", "rel_type", "rel_target_type").collect()), key=str)
+    assert got == sorted([(1002, 1003, "officer", "other"), (1002, 1001, "owner", "entity"), (1001, None, "owner", None),
+                          (1001, 1001, "registered_address", "address")], key=str)
