@@ -11,9 +11,10 @@ at least a threshold. The result names each document's connected group.
    it shares no key with a probability of at most ``miss``.
 3. **Hubs first.** Each bucket's first class is compared with its others,
    which links most copies of one original with as many pairs as copies.
-4. **The rest.** Classes of a bucket that are still in different groups are
-   compared within tasks: first each one's best partner, then all others.
-   Buckets of any size are dealt in blocks, and no step writes all pairs.
+4. **The rest.** Where classes of a bucket are still in different groups, tasks
+   first find out by signature which of them have a possible partner there, and
+   then compare the full sets of those. Both steps write at most one row for each
+   class of a bucket, never the pairs. Buckets are dealt in blocks of bounded size.
 
 Every comparison is sequential and Bayesian: signatures are read in batches,
 and a pair goes as soon as the posterior probability of reaching the threshold
@@ -28,7 +29,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from atlasgraph.llm.tables import shuffle_partitions, smallest_ids
@@ -38,7 +39,9 @@ from atlasgraph.operators.stages import materialize
 
 HASHES = 256
 BATCH = 32  # min-hashes read before the posterior is looked at again
-BLOCK = 1024  # classes of one bucket that a task compares with as many others
+BLOCK = 1024  # classes of one bucket that are compared with as many others at a time
+BLOCK_BYTES = 8 << 20  # the most that the signatures and sets of such a block take
+TASK_BYTES = 32 << 20  # what one task holds of them, on average
 
 _rng = np.random.default_rng(5)
 _FACTOR = _rng.integers(0, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
@@ -192,18 +195,13 @@ def _linked_classes(classes: DataFrame, texts: DataFrame, near: Similarity) -> D
                          "bands")
     pairs = shared.where("node != hub").select(F.greatest("node", "hub").alias("a"),
                                                F.least("node", "hub").alias("b")).distinct()
-    tested = materialize(_verify(_promising(pairs, classes, near), classes, texts, near), "links")
-    for best_only in (True, False):
-        links = tested.where("linked")
-        groups = materialize(connected_components(links).select(F.col("vertex").alias("node"), "component"), "groups")
-        more = _between_groups(shared.where("size > 2"), groups, classes, near, best_only)
-        more = materialize(more.join(tested.select("a", "b"), ["a", "b"], "left_anti"), "more_pairs")
-        if more.isEmpty():
-            if best_only:
-                continue
-            return groups
-        tested = tested.unionByName(materialize(_verify(more, classes, texts, near), "more_links"))
-    return connected_components(tested.where("linked")).select(F.col("vertex").alias("node"), "component")
+    links = materialize(_verify(_promising(pairs, classes, near), classes, texts, near), "links").where("linked").select(
+        "a", "b")
+    groups = materialize(connected_components(links).select(F.col("vertex").alias("node"), "component"), "groups")
+    more = materialize(_links_between_groups(shared.where("size > 2"), groups, classes, texts, near), "more_links")
+    if more.isEmpty():
+        return groups
+    return connected_components(links.unionByName(more)).select(F.col("vertex").alias("node"), "component")
 
 
 def _band_keys(sig: np.ndarray, rows: int) -> np.ndarray:
@@ -245,10 +243,8 @@ def _promising(pairs: DataFrame, classes: DataFrame, near: Similarity) -> DataFr
     return both.mapInArrow(compare, "a long, b long")
 
 
-def _verify(pairs: DataFrame, classes: DataFrame, texts: DataFrame, near: Similarity) -> DataFrame:
-    """Adds ``linked``: whether the full sets are similar enough."""
-    pairs = materialize(pairs, "pairs")
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+def _full_sets(nodes: DataFrame, classes: DataFrame, texts: DataFrame, near: Similarity) -> DataFrame:
+    """``node`` and ``shingles``, the whole set of each of the given classes."""
     wanted = classes.select("node", F.col("first_id").alias("id")).join(nodes, "node")
 
     def sets(batches):
@@ -259,67 +255,127 @@ def _verify(pairs: DataFrame, classes: DataFrame, texts: DataFrame, near: Simila
             yield pa.record_batch({"node": batch["node"].take(pa.array(own, pa.int64())),
                                    "shingles": pa.array([found[k].tobytes() for k in own], pa.binary())})
 
-    full = materialize(texts.join(wanted, "id").select("node", "text").mapInArrow(sets, "node long, shingles binary")
+    return materialize(texts.join(wanted, "id").select("node", "text").mapInArrow(sets, "node long, shingles binary")
                        .dropDuplicates(["node"]), "sets")
+
+
+def _common(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many values each of ``others`` shares with ``one``; all are sorted sets."""
+    values = np.concatenate(others)
+    same = one[np.minimum(np.searchsorted(one, values), len(one) - 1)] == values
+    return np.add.reduceat(same.astype(np.int64), np.cumsum([0, *map(len, others[:-1])]))
+
+
+def _linked(one: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of ``others`` are similar enough to ``one``."""
+    common = _common(one, others)
+    return 100 * common >= percent * (len(one) + np.array([len(s) for s in others]) - common)
+
+
+def _sets_of(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(s.as_buffer(), np.uint64) for s in column]
+
+
+def _verify(pairs: DataFrame, classes: DataFrame, texts: DataFrame, near: Similarity) -> DataFrame:
+    """Adds ``linked``: whether the full sets are similar enough."""
+    pairs = materialize(pairs, "pairs")
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    full = _full_sets(nodes, classes, texts, near)
     both = pairs.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
 
     def decide(batches):
         for batch in batches:
-            linked = []
-            for s, t in zip(batch["set_a"], batch["set_b"], strict=True):
-                x, y = np.frombuffer(s.as_buffer(), np.uint64), np.frombuffer(t.as_buffer(), np.uint64)
-                z = np.sort(np.concatenate([x, y]))
-                common = int((z[1:] == z[:-1]).sum())
-                linked.append(100 * common >= near.percent * (len(x) + len(y) - common))
+            linked = [bool(_linked(x, [y], near.percent)[0])
+                      for x, y in zip(_sets_of(batch["set_a"]), _sets_of(batch["set_b"]), strict=True)]
             yield pa.record_batch({"a": batch["a"], "b": batch["b"], "linked": pa.array(linked, pa.bool_())})
 
     return both.mapInArrow(decide, "a long, b long, linked boolean")
 
 
-def _between_groups(shared: DataFrame, groups: DataFrame, classes: DataFrame, near: Similarity,
-                    best_only: bool) -> DataFrame:
-    """Promising pairs of one bucket whose classes are not in one group yet:
-    all of them, or each class's best one. Pairs stay within the task that
-    finds them until they pass."""
-    spark = shared.sparkSession
-    least, rows = near.least_matches(), near.band_rows()
-    now = shared.select("band", "node", "size").join(groups, "node", "left").withColumn(
+def _links_between_groups(shared: DataFrame, groups: DataFrame, classes: DataFrame, texts: DataFrame,
+                          near: Similarity) -> DataFrame:
+    """Links (``a``, ``b``) that join groups whose classes meet in a bucket. Of
+    several links between the same groups a task returns one."""
+    now = shared.select("band", "node").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     open_ = now.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where(
         "lo != hi").select("band")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    dealt = (now.join(open_, "band").join(classes.select("node", "sig"), "node")
-             .withColumn("blocks", blocks)
-             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("band", "node", "component", "sig", "own", F.least("own", "other").alias("i"),
-                     F.greatest("own", "other").alias("j"))
-             .withColumn("task", F.pmod(F.xxhash64("band", "i", "j"), F.lit(8 * shuffle_partitions(spark)))))
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("band", "ascending"), ("i", "ascending"), ("j", "ascending")])
-        sig = _matrix(table["sig"].combine_chunks())
-        keys = _band_keys(sig, rows)
-        band, i, j, own, component, node = (table[c].to_numpy() for c in ("band", "i", "j", "own", "component", "node"))
-        new = np.flatnonzero(np.append(True, (band[1:] != band[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])))
+    signed = materialize(now.join(open_, "band").join(classes.select("node", "sig"), "node"), "open_buckets")
+
+    def with_partner(table: pa.Table) -> pa.Table:
+        table = _in_order(table)
+        has = np.zeros(len(table), bool)
+        for x, y in _close_pairs(table, table["component"].to_numpy(), near):
+            has[x] = has[y] = True
+        return table.select(["band", "node", "component"]).filter(pa.array(has))
+
+    def links(table: pa.Table) -> pa.Table:
+        table = _in_order(table)
+        sets, node = _sets_of(table["shingles"].combine_chunks()), table["node"].to_numpy()
+        group = table["component"].to_numpy().copy()
         found = [np.zeros((0, 2), np.int64)]
-        for a, b in zip(new, np.append(new[1:], len(band)), strict=True):
-            both = np.arange(a, b)
-            left, right = (both, both) if i[a] == j[a] else (both[own[a:b] == i[a]], both[own[a:b] == j[a]])
-            for part in np.array_split(left, len(left) // 64 + 1):
-                first = (sig[part, None, :BATCH] == sig[None, right, :BATCH]).sum(2)
-                x, y = np.nonzero((first >= least[0]) & (component[part][:, None] != component[right][None, :]))
-                x, y, matches = _survivors(sig, sig, least, part[x], right[y], first[x, y], 1)
-                # Classes meet in many buckets; the first of them speaks for the pair.
-                alone = (keys[x] == keys[y]).argmax(1) == np.flatnonzero(keys[a] == band[a])[0]
-                x, y, matches = x[alone], y[alone], matches[alone]
-                if best_only and len(x):
-                    order = np.lexsort((y, -matches, x))
-                    best = order[np.append(True, x[order][1:] != x[order][:-1])]
-                    x, y = x[best], y[best]
-                found.append(np.stack([node[x], node[y]], 1))
-        pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
-        return pa.table({"a": pairs[:, 1].copy(), "b": pairs[:, 0].copy()})
-
-    pairs = dealt.groupBy("task").applyInArrow(compare, "a long, b long")
-    return pairs.distinct()
+        for xs, ys in _close_pairs(table, group, near):
+            for x in np.unique(xs):
+                y = ys[xs == x]
+                y = y[group[y] != group[x]]  # links found before may have joined them
+                if len(y):
+                    y = y[_linked(sets[x], [sets[k] for k in y], near.percent)]
+                    joined, first = np.unique(group[y], return_index=True)
+                    found.append(np.stack([np.full(len(first), node[x]), node[y[first]]], 1))
+                    group[np.isin(group, joined)] = group[x]
+        pairs = np.concatenate(found)
+        return pa.table({"a": pairs[:, 0].copy(), "b": pairs[:, 1].copy()})
+
+    close = materialize(_dealt(signed, F.octet_length("sig")).applyInArrow(
+        with_partner, "band long, node long, component long").distinct(), "close_classes")
+    full = _full_sets(close.select("node").distinct(), classes, texts, near)
+    whole = materialize(close.join(classes.select("node", "sig"), "node").join(full, "node"), "close_sets")
+    return _dealt(whole, F.octet_length("sig") + F.octet_length("shingles")).applyInArrow(links, "a long, b long")
+
+
+def _dealt(members: DataFrame, size: Column) -> GroupedData:
+    """The members of all buckets, grouped for tasks that compare them.
+
+    A bucket is cut into blocks, and each pair of blocks goes to one task. The
+    number of tasks follows from the bytes that all of them take together.
+    """
+    sized = members.groupBy("band").agg(F.count("*").alias("n"), F.sum(size.cast("long")).alias("bytes")).withColumn(
+        "blocks", F.ceil(F.greatest(F.col("n") / BLOCK, F.col("bytes") / BLOCK_BYTES)).cast("int"))
+    total = sized.agg(F.sum(F.col("bytes") * F.col("blocks"))).head()[0] or 0
+    tasks = max(8 * shuffle_partitions(members.sparkSession), total // TASK_BYTES)
+    return (members.join(sized.select("band", "blocks"), "band")
+            .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+            .drop("blocks", "other").groupBy(F.pmod(F.xxhash64("band", "i", "j"), F.lit(tasks)).alias("task")))
+
+
+def _in_order(table: pa.Table) -> pa.Table:
+    """The rows of one task, each pair of blocks together."""
+    return table.sort_by([("band", "ascending"), ("i", "ascending"), ("j", "ascending")])
+
+
+def _close_pairs(table: pa.Table, group: np.ndarray, near: Similarity):
+    """Pairs of rows that share a bucket but not a ``group`` and whose signatures
+    leave the threshold in reach, in portions of two arrays. ``group`` may
+    change between portions."""
+    least, rows = near.least_matches(), near.band_rows()
+    sig = _matrix(table["sig"].combine_chunks())
+    keys = _band_keys(sig, rows)
+    band, i, j, own = (table[c].to_numpy() for c in ("band", "i", "j", "own"))
+    new = np.flatnonzero(np.append(True, (band[1:] != band[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])))
+    for a, b in zip(new, np.append(new[1:], len(band)), strict=True):
+        both = np.arange(a, b)
+        left, right = (both, both) if i[a] == j[a] else (both[own[a:b] == i[a]], both[own[a:b] == j[a]])
+        place = np.flatnonzero(keys[a] == band[a])[0]
+        for part in np.array_split(left, len(left) // 64 + 1):
+            x, y = np.nonzero(group[part][:, None] != group[right][None, :])
+            if not len(x):
+                continue
+            first = (sig[part, None, :BATCH] == sig[None, right, :BATCH]).sum(2)[x, y]
+            stay = first >= least[0]
+            x, y, _ = _survivors(sig, sig, least, part[x[stay]], right[y[stay]], first[stay], 1)
+            # Classes meet in many buckets; the first of them speaks for the pair.
+            alone = (keys[x] == keys[y]).argmax(1) == place
+            if alone.any():
+                yield x[alone], y[alone]
