@@ -7,8 +7,9 @@ Windows of template words are hash-joined, and then the slots are checked: in
 a re-parameterised copy, each value of the question stands for one and the
 same value throughout.
 
-A window that is mostly placeholders fits too many texts, so it is compared by
-its exact words instead, and verbatim copies are found whatever their template.
+A window that is mostly placeholders fits too many texts and is left out. All
+windows are compared by their exact words in lower case as well, so verbatim
+copies are found whatever their template and letter case.
 
 Documents are searched in two steps. Each window of a document is looked up
 among all windows of the benchmark, which needs no shuffle of texts. Only
@@ -18,13 +19,15 @@ are DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atlasgraph.operators.stages import materialize
 from atlasgraph.sources.tables import bounded_broadcast
 
-WINDOW = 8  # template words in one window
+WINDOW = 8  # template words in one window, a power of two
 
 # Units of measure and currency that stand as a word of their own.
 UNITS = ("mm cm dm km kg mg ml l g m s h min ms hz khz mhz ghz w kw mw kwh v kv a ma j kj mj pa kpa bar "
@@ -37,14 +40,14 @@ _NUMBER, _NAME, _UNIT = "0", "N", "U"
 _BLANKS = r"[ \t-\r]+"
 
 
-def _template(text: Column) -> Column:
-    """A text with placeholders, word for word: a word with a digit first is a
-    number, one with a capital first a name, and a unit counts as one after
-    a number. Marks around and within other words fall away."""
-    out = F.regexp_replace(text, r"(?<![^ \t-\r])[^ \t-\r\p{L}\p{N}]*+\p{N}[^ \t-\r]*+", _NUMBER)
-    out = F.regexp_replace(out, r"(?<![^ \t-\r])[^ \t-\r\p{L}\p{N}]*+\p{Lu}[^ \t-\r]*+", _NAME)
+def _template(unmarked: Column) -> Column:
+    """The words of a text without marks with placeholders, word for word: a word
+    with a digit first is a number, one with a capital first a name, and a unit
+    counts as one after a number."""
+    out = F.regexp_replace(F.concat(F.lit(" "), unmarked), r"[ \t-\r][^ \t-\r\p{L}\p{N}]*+\p{N}[^ \t-\r]*+", f" {_NUMBER}")
+    out = F.regexp_replace(out, r"[ \t-\r][^ \t-\r\p{L}\p{N}]*+\p{Lu}[^ \t-\r]*+", f" {_NAME}")
     units = "|".join(u.replace("/", "") for u in sorted(set(UNITS)))
-    return F.regexp_replace(_unmarked(out), rf"(?<![^ \t-\r])0([ \t-\r]+)(?:{units})(?![^ \t-\r])", f"{_NUMBER}$1{_UNIT}")
+    return F.regexp_replace(out, rf"[ \t-\r]0[ \t-\r]++(?:{units})(?![^ \t-\r])", f" {_NUMBER} {_UNIT}")
 
 
 def _unmarked(text: Column) -> Column:
@@ -55,24 +58,42 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(text, _BLANKS), lambda x: x != "")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _windows(words: Column) -> Column:
-    """The hash of each window, in order."""
-    def of(w: Column) -> Column:
-        last = F.size(w) - WINDOW + 1
-        starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, WINDOW)))
+    """The hash of each window, in order. Each word is hashed once; then hashes of
+    runs of one, two and four words are combined to those of runs twice as long."""
+    def joined(runs: Column, length: int) -> Column:
+        return _once(runs, lambda r: F.zip_with(
+            r, F.slice(r, F.lit(length + 1), F.size(r)), lambda x, y: F.xxhash64(x, y)))
 
-    # As a lambda's variable the words are made once, not once per window.
-    return F.element_at(F.transform(F.array(words), of), 1)
+    runs, length = F.transform(words, lambda w: F.xxhash64(w)), 1
+    while length < WINDOW:
+        runs, length = joined(runs, length), 2 * length
+    # The last runs reach beyond the text.
+    return _once(runs, lambda r: F.slice(r, F.lit(1), F.greatest(F.size(r) - (WINDOW - 1), F.lit(0))))
 
 
 def _aligned(text: Column) -> Column:
-    """Each word with its template word and itself without marks, for those
-    that leave one. The template is made of the whole text, as a unit is told
-    by the word before it."""
+    """Each word with its template word and itself in lower case without marks,
+    for those that leave one. The template is made of the whole text, as a unit
+    is told by the word before it."""
     words = F.filter(F.split(text, _BLANKS), lambda x: _unmarked(x) != "")
-    return F.arrays_zip(words.alias("word"), _words(_template(text)).alias("slot"),
-                        _words(_unmarked(text)).alias("exact"))
+    return F.arrays_zip(words.alias("word"), _words(_template(_unmarked(text))).alias("slot"),
+                        _words(F.lower(_unmarked(text))).alias("exact"))
+
+
+def _openings_as_words(words: Column) -> Column:
+    """The template words of an item, but with words that begin a sentence as such:
+    their capital may come from their place, and a copy may have them elsewhere."""
+    def slot(w: Column, i: Column) -> Column:
+        opens = (i == 0) | F.element_at(words, F.greatest(i, F.lit(1)))["word"].rlike(r"[.:!?][^\p{L}\p{N}]*$")
+        return F.when(opens & (w["slot"] == _NAME), w["exact"]).otherwise(w["slot"])
+
+    return F.transform(words, slot)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -83,7 +104,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     or of those that aren't mostly placeholders if that is more, the share that
     the document has in the same order), ``n_slots`` (distinct values in
     the matched part of the item) and ``n_changed`` (those with another value
-    in the document; 0 for a verbatim copy). A pair is reported when at least
+    in the document; 0 for a verbatim copy in any letter case). A pair is reported when at least
     ``min_share`` matches and each value of the item has one counterpart only,
     which may be a name of up to three words. Up to half as many words as the
     item has may be inserted or removed.
@@ -102,22 +123,27 @@ def _copies(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_
     items = materialize(benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
                         .where("text is not null").withColumn("words", _aligned(F.col("text"))), "items")
     slots, exact = F.col("words.slot"), F.col("words.exact")
-    item_windows = items.select("item", slots.alias("slots"), F.posexplode(F.arrays_zip(
-        _windows(slots).alias("template"), _windows(exact).alias("exact")))).select(
-        "item", (F.col("pos") + 1).alias("item_at"), "col.*",
-        # A window of placeholders says nothing; half of it must be words.
-        (F.size(F.filter(F.slice("slots", F.col("pos") + 1, WINDOW),
-                         lambda x: ~x.isin(_NUMBER, _NAME, _UNIT))) >= WINDOW // 2).alias("telling"))
-    item_windows = materialize(item_windows.select(
-        "item", "item_at", "telling", F.when(F.col("telling"), F.col("template")).otherwise(F.col("exact")).alias("hash"))
+
+
+    def telling(template: str) -> Column:
+        """A window of placeholders says nothing; half of it must be words."""
+        return F.size(F.filter(F.slice(template, F.col("pos") + 1, WINDOW),
+                               lambda x: ~x.isin(_NUMBER, _NAME, _UNIT))) >= WINDOW // 2
+
+    def hashes_of(words: Column, verbatim: bool = False) -> DataFrame:
+        return items.select("item", slots.alias("slots"), words.alias("own"),
+                            F.posexplode(_windows(words)).alias("pos", "hash")).where(F.lit(verbatim) | telling("own")).select(
+            "item", (F.col("pos") + 1).alias("item_at"), telling("slots").alias("telling"), "hash")
+
+    item_windows = materialize(
+        hashes_of(exact, verbatim=True).unionByName(hashes_of(slots)).unionByName(hashes_of(_openings_as_words(F.col("words"))))
         .distinct(), "item_windows")
     known = item_windows.select("item", "hash").distinct()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
-    keys = [_windows(_words(_template(F.col("text"))))]
-    if not item_windows.where("not telling").isEmpty():
-        keys.append(_windows(_words(_unmarked(F.col("text")))))
-    looked_up = texts.select("id", F.explode(F.concat(*keys)).alias("hash"))
+    hashes = _once(_unmarked(F.col("text")), lambda t: F.concat(
+        _windows(_words(_template(t))), _windows(_words(F.lower(t)))))
+    looked_up = texts.select("id", F.explode(hashes).alias("hash"))
     candidates = materialize(looked_up.join(bounded_broadcast(known, 500_000), "hash").select("id", "item").distinct(),
                              "candidates")
 
@@ -133,7 +159,8 @@ def _copies(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_
         .select("id", "copy", "item", "item_at", "telling", (F.col("doc_at") - F.col("item_at")).alias("shift"))
         .distinct(), "matches")
     sizes = item_windows.groupBy("item").agg(
-        F.count("*").alias("n"), F.count_if("telling").alias("n_telling"),
+        F.count_distinct("item_at").alias("n"),
+        F.count_distinct(F.when(F.col("telling"), F.col("item_at"))).alias("n_telling"),
         F.ceil((F.max("item_at") + WINDOW - 1) / 2).cast("int").alias("reach"))
     # Inserted and removed words shift the rest of a copy. So windows count
     # together if their shifts differ by less than half the item, which lies
@@ -209,8 +236,8 @@ def _counterparts(values: Column) -> Column:
 
 
 def _bare(word: Column) -> Column:
-    """A value without the marks around it."""
-    return F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
+    """A value in lower case without the marks around it."""
+    return F.regexp_replace(F.lower(word), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",

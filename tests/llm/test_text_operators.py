@@ -162,6 +162,26 @@ def test_contamination_verbatim_at_any_offset(spark):
         (k, k // 3): (1.0, 0) for k in range(12)}
 
 
+def test_contamination_in_any_letter_case(spark):
+    items = ["What is the longest river in the world?", "How many moons does Jupiter have in all?",
+             "Which old town on the river Elbe did Carl leave first?",
+             "If a small boat needs two days to Rome, how long does it need back?"]
+    renamed = {1: ("Jupiter", "Saturn"), 2: ("Carl", "Ann"), 3: ("Rome", "Oslo")}
+    texts, want = [], {}
+    for k, item in enumerate(items):
+        forms = [(item, 0), (item.lower(), 0), (item.upper(), 0)]
+        if k in renamed:
+            new = item.replace(*renamed[k])
+            forms += [(new, 1), (new[0].lower() + new[1:], 1)]
+        for form, changed in forms:
+            for before in ("", "so tell me, ", "now then: please say "):
+                want[len(texts), k] = changed
+                texts.append(f"{before}{form} thanks")
+    texts += ["which is the longest road in the whole world", "how many moons are there, does anybody know at all?"]
+    got = _found(spark, items, texts)
+    assert {k: r["n_changed"] for k, r in got.items()} == want
+
+
 def test_contamination_with_words_put_in_or_left_out(spark):
     item = ("Tom has 3 apples and buys 4 more from the old market near the river, then he walks back home and "
             "eats one of them, so how many apples does Tom have now in total?")
