@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from decimal import Decimal as D
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from atlasgraph.plans import addresses as A
 from atlasgraph.plans import relations as R
 from atlasgraph.plans import reports as P
-from atlasgraph.plans.company_names import match_companies
+from atlasgraph.plans.company_names import match_companies, possible_pairs
 from atlasgraph.plans.gazetteer import unused_names
 from atlasgraph.plans.ownership import controlling_parties
 from atlasgraph.plans.warehouse import refresh_feed_relations
@@ -108,6 +109,24 @@ def test_companies_match_as_by_brute_force(spark):
     assert {(r.feed_a, r.id_a, r.feed_b, r.id_b): pytest.approx(r.similarity) for r in got} == want
 
 
+def test_names_with_common_words_are_hardly_compared(spark):
+    # Made-up names: 400 in each feed, all with the same long ending.
+    rng = random.Random(5)
+    stems = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(400)]
+    names = [("cyprus", f"{s} investments ltd") for s in stems] + [
+        ("leak", f"{rng.choice('xyz')}{s[1:]} investments ltd") for s in stems]
+    grams = {name: {name[i:i + 3] for i in range(len(name) - 2)} for _, name in names}
+    count = Counter(g for _, name in names for g in grams[name])
+    rows = [(i, feed, 1, name, sorted(grams[name], key=lambda g: (count[g], g)), len(grams[name]), 0, 0)
+            for i, (feed, name) in enumerate(names)]
+    df = spark.createDataFrame(rows, "key long, feed string, country_id int, name string, grams array<string>, n int, "
+                                     "low_bits long, high_bits long")
+    met = {(r.key_a, r.key_b) for r in possible_pairs(df, 80).collect()}
+    similar = {(a, b) for a in range(400) for b in range(400, 800) if _similarity(names[a][1], names[b][1]) >= 0.8}
+    assert len(similar) > 300 and similar <= met
+    assert len(met) < 2000  # of 160,000
+
+
 @pytest.fixture(scope="module")
 def built(spark):
     feeds = W.feeds(spark)
