@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atlasgraph.sources.tables import bounded_broadcast
@@ -59,6 +59,20 @@ def flag_hot(df: DataFrame, hot: DataFrame | None, cols: Sequence[str], flag: st
         *df.columns, F.coalesce(F.col(f"_{flag}"), F.lit(False)).alias(flag))
 
 
+def same_keys(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
+    """Join condition for a shuffle join on ``pairs`` of columns.
+
+    Hashes of the keys come first: rows are then sorted by them, which is several
+    times faster than by feed ids, as these are decimals too long for an integer.
+    """
+    hashes = [F.xxhash64(*[left[a] for a, _ in pairs]),
+              F.xxhash64(*[right[b].cast(left.schema[a].dataType) for a, b in pairs])]
+    cond = hashes[0] == hashes[1]
+    for a, b in pairs:
+        cond &= left[a] == right[b]
+    return cond
+
+
 def split_lookup_join(df: DataFrame, lookup: DataFrame, pairs: Sequence[tuple[str, str]],
                       hot: DataFrame | None, flag: str, how: str = "left") -> DataFrame:
     """``df`` joined to ``lookup`` on ``pairs`` (``how`` inner or left), where
@@ -78,7 +92,7 @@ def split_lookup_join(df: DataFrame, lookup: DataFrame, pairs: Sequence[tuple[st
 
     lookup_names = [b for _, b in pairs]
     if hot is None:
-        return df.join(lookup, cond(df, lookup, lookup_names), how)
+        return df.join(lookup, same_keys(df, lookup, pairs), how)
     hot_names = [f"_k{i}" for i in range(len(pairs))]
     hk = F.broadcast(hot.select(*[F.col(a).alias(n) for (a, _), n in zip(pairs, hot_names)]))
     hot_lookup = lookup.join(hk, [lookup[b] == hk[n] for b, n in zip(lookup_names, hot_names)], "left_semi")
@@ -86,7 +100,7 @@ def split_lookup_join(df: DataFrame, lookup: DataFrame, pairs: Sequence[tuple[st
     hot_part = df.where(F.col(flag))
     cold_part = df.where(~F.col(flag))
     return (hot_part.join(hot_lookup, cond(hot_part, hot_lookup, lookup_names), how)
-            .unionByName(cold_part.join(lookup, cond(cold_part, lookup, lookup_names), how)))
+            .unionByName(cold_part.join(lookup, same_keys(cold_part, lookup, pairs), how)))
 
 
 def skew_safe_join(df: DataFrame, other: DataFrame, pairs: Sequence[tuple[str, str]],
@@ -100,10 +114,6 @@ def skew_safe_join(df: DataFrame, other: DataFrame, pairs: Sequence[tuple[str, s
     keys = [a for a, _ in pairs]
     hot = hot_keys(df if links is None else links, keys, share, min_rows)
     if hot is None:
-        cond = None
-        for a, b in pairs:
-            eq = df[a] == other[b]
-            cond = eq if cond is None else cond & eq
-        return df.join(other, cond, how)
+        return df.join(other, same_keys(df, other, pairs), how)
     flagged = flag_hot(df, hot, keys, "_hot_key")
     return split_lookup_join(flagged, other, pairs, hot, "_hot_key", how).drop("_hot_key")

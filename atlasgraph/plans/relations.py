@@ -21,8 +21,7 @@ from atlasgraph.functions.text import OWNER_CONTROL, normalize_rel_type, ownersh
 from atlasgraph.operators.checks import LoadCheckError, length_violations, require_unique
 from atlasgraph.operators.ids import assign_ids
 from atlasgraph.operators.matching import attach_row, contains_join
-from atlasgraph.operators.skew import flag_hot, hot_keys, skew_safe_join, split_lookup_join
-from atlasgraph.operators.stages import materialize
+from atlasgraph.operators.skew import flag_hot, hot_keys, same_keys, skew_safe_join, split_lookup_join
 from atlasgraph.schemas import (
     EDGE_COLUMNS,
     NON_LEAK_SOURCES,
@@ -189,7 +188,7 @@ def jurisdiction_edges(feeds: Feeds, kind: str) -> DataFrame:
     nodes = feeds.nodes.where(F.col("node_type") == kind).select(
         F.col("source").alias("_src"), F.col("source_node_id").alias("_feed"),
         F.col("node_id").alias("_node"), F.col("node_type").alias("_type"))
-    j = matches.join(nodes, (matches["sourceid"] == nodes["_src"]) & (matches["node_id"] == nodes["_feed"]))
+    j = matches.join(nodes, same_keys(matches, nodes, [("sourceid", "_src"), ("node_id", "_feed")]))
     return edge_frame(j, F.col("_node"), F.col("country_id"), "jurisdiction", F.col("sourceid"),
                       F.col("node_id"), F.col("country_id"), F.col("_type"), "country").distinct()
 
@@ -206,7 +205,7 @@ def oo_ownership_edges(feeds: Feeds) -> DataFrame:
     rels = feeds.openownership_relationships.select("subject_statement_id", "interest_statement_id")
     s, i = _register_nodes(feeds, "s"), _register_nodes(feeds, "i")
     # A party with many holdings is a hot interest id.
-    j = skew_safe_join(rels.join(s, rels["subject_statement_id"] == s["s_feed"]), i,
+    j = skew_safe_join(rels.join(s, same_keys(rels, s, [("subject_statement_id", "s_feed")])), i,
                        [("interest_statement_id", "i_feed")], links=rels)
     return edge_frame(j, F.col("s_node"), F.col("i_node"), ownership_label("s_type", "i_type"),
                       REGISTER_SOURCE, F.col("subject_statement_id"), F.col("interest_statement_id"),
@@ -225,7 +224,7 @@ def oo_address_edges(feeds: Feeds, addresses: DataFrame, opts: RelationOptions =
     feed unless scoped)."""
     n = _register_nodes(feeds, "n")
     a = _addresses_for(addresses, REGISTER_SOURCE if opts.scope_by_source else None)
-    j = n.join(a, n["n_feed"] == a["_address_feed"])
+    j = n.join(a, same_keys(n, a, [("n_feed", "_address_feed")]))
     return edge_frame(j, F.col("n_node"), F.col("_address"), "address", REGISTER_SOURCE,
                       F.col("n_feed"), F.col("_address_feed"), F.col("n_type"), "address")
 
@@ -260,7 +259,7 @@ def cyprus_officer_edges(feeds: Feeds, opts: RelationOptions = EXACT) -> DataFra
     recs = _registry_records(feeds, "official")
     e, p = _typed_nodes(feeds, "entity", "e", opts), _typed_nodes(feeds, "officer", "p", opts)
     # A person on many boards is a hot person id.
-    j = skew_safe_join(recs.join(e, recs["registration_no"] == e["e_feed"]), p, [("person_id", "p_feed")],
+    j = skew_safe_join(recs.join(e, same_keys(recs, e, [("registration_no", "e_feed")])), p, [("person_id", "p_feed")],
                        links=recs)
     return edge_frame(j, F.col("e_node"), F.col("p_node"), OWNER_CONTROL, REGISTRY_SOURCE,
                       F.col("registration_no"), F.col("person_id"), "entity", "officer")
@@ -273,7 +272,7 @@ def cyprus_address_edges(feeds: Feeds, addresses: DataFrame, opts: RelationOptio
     e = _typed_nodes(feeds, "entity", "e", opts)
     a = _addresses_for(addresses, REGISTRY_SOURCE if opts.scope_by_source else None)
     # The office of many companies is a hot office number.
-    j = skew_safe_join(recs.join(e, recs["registration_no"] == e["e_feed"]), a,
+    j = skew_safe_join(recs.join(e, same_keys(recs, e, [("registration_no", "e_feed")])), a,
                        [("address_seq_no", "_address_feed")], links=recs)
     return edge_frame(j, F.col("e_node"), F.col("_address"), "address", REGISTRY_SOURCE,
                       F.col("registration_no"), F.col("address_seq_no"), "entity", "address")
@@ -284,7 +283,7 @@ def cyprus_jurisdiction_edges(feeds: Feeds, opts: RelationOptions = EXACT) -> Da
     recs = _registry_records(feeds, "organisation")
     e = _typed_nodes(feeds, "entity", "e", opts)
     home = feeds.countries.where(F.col("country_code") == REGISTRY_COUNTRY).select("country_id")
-    j = attach_row(recs.join(e, recs["registration_no"] == e["e_feed"]), home)
+    j = attach_row(recs.join(e, same_keys(recs, e, [("registration_no", "e_feed")])), home)
     return edge_frame(j, F.col("e_node"), F.col("country_id"), "jurisdiction", REGISTRY_SOURCE,
                       F.col("registration_no"), F.col("country_id"), "entity", "country")
 
@@ -349,8 +348,6 @@ def build_relations(feeds: Feeds, addresses: DataFrame, opts: RelationOptions =
     Raises ``LoadCheckError`` when the node lookup repeats a key or a label
     is too long, before anything is returned for writing.
     """
-    staged = materialize(relation_rows(feeds, addresses, opts), "relation_rows")
-    bad = label_violations(staged).limit(5).collect()
-    if bad:
-        raise LoadCheckError(f"relation labels too long: {[r.asDict() for r in bad]}")
-    return assign_ids(staged, "rel_id")
+    numbered = assign_ids(relation_rows(feeds, addresses, opts), "rel_id")
+    check_labels(numbered.drop("rel_id"))
+    return numbered

@@ -1,8 +1,9 @@
 """The hot-key split join gives the same rows as the plain join."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from atlasgraph.operators.skew import flag_hot, hot_keys, split_lookup_join
+from atlasgraph.operators.skew import flag_hot, hot_keys, skew_safe_join, split_lookup_join
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -37,3 +38,11 @@ def test_skew_safe_join_splits_only_big_keys(spark):
         got = skew_safe_join(big, lookup, [("k", "l_k")], share=0.05, min_rows=min_rows)
         assert sorted(tuple(r) for r in got.select("rid", "k", "l_k", "value").collect()) == want
     assert hot_keys(big, ["k"], share=0.05, min_rows=10_000) is None
+
+
+def test_long_ids_are_sorted_by_their_hashes(spark):
+    left = spark.createDataFrame([(1, "x"), (2, "y"), (None, "z")], "a long, b string").withColumn("a", F.col("a").cast("decimal(20,0)"))
+    right = spark.createDataFrame([(1, "p"), (3, "q"), (None, "r")], "c long, d string").withColumn("c", F.col("c").cast("decimal(20,0)"))
+    joined = skew_safe_join(left, right.hint("merge"), [("a", "c")])
+    assert [(r["b"], r["d"]) for r in joined.collect()] == [("x", "p")]
+    assert "Sort [xxhash64" in joined._jdf.queryExecution().toString()
