@@ -92,3 +92,15 @@ def test_components_of_many_small_graphs(spark):
 def test_a_vertex_that_only_owns_itself_is_no_sink(spark):
     edges = spark.createDataFrame([(1, 2), (2, 2), (1, 3)], "src long, dst long")
     assert [tuple(r) for r in reachable_sinks(edges).collect()] == [(1, 3, 1)]
+
+
+def test_components_are_searched_on_numbers(spark, monkeypatch):
+    """Structs are slow to sort, so no round may store them as the ends of edges."""
+    from atlasgraph.operators import graph
+    stored = {}
+    keep = graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda df, name: stored.setdefault(name, keep(df, name)))
+    df = spark.createDataFrame([(5, 3), (3, 9)], "x long, y long").select(_vertex("x").alias("a"), _vertex("y").alias("b"))
+    labels = {(r["vertex"]["i"], r["component"]["i"]) for r in connected_components(df).collect()}
+    assert labels == {(3, 3), (5, 3), (9, 3)}
+    assert dict(stored["cc_edges"].dtypes) == {"lo": "bigint", "hi": "bigint"}
