@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from atlasgraph.plans import addresses as A
 from atlasgraph.plans import relations as R
 from atlasgraph.plans import reports as P
-from atlasgraph.plans.company_names import match_companies, possible_pairs
+from atlasgraph.plans.company_names import linking_matches, match_companies, possible_pairs
 from atlasgraph.plans.gazetteer import unused_names
 from atlasgraph.plans.ownership import controlling_parties
+from atlasgraph.plans.parties import merged_parties
 from atlasgraph.plans.warehouse import refresh_feed_relations
 
 HOLDING = ("statementid decimal(20,0), subject_statement_id decimal(20,0), interest_statement_id decimal(20,0), "
@@ -109,6 +110,31 @@ def test_companies_match_as_by_brute_force(spark):
     assert {(r.feed_a, r.id_a, r.feed_b, r.id_b): pytest.approx(r.similarity) for r in got} == want
 
 
+def test_few_pairs_connect_all_companies_of_the_same_name(spark):
+    # Made-up names; the last company of each feed has no node.
+    rows = [(D(i), "Balmoral Shipping" if i < 40 else "Ocean Trade Services") for i in range(60)]
+    frames = W.frames(spark)
+    tables = {"openownership_entities": [(i, name, "CY") for i, name in rows],
+              "cyprus_registry": [(i, "organisation", name + " ", None, None, None) for i, name in rows],
+              "icij_nodes_jurisdictions": [(D(7), "entity", "Balmoral Shiping", "CYP", None, leak) for leak in ("leak1", "leak2")],
+              "nodes": [(100 * k + int(i), source, i, "entity") for k, source in enumerate(("openownership", "cyprus"))
+                        for i, _ in rows[:-1]] + [(900, "leak1", D(7), "entity"), (901, "leak2", D(7), "entity")]}
+    feeds = W.feeds(spark)
+    for table, content in tables.items():
+        feeds = feeds.with_table(table, spark.createDataFrame(content, frames[table].schema))
+    relations = spark.createDataFrame([], "rel_source_id long, rel_target_id long, rel_type string, "
+                                          "rel_source_type string, rel_target_type string")
+    every, few = match_companies(feeds), linking_matches(feeds)
+    key = ["feed_a", "id_a", "feed_b", "id_b"]
+    assert few.join(every, key, "left_anti").isEmpty()
+    assert every.count() > 2000 and few.count() < 150
+
+    def party(matches):
+        return {r.node_id: r.party_id for r in merged_parties(feeds, relations, matches).collect()}
+    assert party(few) == party(every)
+    assert set(party(few).values()) == {0, 40}
+
+
 def test_names_with_common_words_are_hardly_compared(spark):
     # Made-up names: 400 in each feed, all with the same long ending.
     rng = random.Random(5)
