@@ -1,4 +1,5 @@
 import random
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -104,3 +105,18 @@ def test_components_are_searched_on_numbers(spark, monkeypatch):
     labels = {(r["vertex"]["i"], r["component"]["i"]) for r in connected_components(df).collect()}
     assert labels == {(3, 3), (5, 3), (9, 3)}
     assert dict(stored["cc_edges"].dtypes) == {"lo": "bigint", "hi": "bigint"}
+
+
+def test_links_of_a_hub_do_not_meet_in_one_task(spark, monkeypatch):
+    """In the last rounds most vertices are linked to one vertex, whose links are joined by broadcast."""
+    from atlasgraph.operators import graph, skew
+    spread = []
+    split = skew.split_lookup_join
+    monkeypatch.setattr(skew, "split_lookup_join", lambda df, lookup, pairs, *rest: (
+        spread.append(pairs[0][0]) or split(df, lookup, pairs, *rest)))
+    monkeypatch.setattr(graph, "skew_safe_join", partial(skew.skew_safe_join, min_rows=100))
+    edges = [(0, i) for i in range(1, 1000)] + [(2000, 2001), (5, 3000), (3000, 3001)]
+    got = {r["vertex"]: r["component"] for r in connected_components(
+        spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert got == {**dict.fromkeys([*range(1000), 3000, 3001], 0), 2000: 2000, 2001: 2000}
+    assert "lo" in spread
