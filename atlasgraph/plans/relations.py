@@ -22,6 +22,7 @@ from atlasgraph.operators.checks import LoadCheckError, length_violations, requi
 from atlasgraph.operators.ids import assign_ids
 from atlasgraph.operators.matching import attach_row, contains_join
 from atlasgraph.operators.skew import flag_hot, hot_keys, same_keys, skew_safe_join, split_lookup_join
+from atlasgraph.operators.stages import materialize
 from atlasgraph.schemas import (
     EDGE_COLUMNS,
     NON_LEAK_SOURCES,
@@ -342,12 +343,31 @@ def check_labels(edges: DataFrame) -> None:
         raise LoadCheckError(f"relation labels too long: {[r.asDict() for r in bad]}")
 
 
-def build_relations(feeds: Feeds, addresses: DataFrame, opts: RelationOptions = EXACT) -> DataFrame:
+# Edge sets that look up nodes and addresses within one feed or in all, as the options say.
+SET_BY_OPTIONS = ("oo_address_edges", "cyprus_officer_edges", "cyprus_address_edges", "cyprus_jurisdiction_edges")
+
+
+def shared_edge_sets() -> Callable[[Callable[[], DataFrame], str], DataFrame]:
+    """A ``stage`` for several builds from the same feeds and addresses: edge
+    sets that no option changes are made and stored once for all of them."""
+    stored = {}
+
+    def stage(make: Callable[[], DataFrame], name: str) -> DataFrame:
+        if name in SET_BY_OPTIONS:
+            return make()
+        if name not in stored:
+            stored[name] = materialize(make, name)
+        return stored[name]
+
+    return stage
+
+
+def build_relations(feeds: Feeds, addresses: DataFrame, opts: RelationOptions = EXACT, stage=_keep) -> DataFrame:
     """The relation table: checked edges numbered by ``rel_id``.
 
     Raises ``LoadCheckError`` when the node lookup repeats a key or a label
     is too long, before anything is returned for writing.
     """
-    numbered = assign_ids(relation_rows(feeds, addresses, opts), "rel_id")
+    numbered = assign_ids(relation_rows(feeds, addresses, opts, stage=stage), "rel_id")
     check_labels(numbered.drop("rel_id"))
     return numbered

@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 import warehouse_fixture as W
 
+from atlasgraph.plans import addresses as A
+from atlasgraph.plans import relations as R
 from atlasgraph.plans.connections import closed_triads
 from atlasgraph.plans.influence import influence_rank
 from atlasgraph.plans.reports import changed_relations
@@ -67,3 +69,16 @@ def test_changed_relations(spark):
     changed = {tuple(r[:6]): tuple(r[6:]) for r in changed_relations(before, after).collect()}
     assert changed == {k: (old[k], new[k]) for k in {*old, *new} if old[k] != new[k]}
     assert changed_relations(before, before.withColumn("rel_id", -before["rel_id"])).count() == 0
+
+
+def test_builds_to_compare_share_the_edges_that_no_option_changes(spark, monkeypatch):
+    feeds = W.feeds(spark)
+    addresses = A.build_addresses(feeds)
+    mapped = []
+    make = R.icij_edges
+    monkeypatch.setattr(R, "icij_edges", lambda *args, **kw: mapped.append(1) or make(*args, **kw))
+    stage = R.shared_edge_sets()
+    for opts in (R.EXACT, R.SCOPED, R.KEEP_GEO):
+        shared = R.relation_rows(feeds, addresses, opts, stage=stage).collect()
+        assert sorted(map(str, shared)) == sorted(map(str, R.relation_rows(feeds, addresses, opts).collect()))
+    assert len(mapped) == 1 + 3
