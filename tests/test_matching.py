@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from atlasgraph.operators import matching
 from atlasgraph.operators.matching import attach_row, best_match, contains_join, contains_join_naive
 
 # Made-up texts and names, with wildcards, escapes, an empty name, NULLs,
@@ -67,3 +68,16 @@ def test_one_row_is_attached_to_all(spark):
     assert (none.columns, none.count()) == (["id", "code"], 0)
     with pytest.raises(ValueError, match="one row"):
         attach_row(rows, one.unionAll(one))
+
+
+def test_names_are_looked_up_at_capitals_where_they_are_rare(spark, monkeypatch):
+    names = spark.createDataFrame([("Alburg an der Au",), ("am Übersee",), ("kleinburg",), ("Au",), ("bei dem Au",)], "name string")
+
+    def keys():
+        return {r.name: (r._key, r._capital) for r in matching._listed(names, "name", []).collect()}
+
+    found = keys()
+    assert found["Alburg an der Au"] == ("Alburg a", True) and found["am Übersee"] == ("Übersee"[:3], True)
+    assert not found["kleinburg"][1] and found["Au"] == ("Au", True) and not found["bei dem Au"][1]
+    monkeypatch.setattr(matching, "CAPITAL_LIMIT", -1)
+    assert not any(capital for _, capital in keys().values())
