@@ -64,9 +64,10 @@ def flag_hot(df: DataFrame, hot: DataFrame | None, cols: Sequence[str], flag: st
 def same_keys(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
     """Join condition for a shuffle join on ``pairs`` of columns.
 
-    Hashes of the keys come first: rows are then sorted by them, which is several
-    times faster than by feed ids, as these are decimals too long for an integer.
-    Keys that are integers already are compared as they are.
+    Rows are dealt out and sorted by one hash of their keys, which is several times
+    faster than by feed ids, as these are decimals too long for an integer. The
+    keys themselves are only compared where the hashes are equal. Keys that are
+    integers already are compared as they are.
     """
     types = [(left.schema[a].dataType, right.schema[b].dataType) for a, b in pairs]
     if all(isinstance(t, IntegralType) for both in types for t in both):
@@ -76,7 +77,8 @@ def same_keys(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]
     hashes = [F.xxhash64(*[left[a] for a, _ in pairs]), F.xxhash64(*alike)]
     cond = hashes[0] == hashes[1]
     for a, b in pairs:
-        cond &= left[a] == right[b]
+        # Plain equality would make Spark sort by the keys as well.
+        cond &= left[a].between(right[b], right[b])
     return cond
 
 
