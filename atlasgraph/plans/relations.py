@@ -336,13 +336,33 @@ def label_violations(edges: DataFrame) -> DataFrame:
     return length_violations(edges, RELATION_LABEL_LIMITS, LENGTH_REASONS)
 
 
-def check_labels(edges: DataFrame) -> None:
-    """Raise ``LoadCheckError`` when any label is too long to store."""
+def check_labels(feeds: Feeds, addresses: DataFrame, edges: DataFrame) -> None:
+    """Raise ``LoadCheckError`` when any label of ``edges`` is too long to store.
+
+    The edges needn't be made for that if all texts that they take their labels
+    from are short enough. No text has more characters than bytes.
+    """
+    origins = [(feeds.icij_relationships, {"rel_type": "rel_type", "sourceid": "source"}),
+               (feeds.icij_nodes_jurisdictions, {"sourceid": "source"}), (addresses, {"source": "source"}),
+               (feeds.nodes, {"node_type": "rel_source_type"}), (feeds.nodes, {"node_type": "rel_target_type"})]
+    for table, labels in origins:
+        longest = table.agg(*[F.max(F.octet_length(c)) for c in labels]).head()
+        if any((n or 0) > RELATION_LABEL_LIMITS[label] for n, label in zip(longest, labels.values(), strict=True)):
+            break
+    else:
+        return
     bad = label_violations(edges).limit(5).collect()
     if bad:
         raise LoadCheckError(f"relation labels too long: {[r.asDict() for r in bad]}")
 
 
+def checked_rows(feeds: Feeds, addresses: DataFrame, opts: RelationOptions = EXACT, stage=_keep) -> DataFrame:
+    """``relation_rows`` after all checks of the build."""
+    edges = relation_rows(feeds, addresses, opts, stage=stage)
+    check_labels(feeds, addresses, edges)
+    return edges
+
+
 # Edge sets that look up nodes and addresses within one feed or in all, as the options say.
 SET_BY_OPTIONS = ("oo_address_edges", "cyprus_officer_edges", "cyprus_address_edges", "cyprus_jurisdiction_edges")
 
@@ -368,6 +388,4 @@ def build_relations(feeds: Feeds, addresses: DataFrame, opts: RelationOptions =
     Raises ``LoadCheckError`` when the node lookup repeats a key or a label
     is too long, before anything is returned for writing.
     """
-    numbered = assign_ids(relation_rows(feeds, addresses, opts, stage=stage), "rel_id")
-    check_labels(numbered.drop("rel_id"))
-    return numbered
+    return assign_ids(checked_rows(feeds, addresses, opts, stage), "rel_id")

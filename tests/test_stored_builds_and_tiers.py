@@ -5,10 +5,14 @@ from decimal import Decimal as D
 
 import pytest
 import warehouse_fixture as W
+from pyspark.sql import functions as F
 
+from atlasgraph.operators import ids
+from atlasgraph.operators.checks import LoadCheckError
 from atlasgraph.operators.skew import skew_safe_join
 from atlasgraph.operators.stages import materialize
 from atlasgraph.plans import addresses as A
+from atlasgraph.plans import warehouse
 from atlasgraph.plans import relations as R
 from atlasgraph.plans import reports as P
 from atlasgraph.plans.gazetteer import suggested_names
@@ -58,6 +62,27 @@ def test_a_second_build_replaces_the_stored_tables(spark, feeds, scratch):
     assert _rows(again.current("relations")) == _rows(relations)
 
 
+def test_stored_tables_are_written_once(spark, feeds, scratch, monkeypatch):
+    monkeypatch.setattr(ids, "materialize", lambda *_: pytest.fail("rows were stored on the way"))
+    store = WarehouseStore(spark, scratch)
+    relations = replace_relations(store, feeds, replace_addresses(store, feeds))
+    assert relations.select("rel_id").distinct().count() == 33
+    assert sorted(r.rel_id for r in ids.dense_ids(relations, "rel_id").collect()) == list(range(1, 34))
+
+
+def test_a_refresh_makes_only_its_own_edges_but_checks_all(spark, feeds, built, monkeypatch):
+    monkeypatch.setattr(warehouse, "materialize", lambda *_: pytest.fail("edges of all feeds were stored"))
+    addresses, stored = built
+    assert warehouse.refresh_feed_relations(feeds, addresses, stored, "cyprus").count() == 33
+    # A leaked label that is too long stops the registry's refresh; a long type without edges doesn't.
+    unused = spark.createDataFrame([(1, "leak9", D(1), "t" * 51)], feeds.nodes.schema)
+    more = feeds.with_table("nodes", feeds.nodes.unionByName(unused))
+    assert warehouse.refresh_feed_relations(more, addresses, stored, "cyprus").count() == 33
+    long = feeds.with_table("icij_relationships", feeds.icij_relationships.withColumn("rel_type", F.lit("x" * 51)))
+    with pytest.raises(LoadCheckError, match="too long"):
+        warehouse.refresh_feed_relations(long, addresses, stored, "cyprus")
+
+
 def test_edges_of_hot_ends_equal_those_of_a_plain_join(spark, feeds, built, monkeypatch):
     addresses, _ = built
     # One company and one address hold most of the rows.
